@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -25,7 +26,7 @@ def fold_one(value: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", text)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_spelling(values: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_one`.
 

@@ -97,3 +97,26 @@ def registration_distinct(registrations: DataFrame) -> DataFrame:
             "electric_vehicle_type": "electric_vehicle_type",
         },
     ).distinct()
+
+
+# Reference statements of the three cleaned tables, for checking against DuckDB.
+
+VEHICLE_CATALOG_SQL = """
+SELECT DISTINCT lower(model) AS model_name, model_year AS year, transmission_type, engine_type,
+       engine_size, lower(manufacturer) AS manufacturer, category, fuel
+FROM vehicle_specs
+WHERE model IS NOT NULL AND model_year IS NOT NULL AND manufacturer IS NOT NULL
+"""
+
+REGISTRATION_LOG_SQL = """
+SELECT county, state, model_year, lower(make) AS make, lower(model) AS model, electric_vehicle_type
+FROM ev_registrations
+WHERE state IS NOT NULL AND model_year IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL
+"""
+
+REGISTRATION_DISTINCT_SQL = """
+SELECT DISTINCT vin_1_10 AS "ID", city, state, model_year, lower(make) AS manufacturer,
+       lower(model) AS model_name, electric_vehicle_type
+FROM ev_registrations
+WHERE state IS NOT NULL AND model_year IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL
+"""

@@ -14,6 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evmart.operators.cleaning import (
+    REGISTRATION_DISTINCT_SQL,
+    REGISTRATION_LOG_SQL,
+    VEHICLE_CATALOG_SQL,
+)
+from evmart.operators.states import STATE_POPULATION_SHARE_SQL
+
 COUNTY_COLUMNS = [
     "county", "state", "model", "electric_vehicle_type", "population", "ratio", "model_name",
     "year", "transmission_type", "engine_type", "engine_size", "manufacturer", "category", "fuel",
@@ -69,3 +76,30 @@ def enrich_by_city(distinct_regs: DataFrame, share: DataFrame, catalog: DataFram
     )
     joined = with_state.join(specs, on=["model_name", "model_year", "manufacturer"], how="left")
     return joined.select(*CITY_COLUMNS)
+
+
+
+# Reference statements of both enriched tables, for checking against DuckDB.
+
+ENRICH_INPUTS_SQL = (
+    f"WITH catalog AS ({VEHICLE_CATALOG_SQL}), log AS ({REGISTRATION_LOG_SQL}), "
+    f"regs AS ({REGISTRATION_DISTINCT_SQL}), share AS ({STATE_POPULATION_SHARE_SQL}) "
+)
+
+COUNTY_ENRICHMENT_SQL = ENRICH_INPUTS_SQL + """
+SELECT l.county, l.state, l.model, l.electric_vehicle_type, s.population, s.ratio, c.model_name,
+       c.year, c.transmission_type, c.engine_type, c.engine_size, c.manufacturer, c.category, c.fuel
+FROM log l
+LEFT JOIN share s ON s.code = l.state
+LEFT JOIN catalog c ON c.model_name = l.model AND c.year = l.model_year AND c.manufacturer = l.make
+"""
+
+CITY_ENRICHMENT_SQL = ENRICH_INPUTS_SQL + """
+SELECT DISTINCT r."ID", r.city, r.state, r.model_year, r.manufacturer, r.model_name,
+       r.electric_vehicle_type, s.population, s.ratio, c.transmission_type, c.engine_type,
+       c.engine_size, c.category, c.fuel
+FROM regs r
+LEFT JOIN share s ON s.code = r.state
+LEFT JOIN catalog c ON c.model_name = r.model_name AND c.year = r.model_year
+                   AND c.manufacturer = r.manufacturer
+"""

@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evmart.operators.cleaning import REGISTRATION_DISTINCT_SQL, VEHICLE_CATALOG_SQL
+from evmart.operators.enrich import CITY_ENRICHMENT_SQL, COUNTY_ENRICHMENT_SQL
+from evmart.operators.states import STATE_POPULATION_SHARE_SQL
+
 
 def group_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
     """Rows per key combination; NULL is a group of its own."""
@@ -156,3 +160,101 @@ def unmatched_state_codes(distinct_regs: DataFrame, share: DataFrame, codes: Dat
     return missing.join(known, on="state", how="left").select(
         "state", "rows", F.coalesce("in_state_codes", F.lit(False)).alias("in_state_codes")
     )
+
+
+# Reference statements of the reports, for checking against DuckDB.
+
+STATE_DISTRIBUTION_SQL = f"""
+SELECT state, ratio, count(*) AS count FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY state, ratio
+"""
+
+CITY_DISTRIBUTION_SQL = f"""
+SELECT city, count(*) AS count FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY city
+"""
+
+COUNTY_DISTRIBUTION_SQL = f"""
+SELECT state, county, count(*) AS count FROM ({COUNTY_ENRICHMENT_SQL}) e GROUP BY state, county
+"""
+
+TOP_CITIES_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, city ASC NULLS LAST) AS INTEGER) AS position,
+       city, count
+FROM ({CITY_DISTRIBUTION_SQL}) r
+ORDER BY count DESC, city ASC NULLS LAST
+LIMIT 20
+"""
+
+CORE_NULL_ROWS_SQL = f"""
+SELECT * FROM ({COUNTY_ENRICHMENT_SQL}) e
+WHERE state IS NULL OR model_name IS NULL OR manufacturer IS NULL
+"""
+
+VEHICLE_VS_POPULATION_SHARE_SQL = f"""
+SELECT state, ratio, count,
+       count / (SELECT CAST(sum(count) AS DOUBLE) FROM ({STATE_DISTRIBUTION_SQL}) t) * 100 AS vehicle_share,
+       count / (SELECT CAST(sum(count) AS DOUBLE) FROM ({STATE_DISTRIBUTION_SQL}) t) * 100 - ratio AS gap
+FROM ({STATE_DISTRIBUTION_SQL}) r
+"""
+
+CATEGORY_FUEL_SQL = f"""
+SELECT category, fuel, count(*) AS rows FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY category, fuel
+"""
+
+MODEL_YEAR_SQL = f"""
+SELECT model_year, electric_vehicle_type, count(*) AS rows
+FROM ({REGISTRATION_DISTINCT_SQL}) r GROUP BY model_year, electric_vehicle_type
+"""
+
+TOP_MODELS_PER_STATE_SQL = f"""
+SELECT * FROM (
+  SELECT state, manufacturer, model_name, count(*) AS rows,
+         CAST(rank() OVER (PARTITION BY state ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM ({REGISTRATION_DISTINCT_SQL}) r GROUP BY state, manufacturer, model_name
+) t WHERE rank <= 5
+"""
+
+CITY_RANK_SQL = f"""
+SELECT state, city, count(*) AS rows,
+       CAST(rank() OVER (PARTITION BY state ORDER BY count(*) DESC) AS INTEGER) AS rank,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY state) AS DOUBLE) AS share_of_state
+FROM ({REGISTRATION_DISTINCT_SQL}) r GROUP BY state, city
+"""
+
+CATALOG_FANOUT_SQL = f"""
+WITH catalog AS ({VEHICLE_CATALOG_SQL}), regs AS ({REGISTRATION_DISTINCT_SQL}),
+keys AS (SELECT model_name, year, manufacturer, count(*) AS specs FROM catalog
+         GROUP BY model_name, year, manufacturer HAVING count(*) >= 2)
+SELECT k.model_name, k.year, k.manufacturer, k.specs,
+       count(r.state) AS registrations, count(r.state) * (k.specs - 1) AS extra_rows
+FROM keys k LEFT JOIN regs r
+  ON r.model_name = k.model_name AND r.model_year = k.year AND r.manufacturer = k.manufacturer
+GROUP BY k.model_name, k.year, k.manufacturer, k.specs
+"""
+
+UNMATCHED_REGISTRATIONS_SQL = f"""
+WITH catalog AS ({VEHICLE_CATALOG_SQL}), regs AS ({REGISTRATION_DISTINCT_SQL})
+SELECT manufacturer, model_name, model_year, count(*) AS rows FROM regs r
+WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.manufacturer = r.manufacturer
+                  AND c.model_name = r.model_name AND c.year = r.model_year)
+GROUP BY manufacturer, model_name, model_year
+"""
+
+CATALOG_COVERAGE_SQL = f"""
+WITH catalog AS ({VEHICLE_CATALOG_SQL}), regs AS ({REGISTRATION_DISTINCT_SQL}),
+flagged AS (
+  SELECT r.manufacturer, EXISTS (SELECT 1 FROM catalog c WHERE c.manufacturer = r.manufacturer
+         AND c.model_name = r.model_name AND c.year = r.model_year) AS hit
+  FROM regs r)
+SELECT manufacturer, count(*) AS registrations, count(*) FILTER (WHERE hit) AS matched,
+       count(*) FILTER (WHERE hit) / CAST(count(*) AS DOUBLE) AS match_rate
+FROM flagged GROUP BY manufacturer
+"""
+
+UNMATCHED_STATE_CODES_SQL = f"""
+WITH regs AS ({REGISTRATION_DISTINCT_SQL}), share AS ({STATE_POPULATION_SHARE_SQL})
+SELECT state, count(*) AS rows,
+       EXISTS (SELECT 1 FROM state_codes c WHERE c.code = r.state) AS in_state_codes
+FROM regs r
+WHERE NOT EXISTS (SELECT 1 FROM share s WHERE s.code = r.state)
+GROUP BY state
+"""

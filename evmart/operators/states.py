@@ -58,3 +58,38 @@ def state_code_coverage(population: DataFrame, codes: DataFrame) -> DataFrame:
         F.coalesce("in_population", F.lit(False)).alias("in_population"),
         F.coalesce("in_codes", F.lit(False)).alias("in_codes"),
     )
+
+
+# Reference statements for checking against DuckDB.  printf('%.1f') rounds the
+# exact binary value half to even, as format_number does.
+
+POPULATION_PARSE_AUDIT_SQL = r"""
+SELECT state_name, pop_estimate,
+       TRY_CAST(regexp_extract(pop_estimate, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS population,
+       TRY_CAST(regexp_extract(pop_estimate, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) IS NOT NULL AS parsed
+FROM state_population
+"""
+
+STATE_POPULATION_SHARE_SQL = r"""
+WITH pop AS (
+  SELECT state_name,
+         TRY_CAST(regexp_extract(pop_estimate, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS population
+  FROM state_population
+), total AS (SELECT CAST(sum(population) AS DOUBLE) AS t FROM pop)
+SELECT DISTINCT c.code, p.population,
+       CASE WHEN p.population IS NULL OR (SELECT t FROM total) = 0 THEN NULL
+            ELSE CAST(printf('%.1f', (p.population / (SELECT t FROM total)) * 100) AS DOUBLE) END AS ratio
+FROM pop p LEFT JOIN state_codes c ON p.state_name = c.state_name
+"""
+
+STATE_RATIO_TEXT_SQL = f"""
+SELECT code, population, CASE WHEN ratio IS NULL THEN NULL ELSE printf('%.1f', ratio) END AS ratio_text
+FROM ({STATE_POPULATION_SHARE_SQL}) share
+"""
+
+STATE_CODE_COVERAGE_SQL = """
+SELECT coalesce(p.state_name, c.state_name) AS state_name, c.code,
+       p.state_name IS NOT NULL AS in_population, c.state_name IS NOT NULL AS in_codes
+FROM (SELECT DISTINCT state_name FROM state_population) p
+FULL JOIN (SELECT DISTINCT state_name, code FROM state_codes) c ON p.state_name = c.state_name
+"""

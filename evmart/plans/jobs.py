@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from evmart.operators.checks import enforce_gate, gate_report
 from evmart.operators.cleaning import registration_distinct, registration_log, vehicle_catalog
-from evmart.operators.enrich import CITY_COLUMNS, COUNTY_COLUMNS, enrich_by_city, enrich_by_county
+from evmart.operators.enrich import (
+    CITY_COLUMNS,
+    CITY_ENRICHMENT_SQL,
+    COUNTY_COLUMNS,
+    enrich_by_city,
+    enrich_by_county,
+)
 from evmart.operators.reports import distribution_by_city, distribution_by_state
 from evmart.operators.states import state_population_share
 from evmart.sources.files import csv_export, read_partitioned, write_partitioned
@@ -127,3 +133,16 @@ def monthly_gated_publish(
     quality_gate_job(spark, output_uri)
     append_to_table(spark, published, table)
     return loaded_rows_by_state(published)
+
+
+# Reference statements of the job outputs that are not plain enriched tables.
+
+LOADED_ROWS_BY_STATE_SQL = f"""
+SELECT state, count(*) AS loaded_rows FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY state
+"""
+
+SINGLE_STATE_SLICE_SQL = f"""
+WITH e AS ({CITY_ENRICHMENT_SQL}),
+busiest AS (SELECT state FROM e GROUP BY state ORDER BY count(*) DESC, state LIMIT 1)
+SELECT * FROM e WHERE state = (SELECT state FROM busiest)
+"""

@@ -20,7 +20,7 @@ from evmart.operators.cleaning import (
 )
 from evmart.plans import jobs
 from evmart.session import scratch_path
-from evmart.sources.files import csv_export
+from evmart.sources.files import csv_export, read_csv_export
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import create_target_like
 
@@ -105,7 +105,7 @@ def state_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.distribution_by_state(published)
     uri = scratch_path(spark, "state-report")
     csv_export(report, uri)
-    return spark.read.schema("state string, ratio double, count bigint").csv(uri)
+    return read_csv_export(spark, uri, "state string, ratio double, count bigint")
 
 
 def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.distribution_by_city(published)
     uri = scratch_path(spark, "city-report")
     csv_export(report, uri)
-    return spark.read.schema("city string, count bigint").csv(uri)
+    return read_csv_export(spark, uri, "city string, count bigint")
 
 
 def county_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,22 @@ def csv_scan(spark: SparkSession, uri: str, *, escape_quotes: bool = False) -> D
 def csv_export(df: DataFrame, uri: str) -> None:
     """Write a report as header-less CSV part files, replacing any previous export.
 
-    A sorted DataFrame keeps its order across the part files.
+    A sorted DataFrame keeps its order across the part files.  Values are
+    written exactly: Spark's CSV writer would otherwise trim surrounding white
+    space and merge values such as 'CITY' and 'CITY '.
     """
-    df.write.mode("overwrite").option("header", False).csv(uri)
+    (
+        df.write.mode("overwrite")
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(uri)
+    )
+
+
+def read_csv_export(spark: SparkSession, uri: str, schema: str) -> DataFrame:
+    """Read back a header-less report written by :func:`csv_export`."""
+    return spark.read.schema(schema).option("header", False).csv(uri)
 
 
 def parquet_scan(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:
