@@ -26,15 +26,35 @@ def fold_one(value: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", text)
 
 
-@F.pandas_udf(StringType())
-def fold_spelling(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_one`.
+def _make_fold_udf():
+    """Build the vectorised folding UDF as a closure.
+
+    A closure is shipped to Python workers by value, so executors need no copy
+    of this package on their path.
+    """
+
+    def fold(values: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
+
+        space_run = _re.compile(r"\s+")
+
+        def one(v: str) -> str:
+            return space_run.sub(" ", _ud.normalize("NFC", v).lower().strip())
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, StringType())
+
+
+def fold_spelling(c: Column) -> Column:
+    """Vectorised :func:`fold_one` as a column expression.
 
     Spark has no Unicode normalisation function, so this is the one place text
-    goes through Python.  Callers apply it to distinct spellings only, never to
-    every registration row.
+    goes through Python (Arrow batches, not rows).  Callers apply it to
+    distinct spellings only, never to every registration row.
     """
-    return values.map(fold_one, na_action="ignore")
+    return _make_fold_udf()(c)
 
 
 def has_edge_space(c: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmart.operators import reports, states
+from evmart.operators import approx, audit, fleet, learn, registry, reports, spelling, states
 from evmart.operators.cleaning import (
     filter_any_null,
     registration_distinct as clean_distinct,
@@ -20,6 +20,7 @@ from evmart.operators.cleaning import (
 )
 from evmart.plans import jobs
 from evmart.session import scratch_path
+from evmart.sources import landing
 from evmart.sources.files import csv_export, read_csv_export
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import create_target_like
@@ -188,3 +189,183 @@ def monthly_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     create_target_like(spark, table, jobs.city_table(tables).limit(0), scratch_path(spark, "warehouse"))
     return jobs.monthly_gated_publish(spark, tables, uri, table)
 
+
+
+# --- the registry over time -------------------------------------------------------------
+
+AS_OF_MONTH = "2024-12"
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw_tables(spark, folder).registrations
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.current_registrations(_records(spark, folder))
+
+
+def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _current(spark, folder)
+
+
+def registry_as_of_month(spark: SparkSession, folder: str, month: str = AS_OF_MONTH) -> DataFrame:
+    as_of = registry.registry_as_of(_records(spark, folder), month)
+    return as_of.groupBy("state").agg(F.count(F.lit(1)).alias("vehicles"))
+
+
+def monthly_new_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.monthly_new_registrations(_records(spark, folder))
+
+
+def cumulative_registrations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.cumulative_registrations_by_state(_records(spark, folder))
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.month_over_month_growth(_records(spark, folder))
+
+
+def vehicle_move_history(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.vehicle_move_history(_records(spark, folder))
+
+
+def interstate_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.interstate_moves(registry.vehicle_move_history(_records(spark, folder)))
+
+
+def range_research_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.range_research_updates(_records(spark, folder))
+
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.late_row_report(_records(spark, folder))
+
+
+# --- the current fleet ------------------------------------------------------------------
+
+
+def ev_per_capita_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    share = states.state_population_share(t.population, t.codes)
+    return fleet.ev_per_capita_by_state(registry.current_registrations(t.registrations), share)
+
+
+def distribution_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.distribution_by_make_model(_current(spark, folder))
+
+
+def ev_type_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.ev_type_by_state(_current(spark, folder))
+
+
+def place_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.place_rollup(_current(spark, folder))
+
+
+def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.registrations_by_utility(_current(spark, folder))
+
+
+def legislative_district_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.legislative_district_counts(_current(spark, folder))
+
+
+def postal_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.postal_code_counts(_current(spark, folder))
+
+
+def county_location_extent(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.county_location_extent(_current(spark, folder))
+
+
+def electric_range_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.electric_range_by_make(_current(spark, folder))
+
+
+def msrp_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.msrp_by_model(_current(spark, folder))
+
+
+def cafv_eligibility_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.cafv_eligibility_by_state(_current(spark, folder))
+
+
+# --- audits -----------------------------------------------------------------------------
+
+
+def duplicate_registration_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_registration_report(_records(spark, folder))
+
+
+def vin_prefix_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.vin_prefix_collisions(_records(spark, folder))
+
+
+def field_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    return audit.field_validity_audit(t.registrations, t.codes)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.spelling_variants(_records(spark, folder))
+
+
+def location_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    return audit.location_state_mismatch(registry.current_registrations(t.registrations), t.population, t.codes)
+
+
+# --- estimates, samples and learned models --------------------------------------------------
+
+
+def approx_distinct_vehicles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_vehicles_by_state(_records(spark, folder))
+
+
+def approx_range_quantiles_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_range_quantiles_by_make(_current(spark, folder))
+
+
+def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_cities(registration_distinct(spark, folder))
+
+
+def stratified_sample_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sample_by_state(_current(spark, folder))
+
+
+def model_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.model_spelling_clusters(_records(spark, folder))
+
+
+def catalog_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    catalog = clean_catalog(t.specs)
+    unmatched = reports.unmatched_registrations(clean_distinct(t.registrations), catalog)
+    return spelling.catalog_match_suggestions(unmatched, catalog)
+
+
+def ev_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.ev_type_classifier(_current(spark, folder))
+
+
+def electric_range_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.electric_range_imputation(_current(spark, folder))
+
+
+def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.location_clusters(_current(spark, folder))
+
+
+def adoption_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.adoption_trend_by_state(registry.cumulative_registrations_by_state(_records(spark, folder)))
+
+
+# --- landing ------------------------------------------------------------------------------
+
+
+def raw_registration_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the whole extract table, then return landed and quarantined rows together."""
+    landed_uri, quarantine_uri = scratch_path(spark, "landed"), scratch_path(spark, "quarantine")
+    landing.land_delivery(_records(spark, folder), landed_uri, quarantine_uri)
+    return landing.landed_with_reasons(spark, landed_uri, quarantine_uri)
