@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evmart.functions import fold_spelling, great_circle_km, has_edge_space, point_lat, point_lon, usable_point
 from evmart.operators.fleet import BEV, PHEV
+from evmart.operators.registry import CURRENT_REGISTRATIONS_SQL
 from evmart.sources.tables import REGISTRATION_COLUMNS
 
 
@@ -164,3 +165,82 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
         nearest["code"].alias("nearest_code"), nearest["km"].alias("nearest_km"), own.alias("own_km"),
     )
     return out.where(F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")))
+
+
+# Reference statements for checking against DuckDB.
+
+DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM ev_registrations GROUP BY ALL HAVING count(*) > 1
+"""
+
+VIN_COLLISIONS_SQL = """
+SELECT vin_1_10, count(DISTINCT dol_vehicle_id) AS vehicles, count(*) AS rows
+FROM ev_registrations GROUP BY vin_1_10 HAVING count(DISTINCT dol_vehicle_id) >= 2
+"""
+
+SPELLING_VARIANTS_SQL = r"""
+WITH v AS (SELECT 'make' AS kind, make AS value FROM ev_registrations WHERE make IS NOT NULL
+           UNION ALL SELECT 'model', model FROM ev_registrations WHERE model IS NOT NULL),
+n AS (SELECT kind, value, regexp_replace(trim(lower(nfc_normalize(value))), '\s+', ' ', 'g') AS norm FROM v)
+SELECT kind, norm, list_sort(list_distinct(list(value))) AS spellings, count(*) AS rows
+FROM n GROUP BY kind, norm HAVING count(DISTINCT value) >= 2
+"""
+
+LOCATION_MISMATCH_SQL = f"""
+WITH pts AS (
+  SELECT DISTINCT c.code, CAST(p.lat AS DOUBLE) AS lat, CAST(p.long AS DOUBLE) AS lon
+  FROM state_population p JOIN state_codes c ON c.state_name = p.state_name
+  WHERE regexp_full_match(p.lat, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    AND regexp_full_match(p.long, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')),
+loc AS (
+  SELECT dol_vehicle_id, state,
+         CAST(regexp_extract(vehicle_location, '^POINT \\(([^ ]+) ([^ )]+)\\)$', 2) AS DOUBLE) AS vlat,
+         CAST(regexp_extract(vehicle_location, '^POINT \\(([^ ]+) ([^ )]+)\\)$', 1) AS DOUBLE) AS vlon
+  FROM ({CURRENT_REGISTRATIONS_SQL}) cur
+  WHERE state IS NOT NULL AND regexp_full_match(vehicle_location,
+        'POINT \\(([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)) ([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))\\)')),
+d AS (
+  SELECT l.dol_vehicle_id, l.state, p.code,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+           pow(sin(radians(p.lat - l.vlat) / 2), 2)
+           + cos(radians(l.vlat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - l.vlon) / 2), 2))))) AS km
+  FROM loc l, pts p),
+best AS (SELECT dol_vehicle_id, state, arg_min(code, km) AS nearest_code, min(km) AS nearest_km,
+                min(km) FILTER (WHERE code = state) AS own_km FROM d GROUP BY dol_vehicle_id, state)
+SELECT * FROM best WHERE nearest_code <> state
+"""
+
+
+def _validity_sql() -> str:
+    edge = r"regexp_matches({c}, '^\s|\s$')"
+    digits = "NOT regexp_full_match({c}, '[0-9]{n}')"
+    num = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+    invalid = {
+        "county": edge, "city": edge, "make": edge, "model": edge,
+        "state": "{c} NOT IN (SELECT code FROM state_codes)",
+        "postal_code": digits.replace("{n}", "{{5}}"),
+        "model_year": digits.replace("{n}", "{{4}}"),
+        "census_tract": digits.replace("{n}", "{{11}}"),
+        "electric_range": digits.replace("{n}", "+"),
+        "base_msrp": digits.replace("{n}", "+"),
+        "legislative_district": digits.replace("{n}", "+"),
+        "electric_vehicle_type": f"{{c}} NOT IN ('{BEV}', '{PHEV}')",
+        "vehicle_location": (
+            f"NOT coalesce(regexp_full_match({{c}}, 'POINT \\(({num}) ({num})\\)') AND "
+            f"CAST(regexp_extract({{c}}, '^POINT \\(([^ ]+) ', 1) AS DOUBLE) BETWEEN -180 AND 180 AND "
+            f"CAST(regexp_extract({{c}}, ' ([^ )]+)\\)$', 1) AS DOUBLE) BETWEEN -90 AND 90, false)"
+        ),
+        "extract_month": "NOT regexp_full_match({c}, '[0-9]{{4}}-(0[1-9]|1[0-2])')",
+    }
+    parts = []
+    for c in REGISTRATION_COLUMNS:
+        rule = invalid.get(c)
+        bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {rule.format(c=c)})" if rule else "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, {bad} AS invalid_rows "
+            "FROM ev_registrations"
+        )
+    return " UNION ALL ".join(parts)
+
+
+FIELD_VALIDITY_SQL = _validity_sql()

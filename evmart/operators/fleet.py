@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evmart.functions import lower_text, point_lat, point_lon, positive_digits, usable_point
+from evmart.operators.registry import CURRENT_REGISTRATIONS_SQL
+from evmart.operators.states import STATE_POPULATION_SHARE_SQL
 
 BEV = "Battery Electric Vehicle (BEV)"
 PHEV = "Plug-in Hybrid Electric Vehicle (PHEV)"
@@ -158,3 +160,95 @@ def cafv_eligibility_by_state(current: DataFrame) -> DataFrame:
     counts = current.groupBy("state", "cafv_eligibility").agg(_n().alias("vehicles"))
     state_total = F.sum("vehicles").over(Window.partitionBy("state"))
     return counts.withColumn("share_of_state", F.col("vehicles") / state_total)
+
+
+# Reference statements over the current table, for checking against DuckDB.
+
+_CUR = f"({CURRENT_REGISTRATIONS_SQL}) cur"
+_POINT_SQL = r"'^POINT \(([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) ([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$'"
+_KNOWN_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]+') AND TRY_CAST({c} AS DECIMAL(38,0)) > 0 "
+    "THEN TRY_CAST({c} AS {t}) END"
+)
+
+EV_PER_CAPITA_SQL = f"""
+WITH v AS (SELECT state, count(*) AS vehicles FROM {_CUR} WHERE state IS NOT NULL GROUP BY state),
+p AS (SELECT code, max(population) AS population FROM ({STATE_POPULATION_SHARE_SQL}) s
+      WHERE code IS NOT NULL GROUP BY code)
+SELECT v.state, v.vehicles, p.population,
+       CASE WHEN p.population > 0 THEN v.vehicles * 100000.0 / p.population END AS per_100k
+FROM v LEFT JOIN p ON p.code = v.state
+"""
+
+MAKE_MODEL_SQL = f"""
+SELECT lower(make) AS manufacturer, lower(model) AS model_name, count(*) AS vehicles,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM {_CUR}) * 100 AS share_pct
+FROM {_CUR} GROUP BY lower(make), lower(model)
+"""
+
+EV_TYPE_BY_STATE_SQL = f"""
+SELECT state,
+       count(*) FILTER (WHERE electric_vehicle_type = '{BEV}') AS bev,
+       count(*) FILTER (WHERE electric_vehicle_type = '{PHEV}') AS phev,
+       count(*) FILTER (WHERE electric_vehicle_type IS NULL OR electric_vehicle_type NOT IN ('{BEV}', '{PHEV}')) AS other,
+       CASE WHEN count(*) FILTER (WHERE electric_vehicle_type IN ('{BEV}', '{PHEV}')) > 0
+            THEN count(*) FILTER (WHERE electric_vehicle_type = '{BEV}')
+                 / CAST(count(*) FILTER (WHERE electric_vehicle_type IN ('{BEV}', '{PHEV}')) AS DOUBLE) END AS bev_share
+FROM {_CUR} WHERE state IS NOT NULL GROUP BY state
+"""
+
+PLACE_ROLLUP_SQL = f"""
+SELECT CAST(CASE grouping(state, county, city) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       state, county, city, count(*) AS vehicles
+FROM {_CUR} WHERE state IS NOT NULL GROUP BY ROLLUP (state, county, city)
+"""
+
+UTILITY_SQL = f"""
+WITH n AS (SELECT list_distinct(list_filter(string_split(electric_utility, '||'), lambda x: x <> '')) AS names
+           FROM {_CUR} WHERE electric_utility IS NOT NULL)
+SELECT utility, count(*) AS vehicles, count(*) FILTER (WHERE sole) AS sole_provider
+FROM (SELECT unnest(names) AS utility, len(names) = 1 AS sole FROM n) GROUP BY utility
+"""
+
+DISTRICT_SQL = f"""
+SELECT state, legislative_district, count(*) AS vehicles,
+       count(*) FILTER (WHERE electric_vehicle_type = '{BEV}') AS bev
+FROM {_CUR} WHERE legislative_district IS NOT NULL GROUP BY state, legislative_district
+"""
+
+POSTAL_SQL = f"""
+SELECT state, postal_code, count(*) AS vehicles, count(DISTINCT city) AS cities
+FROM {_CUR} GROUP BY state, postal_code
+"""
+
+LOCATION_EXTENT_SQL = f"""
+WITH p AS (SELECT state, county,
+                  CAST(regexp_extract(vehicle_location, {_POINT_SQL}, 2) AS DOUBLE) AS lat,
+                  CAST(regexp_extract(vehicle_location, {_POINT_SQL}, 1) AS DOUBLE) AS lon
+           FROM {_CUR} WHERE regexp_matches(vehicle_location, {_POINT_SQL}))
+SELECT state, county, count(*) AS located_vehicles, min(lat) AS min_lat, max(lat) AS max_lat,
+       min(lon) AS min_lon, max(lon) AS max_lon, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM p GROUP BY state, county
+"""
+
+RANGE_BY_MAKE_SQL = f"""
+WITH k AS (SELECT lower(make) AS manufacturer, electric_vehicle_type,
+                  {_KNOWN_SQL.format(c="electric_range", t="INTEGER")} AS r FROM {_CUR})
+SELECT manufacturer, electric_vehicle_type, count(*) AS vehicles_with_range, min(r) AS min_range,
+       max(r) AS max_range, avg(r) AS avg_range
+FROM k WHERE r IS NOT NULL GROUP BY manufacturer, electric_vehicle_type
+"""
+
+MSRP_SQL = f"""
+WITH k AS (SELECT lower(make) AS manufacturer, lower(model) AS model_name,
+                  {_KNOWN_SQL.format(c="base_msrp", t="BIGINT")} AS m FROM {_CUR})
+SELECT manufacturer, model_name, count(*) AS priced_vehicles, min(m) AS min_msrp, max(m) AS max_msrp,
+       avg(m) AS avg_msrp, CAST(quantile_cont(m, 0.5) AS DOUBLE) AS median_msrp
+FROM k WHERE m IS NOT NULL GROUP BY manufacturer, model_name
+"""
+
+CAFV_SQL = f"""
+SELECT state, cafv_eligibility, count(*) AS vehicles,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY state) AS DOUBLE) AS share_of_state
+FROM {_CUR} GROUP BY state, cafv_eligibility
+"""

@@ -193,3 +193,105 @@ def late_row_report(records: DataFrame, late_after_days: float = 7.0) -> DataFra
         F.count_if(F.col("_delay") > late_after_days).alias("late_rows"),
         F.max("_delay").alias("max_delay_days"),
     )
+
+
+# Reference statements for checking against DuckDB.  Record order matches
+# _record_order: month, landing time, then the remaining columns ascending.
+
+def _order_sql(newest_first: bool) -> str:
+    head = "extract_month DESC NULLS LAST, ingested_at DESC NULLS LAST" if newest_first else (
+        "extract_month ASC NULLS FIRST, ingested_at ASC NULLS FIRST"
+    )
+    return head + ", " + ", ".join(f"{c} ASC NULLS FIRST" for c in _TIE_COLUMNS)
+
+
+CURRENT_REGISTRATIONS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(True)}) AS _rn
+  FROM ev_registrations) WHERE _rn = 1
+"""
+
+FIRST_RECORDS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(False)}) AS _rn
+  FROM ev_registrations) WHERE _rn = 1
+"""
+
+REGISTRY_AS_OF_SQL = f"""
+SELECT state, count(*) AS vehicles FROM (
+  SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(True)}) AS _rn
+  FROM ev_registrations WHERE extract_month <= '2024-12') WHERE _rn = 1
+GROUP BY state
+"""
+
+MONTHLY_NEW_SQL = f"""
+SELECT extract_month, state, count(*) AS new_vehicles FROM ({FIRST_RECORDS_SQL}) GROUP BY extract_month, state
+"""
+
+CUMULATIVE_SQL = f"""
+WITH new AS ({MONTHLY_NEW_SQL}),
+grid AS (SELECT s.state, m.extract_month FROM (SELECT DISTINCT state FROM new WHERE state IS NOT NULL) s,
+         (SELECT DISTINCT extract_month FROM ev_registrations) m)
+SELECT g.state, g.extract_month, coalesce(n.new_vehicles, 0) AS new_vehicles,
+       CAST(sum(coalesce(n.new_vehicles, 0)) OVER (PARTITION BY g.state ORDER BY g.extract_month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_vehicles
+FROM grid g LEFT JOIN new n ON n.state = g.state AND n.extract_month = g.extract_month
+"""
+
+MONTH_OVER_MONTH_SQL = f"""
+WITH totals AS (
+  SELECT m.extract_month, CAST(coalesce(sum(n.new_vehicles), 0) AS BIGINT) AS new_vehicles
+  FROM (SELECT DISTINCT extract_month FROM ev_registrations) m
+  LEFT JOIN ({MONTHLY_NEW_SQL}) n ON n.extract_month = m.extract_month GROUP BY m.extract_month)
+SELECT t.extract_month, t.new_vehicles, p.new_vehicles AS previous,
+       CASE WHEN p.new_vehicles <> 0 THEN (t.new_vehicles - p.new_vehicles) / p.new_vehicles * 100.0 END AS growth_pct
+FROM totals t LEFT JOIN totals p
+  ON p.extract_month = strftime(CAST(t.extract_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+MOVE_HISTORY_SQL = f"""
+WITH seq AS (
+  SELECT dol_vehicle_id, extract_month, state, county, city, postal_code,
+         row_number() OVER w AS _seq,
+         lag(state) OVER w AS ps, lag(county) OVER w AS pc, lag(city) OVER w AS pci, lag(postal_code) OVER w AS pp
+  FROM ev_registrations WINDOW w AS (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(False)})),
+starts AS (
+  SELECT * FROM seq WHERE _seq = 1 OR NOT (state IS NOT DISTINCT FROM ps AND county IS NOT DISTINCT FROM pc
+         AND city IS NOT DISTINCT FROM pci AND postal_code IS NOT DISTINCT FROM pp))
+SELECT dol_vehicle_id, CAST(row_number() OVER v AS INTEGER) AS version, state, county, city, postal_code,
+       extract_month AS valid_from, lead(extract_month) OVER v AS valid_to,
+       lead(extract_month) OVER v IS NULL AS is_current
+FROM starts WINDOW v AS (PARTITION BY dol_vehicle_id ORDER BY _seq)
+"""
+
+INTERSTATE_MOVES_SQL = f"""
+WITH h AS ({MOVE_HISTORY_SQL}),
+pairs AS (SELECT dol_vehicle_id, lag(state) OVER (PARTITION BY dol_vehicle_id ORDER BY version) AS from_state,
+                 state AS to_state FROM h)
+SELECT from_state, to_state, count(*) AS moves, count(DISTINCT dol_vehicle_id) AS vehicles FROM pairs
+WHERE from_state IS NOT NULL AND to_state IS NOT NULL AND from_state <> to_state GROUP BY from_state, to_state
+"""
+
+RANGE_RESEARCH_SQL = f"""
+WITH seq AS (
+  SELECT dol_vehicle_id, extract_month, electric_range,
+         row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(False)}) AS _seq,
+         CASE WHEN regexp_full_match(electric_range, '[0-9]+') AND TRY_CAST(electric_range AS DECIMAL(38,0)) > 0
+              THEN TRY_CAST(electric_range AS INTEGER) END AS rng
+  FROM ev_registrations),
+firsts AS (SELECT dol_vehicle_id, extract_month AS first_month FROM seq WHERE _seq = 1 AND electric_range = '0'),
+later AS (SELECT dol_vehicle_id, arg_min(extract_month, _seq) AS researched_month, arg_min(rng, _seq) AS electric_range
+          FROM seq WHERE _seq > 1 AND rng IS NOT NULL GROUP BY dol_vehicle_id)
+SELECT f.dol_vehicle_id, f.first_month, l.researched_month, l.electric_range
+FROM firsts f JOIN later l ON l.dol_vehicle_id = f.dol_vehicle_id
+"""
+
+LATE_ROW_REPORT_SQL = """
+WITH d AS (
+  SELECT extract_month,
+         (epoch(ingested_at) - epoch(CAST(CAST(extract_month || '-01' AS DATE) + INTERVAL 1 MONTH AS TIMESTAMP)))
+           / 86400.0 AS delay
+  FROM ev_registrations)
+SELECT extract_month, count(*) AS rows, count(*) FILTER (WHERE delay > 7) AS late_rows, max(delay) AS max_delay_days
+FROM d GROUP BY extract_month
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evmart.functions import fold_spelling
+from evmart.operators.cleaning import VEHICLE_CATALOG_SQL
+from evmart.operators.reports import UNMATCHED_REGISTRATIONS_SQL
 
 
 def _deletions(text: Column) -> Column:
@@ -142,3 +144,26 @@ def catalog_match_suggestions(unmatched: DataFrame, catalog: DataFrame, max_dist
     ).select(
         "manufacturer", "model_name", "model_year", "rows", "suggested_model_name", "suggested_year", "distance"
     ).distinct()
+
+
+# Reference statement of the suggestions, for checking against DuckDB.
+
+def _suggestions_sql() -> str:
+    fold = r"regexp_replace(trim(lower(nfc_normalize({c}))), '\s+', ' ', 'g')"
+    year = r"regexp_replace(" + fold + r", '\.0$', '')"
+    return f"""
+WITH u AS ({UNMATCHED_REGISTRATIONS_SQL}),
+c AS (SELECT DISTINCT manufacturer, model_name, year FROM ({VEHICLE_CATALOG_SQL})),
+pairs AS (
+  SELECT u.manufacturer, u.model_name, u.model_year, u.rows, c.model_name AS suggested_model_name,
+         c.year AS suggested_year,
+         CAST(levenshtein({fold.format(c='u.model_name')}, {fold.format(c='c.model_name')}) AS INTEGER) AS distance
+  FROM u JOIN c ON {fold.format(c='u.manufacturer')} = {fold.format(c='c.manufacturer')}
+               AND {year.format(c='u.model_year')} = {year.format(c='c.year')})
+SELECT DISTINCT * FROM pairs p
+WHERE distance <= 2 AND distance = (SELECT min(distance) FROM pairs q WHERE q.manufacturer = p.manufacturer
+      AND q.model_name = p.model_name AND q.model_year = p.model_year)
+"""
+
+
+CATALOG_SUGGESTIONS_SQL = _suggestions_sql()

@@ -101,3 +101,14 @@ def month_counts(landed: DataFrame) -> DataFrame:
     return landed.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("electric_range").isNull()).alias("null_range_rows")
     )
+
+
+# Reference statement of the landed and quarantined rows, for checking against DuckDB.
+
+LANDING_SQL = """
+SELECT * EXCLUDE (missing), len(missing) > 0 AS quarantined, missing AS missing_fields FROM (
+  SELECT *, list_filter([CASE WHEN state IS NULL THEN 'state' END, CASE WHEN model_year IS NULL THEN 'model_year' END,
+                         CASE WHEN make IS NULL THEN 'make' END, CASE WHEN model IS NULL THEN 'model' END],
+                        lambda x: x IS NOT NULL) AS missing
+  FROM ev_registrations)
+"""
