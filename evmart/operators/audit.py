@@ -244,3 +244,5 @@ def _validity_sql() -> str:
 
 
 FIELD_VALIDITY_SQL = _validity_sql()
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM ev_registrations"

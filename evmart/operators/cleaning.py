@@ -120,3 +120,8 @@ SELECT DISTINCT vin_1_10 AS "ID", city, state, model_year, lower(make) AS manufa
 FROM ev_registrations
 WHERE state IS NOT NULL AND model_year IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL
 """
+
+REGISTRATION_VALID_ROWS_SQL = """
+SELECT * FROM ev_registrations
+WHERE state IS NOT NULL AND model_year IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL
+"""

@@ -295,3 +295,24 @@ WITH d AS (
 SELECT extract_month, count(*) AS rows, count(*) FILTER (WHERE delay > 7) AS late_rows, max(delay) AS max_delay_days
 FROM d GROUP BY extract_month
 """
+
+STATE_RECORD_COUNTS_SQL = """
+SELECT state, count(*) AS records, count(DISTINCT dol_vehicle_id) AS vehicles
+FROM ev_registrations WHERE state IS NOT NULL GROUP BY state
+"""
+
+_DELAY_SQL = (
+    "(epoch(ingested_at) - epoch(CAST(CAST(extract_month || '-01' AS DATE) + INTERVAL 1 MONTH AS TIMESTAMP)))"
+    " / 86400.0"
+)
+
+LATE_ALERTS_SQL = f"""
+SELECT dol_vehicle_id, extract_month, ingested_at, {_DELAY_SQL} AS delay_days
+FROM (SELECT DISTINCT * FROM ev_registrations) WHERE {_DELAY_SQL} > 7
+"""
+
+MONTH_LATENESS_SQL = f"""
+SELECT extract_month, count(*) FILTER (WHERE {_DELAY_SQL} <= 30) AS accepted_rows,
+       count(*) FILTER (WHERE {_DELAY_SQL} > 30) AS dropped_rows
+FROM ev_registrations GROUP BY extract_month
+"""

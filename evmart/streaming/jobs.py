@@ -162,15 +162,19 @@ MONTH_COUNT_SCHEMA = "extract_month string, accepted_rows bigint, dropped_rows b
 _MONTH_STATE_SCHEMA = "accepted long, dropped long, seq long"
 
 
+def _month_row(month: str, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
+    return pd.DataFrame(
+        {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped], "kind": [kind], "seq": [seq]}
+    )
+
+
 def _count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per-month counter: 'open' running totals, one 'final' row, then 'late' increments."""
     (month,) = key
     if state.hasTimedOut:
         accepted, dropped, seq = state.get
         state.remove()
-        yield pd.DataFrame(
-            {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped],
-             "kind": ["final"], "seq": [seq + 1]}
-        )
+        yield _month_row(month, accepted, dropped, "final", seq + 1)
         return
     accepted = dropped = 0
     deadline_ms = None
@@ -178,25 +182,22 @@ def _count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         accepted += int(pdf["_accepted"].sum())
         dropped += int((~pdf["_accepted"]).sum())
         deadline_ms = int(pdf["_deadline_ms"].iloc[0])
+    already_final = deadline_ms is not None and deadline_ms <= state.getCurrentWatermarkMs()
+    if not state.exists and already_final:
+        # the month was closed before: report these rows without reopening state
+        yield _month_row(month, accepted, dropped, "late", 0)
+        return
+    seq = 0
     if state.exists:
         a0, d0, seq = state.get
         accepted, dropped, seq = accepted + a0, dropped + d0, seq + 1
-    elif deadline_ms is not None and state.getCurrentWatermarkMs() > deadline_ms:
-        # the month is already final: report these rows as late drops, keep no state
-        yield pd.DataFrame(
-            {"extract_month": [month], "accepted_rows": [0], "dropped_rows": [dropped + accepted],
-             "kind": ["late"], "seq": [0]}
-        )
+    if already_final:
+        state.remove()
+        yield _month_row(month, accepted, dropped, "final", seq)
         return
-    else:
-        seq = 0
     state.update((accepted, dropped, seq))
-    if deadline_ms is not None:
-        state.setTimeoutTimestamp(deadline_ms)
-    yield pd.DataFrame(
-        {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped],
-         "kind": ["open"], "seq": [seq]}
-    )
+    state.setTimeoutTimestamp(deadline_ms)
+    yield _month_row(month, accepted, dropped, "open", seq)
 
 
 def monthly_counts_with_lateness(
@@ -229,11 +230,17 @@ def read_monthly_counts(spark: SparkSession, out_uri: str) -> DataFrame:
     ranked = rows.where(F.col("kind") != "late").groupBy(MONTH).agg(
         F.max_by(F.struct("accepted_rows", "dropped_rows"), F.struct((F.col("kind") == "final"), "seq")).alias("_v")
     )
-    late = rows.where(F.col("kind") == "late").groupBy(MONTH).agg(F.sum("dropped_rows").alias("_late"))
+    late = rows.where(F.col("kind") == "late").groupBy(MONTH).agg(
+        F.sum("accepted_rows").alias("_late_accepted"), F.sum("dropped_rows").alias("_late_dropped")
+    )
     return ranked.join(late, on=MONTH, how="full").select(
         MONTH,
-        F.coalesce(F.col("_v.accepted_rows"), F.lit(0)).alias("accepted_rows"),
-        (F.coalesce(F.col("_v.dropped_rows"), F.lit(0)) + F.coalesce("_late", F.lit(0))).alias("dropped_rows"),
+        (F.coalesce(F.col("_v.accepted_rows"), F.lit(0)) + F.coalesce("_late_accepted", F.lit(0))).alias(
+            "accepted_rows"
+        ),
+        (F.coalesce(F.col("_v.dropped_rows"), F.lit(0)) + F.coalesce("_late_dropped", F.lit(0))).alias(
+            "dropped_rows"
+        ),
     )
 
 
