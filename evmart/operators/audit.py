@@ -161,11 +161,15 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
         F.transform(F.filter(F.col("_d"), lambda d: d["code"] == F.col("state")), lambda d: d["km"])
     )
     out = with_dist.select(
-        "dol_vehicle_id", "state",
-        nearest["code"].alias("nearest_code"), nearest["km"].alias("nearest_km"), own.alias("own_km"),
+        F.struct(
+            "dol_vehicle_id", "state",
+            nearest["code"].alias("nearest_code"), nearest["km"].alias("nearest_km"), own.alias("own_km"),
+        ).alias("_row")
     )
-    return out.where(F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")))
-
+    # a one-row-per-row generate stops the filter below from being pushed into the
+    # projection, which would evaluate the distance array once per reference to it
+    rows = out.select(F.inline(F.array("_row")))
+    return rows.where(F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")))
 
 # Reference statements for checking against DuckDB.
 
