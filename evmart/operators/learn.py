@@ -41,6 +41,18 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumns({"_make": _key("make"), "_model": _key("model"), "_year": _year_key()})
 
 
+def _materialised(rows: DataFrame) -> DataFrame:
+    """Write the feature rows once to the checkpoint folder.
+
+    Training tables for every level and the prediction targets all read
+    them; without this each would recompute the current table's shuffle.
+    """
+    return rows.select(
+        "dol_vehicle_id", "make", "model", "model_year", "electric_vehicle_type",
+        *[c for c in rows.columns if c.startswith("_")],
+    ).checkpoint()
+
+
 def _backoff(
     train: DataFrame, target: DataFrame, levels: list[list[str]], stat: Column, name: str
 ) -> tuple[DataFrame, Column]:
@@ -65,6 +77,7 @@ def ev_type_classifier(current: DataFrame) -> DataFrame:
     """
     t = F.col("electric_vehicle_type")
     rows = _features(current).withColumn("_labelled", t.isin(BEV, PHEV) & t.isNotNull())
+    rows = _materialised(rows)
     train = rows.where(F.col("_labelled") & ~is_holdout())
     target = rows.where(~F.col("_labelled") | is_holdout())
     levels = [["_make", "_model", "_year"], ["_make", "_model"], ["_make"]]
@@ -81,7 +94,7 @@ def ev_type_classifier(current: DataFrame) -> DataFrame:
 
 def electric_range_imputation(current: DataFrame) -> DataFrame:
     """Estimate electric range for vehicles never researched, and for held-out ones."""
-    rows = _features(current).withColumn("_range", positive_digits(F.col("electric_range")))
+    rows = _materialised(_features(current).withColumn("_range", positive_digits(F.col("electric_range"))))
     train = rows.where(F.col("_range").isNotNull() & ~is_holdout())
     target = rows.where(F.col("_range").isNull() | is_holdout())
     levels = [
