@@ -39,7 +39,20 @@ def join_state_share(facts: DataFrame, share: DataFrame) -> DataFrame:
     states = share.where(F.col("code").isNotNull()).select(
         F.col("code").alias("state"), "population", "ratio"
     )
-    return facts.join(states, on="state", how="left")
+    return facts.join(states, on="state", how="left").select(*facts.columns, "population", "ratio")
+
+
+def join_catalog(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach every catalog specification whose (model_name, year, manufacturer) equals the fact's.
+
+    ``facts`` carries the keys as model_name, model_year and manufacturer; a
+    key with several specifications repeats the fact once per specification.
+    """
+    specs = catalog.select(
+        F.col("model_name"), F.col("year").alias("model_year"), "manufacturer", *SPEC_COLUMNS
+    )
+    joined = facts.join(specs, on=["model_name", "model_year", "manufacturer"], how="left")
+    return joined.select(*facts.columns, *SPEC_COLUMNS)
 
 
 def enrich_by_county(log: DataFrame, share: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -70,12 +83,7 @@ def enrich_by_city(distinct_regs: DataFrame, share: DataFrame, catalog: DataFram
     join keys equal to kept ones.  Skipping it saves a full shuffle of the
     largest table.
     """
-    with_state = join_state_share(distinct_regs, share)
-    specs = catalog.select(
-        F.col("model_name"), F.col("year").alias("model_year"), "manufacturer", *SPEC_COLUMNS
-    )
-    joined = with_state.join(specs, on=["model_name", "model_year", "manufacturer"], how="left")
-    return joined.select(*CITY_COLUMNS)
+    return join_catalog(join_state_share(distinct_regs, share), catalog).select(*CITY_COLUMNS)
 
 
 
@@ -86,6 +94,16 @@ ENRICH_INPUTS_SQL = (
     f"regs AS ({REGISTRATION_DISTINCT_SQL}), share AS ({STATE_POPULATION_SHARE_SQL}) "
 )
 
+JOIN_STATE_LOOKUP_SQL = ENRICH_INPUTS_SQL + """
+SELECT l.*, s.population, s.ratio FROM log l LEFT JOIN share s ON s.code = l.state
+"""
+
+JOIN_CATALOG_SQL = ENRICH_INPUTS_SQL + """
+SELECT r.*, c.transmission_type, c.engine_type, c.engine_size, c.category, c.fuel
+FROM regs r LEFT JOIN catalog c
+  ON c.model_name = r.model_name AND c.year = r.model_year AND c.manufacturer = r.manufacturer
+"""
+
 COUNTY_ENRICHMENT_SQL = ENRICH_INPUTS_SQL + """
 SELECT l.county, l.state, l.model, l.electric_vehicle_type, s.population, s.ratio, c.model_name,
        c.year, c.transmission_type, c.engine_type, c.engine_size, c.manufacturer, c.category, c.fuel

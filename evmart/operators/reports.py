@@ -164,6 +164,20 @@ def unmatched_state_codes(distinct_regs: DataFrame, share: DataFrame, codes: Dat
 
 # Reference statements of the reports, for checking against DuckDB.
 
+RAW_ROW_COUNTS_SQL = """
+SELECT 'ev_registrations' AS table_name, count(*) AS rows FROM ev_registrations
+UNION ALL SELECT 'vehicle_specs', count(*) FROM vehicle_specs
+UNION ALL SELECT 'state_population', count(*) FROM state_population
+UNION ALL SELECT 'state_codes', count(*) FROM state_codes
+"""
+
+REGISTRATIONS_BY_STATE_SQL = "SELECT state, count(*) AS count FROM ev_registrations GROUP BY state"
+
+MISSING_REQUIRED_SQL = """
+SELECT * FROM ev_registrations
+WHERE state IS NULL OR model_year IS NULL OR make IS NULL OR model IS NULL
+"""
+
 STATE_DISTRIBUTION_SQL = f"""
 SELECT state, ratio, count(*) AS count FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY state, ratio
 """

@@ -23,6 +23,22 @@ def population_parse_audit(population: DataFrame) -> DataFrame:
     )
 
 
+def join_state_codes(population: DataFrame, codes: DataFrame) -> DataFrame:
+    """Population rows with their two-letter code, names compared exactly.
+
+    A population row without a code keeps a NULL code; a code without a
+    population row is lost.
+    """
+    return with_population(population).select("state_name", "population").join(
+        codes.select("state_name", "code"), on="state_name", how="left"
+    )
+
+
+def total_population(population: DataFrame) -> DataFrame:
+    """One row: the sum of every parsed population estimate, repeated rows included."""
+    return with_population(population).agg(F.sum("population").alias("total_population"))
+
+
 def state_population_share(population: DataFrame, codes: DataFrame) -> DataFrame:
     """Each state's code, population and percentage of the national total.
 
@@ -31,12 +47,8 @@ def state_population_share(population: DataFrame, codes: DataFrame) -> DataFrame
     stays lazy.  Population rows join code rows on the exact state name; a row
     without a code keeps a NULL code, and a code without population is lost.
     """
-    pop = with_population(population)
-    total = pop.agg(F.sum("population")).scalar()
-    joined = pop.select("state_name", "population").join(
-        codes.select("state_name", "code"), on="state_name", how="left"
-    )
-    return joined.select(
+    total = total_population(population).scalar()
+    return join_state_codes(population, codes).select(
         "code",
         "population",
         percent_one_decimal(F.col("population"), total).alias("ratio"),
@@ -82,6 +94,19 @@ SELECT DISTINCT c.code, p.population,
 FROM pop p LEFT JOIN state_codes c ON p.state_name = c.state_name
 """
 
+JOIN_STATE_CODES_SQL = r"""
+SELECT p.state_name,
+       TRY_CAST(regexp_extract(p.pop_estimate, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS population,
+       c.code
+FROM state_population p LEFT JOIN state_codes c ON p.state_name = c.state_name
+"""
+
+TOTAL_POPULATION_SQL = r"""
+SELECT CAST(sum(TRY_CAST(regexp_extract(pop_estimate, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER))
+            AS BIGINT) AS total_population
+FROM state_population
+"""
+
 STATE_RATIO_TEXT_SQL = f"""
 SELECT code, population, CASE WHEN ratio IS NULL THEN NULL ELSE printf('%.1f', ratio) END AS ratio_text
 FROM ({STATE_POPULATION_SHARE_SQL}) share

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmart.operators import approx, audit, fleet, learn, registry, reports, spelling, states
+from evmart.operators import approx, audit, enrich, fleet, learn, registry, reports, spelling, states
+from evmart.operators.checks import presence_report
 from evmart.operators.cleaning import (
-    filter_any_null,
+    REGISTRATION_REQUIRED,
+    filter_any_null as filter_any_null_rows,
     registration_distinct as clean_distinct,
     registration_log as clean_log,
     vehicle_catalog as clean_catalog,
@@ -128,7 +130,7 @@ def top_cities_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def core_null_rows(spark: SparkSession, folder: str) -> DataFrame:
     county = jobs.county_table(read_raw_tables(spark, folder))
-    return filter_any_null(county, ["state", "model_name", "manufacturer"])
+    return filter_any_null_rows(county, ["state", "model_name", "manufacturer"])
 
 
 def vehicle_vs_population_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,3 +371,54 @@ def raw_registration_landing(spark: SparkSession, folder: str) -> DataFrame:
     landed_uri, quarantine_uri = scratch_path(spark, "landed"), scratch_path(spark, "quarantine")
     landing.land_delivery(_records(spark, folder), landed_uri, quarantine_uri)
     return landing.landed_with_reasons(spark, landed_uri, quarantine_uri)
+
+
+# --- building blocks, each over the whole raw tables --------------------------------------
+
+
+def filter_any_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations missing a required field: the complement of the cleaning filter."""
+    return filter_any_null_rows(_records(spark, folder), REGISTRATION_REQUIRED)
+
+
+def join_state_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    return states.join_state_codes(t.population, t.codes)
+
+
+def join_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    return enrich.join_state_share(clean_log(t.registrations), states.state_population_share(t.population, t.codes))
+
+
+def join_catalog_composite(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    return enrich.join_catalog(clean_distinct(t.registrations), clean_catalog(t.specs))
+
+
+def global_sum(spark: SparkSession, folder: str) -> DataFrame:
+    return states.total_population(read_raw_tables(spark, folder).population)
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each raw table, counted without reading any column."""
+    t = read_raw_tables(spark, folder)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in (
+            ("ev_registrations", t.registrations), ("vehicle_specs", t.specs),
+            ("state_population", t.population), ("state_codes", t.codes),
+        )
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.group_count(_records(spark, folder), ["state"])
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which core columns the stored county-level table has (it lacks model_year)."""
+    uri = scratch_path(spark, "county-enriched")
+    jobs.county_enrichment_job(spark, read_raw_tables(spark, folder), uri)
+    return presence_report(spark, spark.read.parquet(uri))
