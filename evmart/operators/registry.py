@@ -123,11 +123,17 @@ def _same_address(prev_prefix: str) -> Column:
 def vehicle_move_history(records: DataFrame) -> DataFrame:
     """Address versions per vehicle: a new version whenever the address differs from the record before.
 
-    Exact repeated records carry the same address as their twin, so they never
-    open a version and need no separate deduplication pass.
+    Records are first narrowed to (vehicle, month, landing time, address) and
+    made distinct, which collapses exact repeats with a partial aggregation
+    before any shuffle, so even a record delivered a great many times costs
+    one row per task.  Records tied on month and landing time are ordered by
+    their address (the order among them is otherwise open).
     """
-    w = Window.partitionBy("dol_vehicle_id").orderBy(*_record_order(newest_first=False))
-    lagged = records.select(
+    narrow = records.select("dol_vehicle_id", "extract_month", "ingested_at", *ADDRESS_COLUMNS).distinct()
+    w = Window.partitionBy("dol_vehicle_id").orderBy(
+        "extract_month", "ingested_at", *[F.col(c).asc_nulls_first() for c in ADDRESS_COLUMNS]
+    )
+    lagged = narrow.select(
         "dol_vehicle_id", "extract_month", *ADDRESS_COLUMNS,
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in ADDRESS_COLUMNS],
         F.row_number().over(w).alias("_seq"),
@@ -141,7 +147,7 @@ def vehicle_move_history(records: DataFrame) -> DataFrame:
         F.col("extract_month").alias("valid_from"),
         F.lead("extract_month").over(vw).alias("valid_to"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull() & F.lit(True)).select(
+    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(
         "dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from", "valid_to", "is_current"
     )
 
@@ -160,26 +166,24 @@ def interstate_moves(history: DataFrame) -> DataFrame:
 
 
 def range_research_updates(records: DataFrame) -> DataFrame:
-    """Vehicles whose first record had range '0' and a later record a researched range."""
-    w = Window.partitionBy("dol_vehicle_id").orderBy(*_record_order(newest_first=False))
-    seq = records.select(
-        "dol_vehicle_id", "extract_month", "electric_range",
-        F.row_number().over(w).alias("_seq"),
-        positive_digits(F.col("electric_range")).alias("_range"),
-    )
-    per_vehicle = seq.groupBy("dol_vehicle_id").agg(
-        F.min_by(F.col("electric_range"), F.col("_seq")).alias("_first_range"),
-        F.min_by(F.col("extract_month"), F.col("_seq")).alias("first_month"),
-        F.min_by(
-            F.struct(F.col("extract_month"), F.col("_range")),
-            F.when(F.col("_range").isNotNull() & (F.col("_seq") > 1), F.col("_seq")),
-        ).alias("_researched"),
+    """Vehicles whose first record had range '0' and a later record a researched range.
+
+    One aggregation per vehicle, no window: the first record is the least in
+    record order, and the first researched record is the least among those
+    with a positive range (it cannot be the first record, whose range is
+    '0').  Both minima aggregate partially before the shuffle.
+    """
+    order = [F.col("extract_month"), F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS]]
+    rng = positive_digits(F.col("electric_range"))
+    per_vehicle = records.groupBy("dol_vehicle_id").agg(
+        F.min(F.struct(*order)).alias("_first"),
+        F.min(F.when(rng.isNotNull(), F.struct(*order, rng.alias("_range")))).alias("_researched"),
     )
     return per_vehicle.where(
-        (F.col("_first_range") == "0") & F.col("_researched").isNotNull() & F.col("_researched._range").isNotNull()
+        (F.col("_first.electric_range") == "0") & F.col("_researched").isNotNull()
     ).select(
         "dol_vehicle_id",
-        "first_month",
+        F.col("_first.extract_month").alias("first_month"),
         F.col("_researched.extract_month").alias("researched_month"),
         F.col("_researched._range").alias("electric_range"),
     )
@@ -249,12 +253,15 @@ FROM totals t LEFT JOIN totals p
   ON p.extract_month = strftime(CAST(t.extract_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
-MOVE_HISTORY_SQL = f"""
+MOVE_HISTORY_SQL = """
 WITH seq AS (
   SELECT dol_vehicle_id, extract_month, state, county, city, postal_code,
          row_number() OVER w AS _seq,
          lag(state) OVER w AS ps, lag(county) OVER w AS pc, lag(city) OVER w AS pci, lag(postal_code) OVER w AS pp
-  FROM ev_registrations WINDOW w AS (PARTITION BY dol_vehicle_id ORDER BY {_order_sql(False)})),
+  FROM (SELECT DISTINCT dol_vehicle_id, extract_month, ingested_at, state, county, city, postal_code
+        FROM ev_registrations)
+  WINDOW w AS (PARTITION BY dol_vehicle_id ORDER BY extract_month, ingested_at, state NULLS FIRST,
+               county NULLS FIRST, city NULLS FIRST, postal_code NULLS FIRST)),
 starts AS (
   SELECT * FROM seq WHERE _seq = 1 OR NOT (state IS NOT DISTINCT FROM ps AND county IS NOT DISTINCT FROM pc
          AND city IS NOT DISTINCT FROM pci AND postal_code IS NOT DISTINCT FROM pp))
