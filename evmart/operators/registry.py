@@ -152,6 +152,44 @@ def vehicle_move_history(records: DataFrame) -> DataFrame:
     )
 
 
+def extend_history(history: DataFrame, later_records: DataFrame) -> DataFrame:
+    """Extend a stored address history with records of later extracts.
+
+    Versions among the new records are found as in :func:`vehicle_move_history`.
+    A vehicle's first new version that repeats its current address continues
+    that version instead of opening one; the rest are numbered after it, and
+    the version they supersede is closed.  Only vehicles with new records are
+    touched, and the join is on the vehicle id with both sides partitioned by
+    it.
+    """
+    fresh = vehicle_move_history(later_records)
+    current = history.where(F.col("is_current")).select(
+        "dol_vehicle_id",
+        F.col("version").alias("_base"),
+        *[F.col(c).alias(f"_cur_{c}") for c in ADDRESS_COLUMNS],
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_cur_{c}")) for c in ADDRESS_COLUMNS])
+    joined = fresh.join(current, on="dol_vehicle_id", how="left").withColumn(
+        "_continues", (F.col("version") == 1) & F.col("_base").isNotNull() & same
+    )
+    shift = F.max(F.col("_continues").cast("int")).over(Window.partitionBy("dol_vehicle_id"))
+    added = (
+        joined.withColumn("_shift", shift)
+        .where(~F.col("_continues"))
+        .withColumn("version", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("version") - F.col("_shift")).cast("int"))
+    )
+    opened = added.groupBy("dol_vehicle_id").agg(F.min("valid_from").alias("_next_from"))
+    closed = history.join(opened, on="dol_vehicle_id", how="left").select(
+        "dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from",
+        F.when(F.col("is_current") & F.col("_next_from").isNotNull(), F.col("_next_from"))
+        .otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & F.col("_next_from").isNull()).alias("is_current"),
+    )
+    return closed.unionByName(
+        added.select("dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from", "valid_to", "is_current")
+    )
+
+
 def interstate_moves(history: DataFrame) -> DataFrame:
     """Moves between states from one address version to the next."""
     w = Window.partitionBy("dol_vehicle_id").orderBy("version")

@@ -67,3 +67,12 @@ def test_history_versions_change_address(spark, sf001):
     h = q.vehicle_move_history(spark, sf001)
     assert h.where("is_current").count() == h.select("dol_vehicle_id").distinct().count()
     assert h.where("valid_to IS NOT NULL AND valid_to < valid_from").count() == 0
+
+
+def test_history_extended_by_later_extracts_equals_full_history(spark, sf001):
+    records = read_raw_tables(spark, sf001).registrations
+    early = records.where("extract_month <= '2025-03'")
+    later = records.where("extract_month > '2025-03'")
+    extended = registry.extend_history(registry.vehicle_move_history(early), later)
+    full = registry.vehicle_move_history(records)
+    assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
