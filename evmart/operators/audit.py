@@ -129,7 +129,9 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
     The reference points (one per state) travel as a single array computed in
     a scalar subquery, and each vehicle scans it inside generated code: no
     join, no shuffle of the vehicle rows.  The subquery fails the query if
-    the point list ever exceeds ``MAX_REFERENCE_POINTS``.
+    the point list ever exceeds ``MAX_REFERENCE_POINTS``.  A vehicle is
+    flagged only when another state's point is strictly nearer than its own;
+    among equally near other points the least code is reported.
     """
     pts = reference_points(population, codes)
     points_array = pts.agg(
@@ -169,7 +171,11 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
     # a one-row-per-row generate stops the filter below from being pushed into the
     # projection, which would evaluate the distance array once per reference to it
     rows = out.select(F.inline(F.array("_row")))
-    return rows.where(F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")))
+    # a point shared with the vehicle's own state at the same distance is not a mismatch
+    strictly_nearer = F.col("own_km").isNull() | (F.col("nearest_km") < F.col("own_km"))
+    return rows.where(
+        F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")) & strictly_nearer
+    )
 
 # Reference statements for checking against DuckDB.
 
@@ -209,9 +215,10 @@ d AS (
            pow(sin(radians(p.lat - l.vlat) / 2), 2)
            + cos(radians(l.vlat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - l.vlon) / 2), 2))))) AS km
   FROM loc l, pts p),
-best AS (SELECT dol_vehicle_id, state, arg_min(code, km) AS nearest_code, min(km) AS nearest_km,
-                min(km) FILTER (WHERE code = state) AS own_km FROM d GROUP BY dol_vehicle_id, state)
-SELECT * FROM best WHERE nearest_code <> state
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY km, code) AS rn,
+                  min(km) FILTER (WHERE code = state) OVER (PARTITION BY dol_vehicle_id) AS own_km FROM d)
+SELECT dol_vehicle_id, state, code AS nearest_code, km AS nearest_km, own_km FROM ranked
+WHERE rn = 1 AND code <> state AND (own_km IS NULL OR km < own_km)
 """
 
 

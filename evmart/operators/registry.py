@@ -4,8 +4,10 @@ Every extract month re-delivers records, so one vehicle (``dol_vehicle_id``)
 has several.  Its *current* record is the one of the newest extract month,
 and among those the latest landed; a late record of an older extract never
 replaces a newer one, whatever its landing time.  Ordering is total (the
-remaining columns break ties), so results do not depend on partitioning and
-a retried task recomputes exactly what the lost one did.
+remaining columns break ties, newest-first being the exact reverse of
+oldest-first), so results do not depend on partitioning, a retried task
+recomputes exactly what the lost one did, and the streaming version, which
+keeps the greatest record, agrees with the batch one.
 
 All per-vehicle work is partitioned by ``dol_vehicle_id``: a vehicle has a
 handful of records, so no partition is skewed however large a state or city
@@ -31,7 +33,7 @@ def _record_order(newest_first: bool) -> list[Column]:
         col = F.col(c)
         return col.desc_nulls_last() if newest_first else col.asc_nulls_first()
 
-    return [direction("extract_month"), direction("ingested_at")] + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS]
+    return [direction(c) for c in ["extract_month", "ingested_at", *_TIE_COLUMNS]]
 
 
 def _pick_one(records: DataFrame, newest_first: bool) -> DataFrame:
@@ -238,13 +240,11 @@ def late_row_report(records: DataFrame, late_after_days: float = 7.0) -> DataFra
 
 
 # Reference statements for checking against DuckDB.  Record order matches
-# _record_order: month, landing time, then the remaining columns ascending.
+# _record_order: month, landing time, then the remaining columns, all in one direction.
 
 def _order_sql(newest_first: bool) -> str:
-    head = "extract_month DESC NULLS LAST, ingested_at DESC NULLS LAST" if newest_first else (
-        "extract_month ASC NULLS FIRST, ingested_at ASC NULLS FIRST"
-    )
-    return head + ", " + ", ".join(f"{c} ASC NULLS FIRST" for c in _TIE_COLUMNS)
+    direction = "DESC NULLS LAST" if newest_first else "ASC NULLS FIRST"
+    return ", ".join(f"{c} {direction}" for c in ["extract_month", "ingested_at", *_TIE_COLUMNS])
 
 
 CURRENT_REGISTRATIONS_SQL = f"""
