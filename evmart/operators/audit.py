@@ -177,7 +177,7 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
         F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")) & strictly_nearer
     )
 
-# Reference statements for checking against DuckDB.
+# SQL statements for checking against DuckDB.
 
 DUPLICATES_SQL = """
 SELECT *, count(*) AS copies FROM ev_registrations GROUP BY ALL HAVING count(*) > 1

@@ -99,7 +99,7 @@ def registration_distinct(registrations: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Reference statements of the three cleaned tables, for checking against DuckDB.
+# SQL statements of the three cleaned tables, for checking against DuckDB.
 
 VEHICLE_CATALOG_SQL = """
 SELECT DISTINCT lower(model) AS model_name, model_year AS year, transmission_type, engine_type,

@@ -87,7 +87,7 @@ def enrich_by_city(distinct_regs: DataFrame, share: DataFrame, catalog: DataFram
 
 
 
-# Reference statements of both enriched tables, for checking against DuckDB.
+# SQL statements of both enriched tables, for checking against DuckDB.
 
 ENRICH_INPUTS_SQL = (
     f"WITH catalog AS ({VEHICLE_CATALOG_SQL}), log AS ({REGISTRATION_LOG_SQL}), "

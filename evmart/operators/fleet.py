@@ -162,7 +162,7 @@ def cafv_eligibility_by_state(current: DataFrame) -> DataFrame:
     return counts.withColumn("share_of_state", F.col("vehicles") / state_total)
 
 
-# Reference statements over the current table, for checking against DuckDB.
+# SQL statements over the current table, for checking against DuckDB.
 
 _CUR = f"({CURRENT_REGISTRATIONS_SQL}) cur"
 _POINT_SQL = r"'^POINT \(([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) ([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$'"

@@ -239,7 +239,7 @@ def late_row_report(records: DataFrame, late_after_days: float = 7.0) -> DataFra
     )
 
 
-# Reference statements for checking against DuckDB.  Record order matches
+# SQL statements for checking against DuckDB.  Record order matches
 # _record_order: month, landing time, then the remaining columns, all in one direction.
 
 def _order_sql(newest_first: bool) -> str:

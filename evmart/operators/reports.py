@@ -162,7 +162,7 @@ def unmatched_state_codes(distinct_regs: DataFrame, share: DataFrame, codes: Dat
     )
 
 
-# Reference statements of the reports, for checking against DuckDB.
+# SQL statements of the reports, for checking against DuckDB.
 
 RAW_ROW_COUNTS_SQL = """
 SELECT 'ev_registrations' AS table_name, count(*) AS rows FROM ev_registrations

@@ -146,7 +146,7 @@ def catalog_match_suggestions(unmatched: DataFrame, catalog: DataFrame, max_dist
     ).distinct()
 
 
-# Reference statement of the suggestions, for checking against DuckDB.
+# SQL statement of the suggestions, for checking against DuckDB.
 
 def _suggestions_sql() -> str:
     fold = r"regexp_replace(trim(lower(nfc_normalize({c}))), '\s+', ' ', 'g')"

@@ -72,7 +72,7 @@ def state_code_coverage(population: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements for checking against DuckDB.  printf('%.1f') rounds the
+# SQL statements for checking against DuckDB.  printf('%.1f') rounds the
 # exact binary value half to even, as format_number does.
 
 POPULATION_PARSE_AUDIT_SQL = r"""

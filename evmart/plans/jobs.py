@@ -135,7 +135,7 @@ def monthly_gated_publish(
     return loaded_rows_by_state(published)
 
 
-# Reference statements of the job outputs that are not plain enriched tables.
+# SQL statements of the job outputs that are not plain enriched tables.
 
 LOADED_ROWS_BY_STATE_SQL = f"""
 SELECT state, count(*) AS loaded_rows FROM ({CITY_ENRICHMENT_SQL}) e GROUP BY state

@@ -103,7 +103,7 @@ def month_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement of the landed and quarantined rows, for checking against DuckDB.
+# SQL statement of the landed and quarantined rows, for checking against DuckDB.
 
 LANDING_SQL = """
 SELECT * EXCLUDE (missing), len(missing) > 0 AS quarantined, missing AS missing_fields FROM (

@@ -11,7 +11,7 @@ import pytest
 from evmart.functions.text import fold_one
 from evmart.operators.registry import CURRENT_REGISTRATIONS_SQL
 from evmart.plans import queries as q
-from tests.oracle import duckdb_rows
+from tests.duckdb_compare import duckdb_rows
 
 
 def test_distinct_vehicle_estimates_within_bounds(spark, sf001):
