@@ -123,6 +123,32 @@ def catalog_fanout_keys(catalog: DataFrame, distinct_regs: DataFrame) -> DataFra
     )
 
 
+def enrichment_counts(
+    distinct_regs: DataFrame, share: DataFrame, catalog: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Rows the city-level table holds per ``keys`` group, without building the table.
+
+    Each distinct registration yields max(1, matching share rows) x max(1,
+    matching catalog rows) enriched rows.  Registrations are counted per group
+    and join key first (a partial aggregation), then joined to the two
+    multiplicity tables, which are bounded by the number of states and of
+    catalog keys; the catalog fan-out is never materialised.
+    """
+    join_keys = ["state", "model_name", "model_year", "manufacturer"]
+    regs = distinct_regs.groupBy(*dict.fromkeys(keys + join_keys)).agg(F.count(F.lit(1)).alias("_n"))
+    state_mult = share.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("state")).agg(
+        F.count(F.lit(1)).alias("_s")
+    )
+    spec_mult = catalog.groupBy("model_name", F.col("year").alias("model_year"), "manufacturer").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    joined = regs.join(state_mult, on="state", how="left").join(
+        spec_mult, on=["model_name", "model_year", "manufacturer"], how="left"
+    )
+    rows = F.col("_n") * F.coalesce(F.col("_s"), F.lit(1)) * F.coalesce(F.col("_c"), F.lit(1))
+    return joined.groupBy(*keys).agg(F.sum(rows).alias("rows"))
+
+
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """Distinct (manufacturer, model_name, model_year) keys of the catalog."""
     return catalog.select(
@@ -164,6 +190,11 @@ def unmatched_state_codes(distinct_regs: DataFrame, share: DataFrame, codes: Dat
 
 # SQL statements of the reports, for checking against DuckDB.
 
+ENRICHMENT_COUNTS_SQL = f"""
+SELECT state, manufacturer, model_name, count(*) AS rows FROM ({CITY_ENRICHMENT_SQL}) e
+GROUP BY state, manufacturer, model_name
+"""
+
 RAW_ROW_COUNTS_SQL = """
 SELECT 'ev_registrations' AS table_name, count(*) AS rows FROM ev_registrations
 UNION ALL SELECT 'vehicle_specs', count(*) FROM vehicle_specs

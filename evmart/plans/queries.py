@@ -123,6 +123,17 @@ def county_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.county_distribution(jobs.county_table(read_raw_tables(spark, folder)))
 
 
+def enrichment_counts_by_state_model(spark: SparkSession, folder: str) -> DataFrame:
+    """City-level enriched rows per (state, manufacturer, model), from join multiplicities."""
+    t = read_raw_tables(spark, folder)
+    return reports.enrichment_counts(
+        clean_distinct(t.registrations),
+        states.state_population_share(t.population, t.codes),
+        clean_catalog(t.specs),
+        ["state", "manufacturer", "model_name"],
+    )
+
+
 def top_cities_preview(spark: SparkSession, folder: str) -> DataFrame:
     city_report = reports.group_count(jobs.city_table(read_raw_tables(spark, folder)), ["city"])
     return reports.top_cities_preview(city_report)
