@@ -10,41 +10,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_SPACE_RUN = re.compile(r"\s+")
+def _make_folder():
+    """Build the folding function as a closure.
 
-
-def lower_text(c: Column) -> Column:
-    """Full Unicode lower case, nothing trimmed; used on make and model keys."""
-    return F.lower(c)
-
-
-def fold_one(value: str | None) -> str | None:
-    """NFC form, lower case, trimmed, inner white space runs made one space."""
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFC", value).lower().strip()
-    return _SPACE_RUN.sub(" ", text)
-
-
-def _make_fold_udf():
-    """Build the vectorised folding UDF as a closure.
-
-    A closure is shipped to Python workers by value, so executors need no copy
-    of this package on their path.
+    Closures are shipped to Python workers by value, so executors need no
+    copy of this package on their path.
     """
+    space_run = re.compile(r"\s+")
 
-    def fold(values: pd.Series) -> pd.Series:
-        import re as _re
-        import unicodedata as _ud
+    def fold(value: str | None) -> str | None:
+        """NFC form, lower case, trimmed, inner white space runs made one space."""
+        if value is None:
+            return None
+        return space_run.sub(" ", unicodedata.normalize("NFC", value).lower().strip())
 
-        space_run = _re.compile(r"\s+")
+    return fold
 
-        def one(v: str) -> str:
-            return space_run.sub(" ", _ud.normalize("NFC", v).lower().strip())
 
-        return values.map(one, na_action="ignore")
+fold_one = _make_folder()
 
-    return F.pandas_udf(fold, StringType())
+
+def lower_text(c: Column) -> Column:
+    """Full Unicode lower case, nothing trimmed; used on make and model keys."""
+    return F.lower(c)
 
 
 def fold_spelling(c: Column) -> Column:
@@ -54,7 +42,12 @@ def fold_spelling(c: Column) -> Column:
     goes through Python (Arrow batches, not rows).  Callers apply it to
     distinct spellings only, never to every registration row.
     """
-    return _make_fold_udf()(c)
+    fold = fold_one
+
+    def fold_series(values: pd.Series) -> pd.Series:
+        return values.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_series, StringType())(c)
 
 
 def has_edge_space(c: Column) -> Column:

@@ -162,42 +162,47 @@ MONTH_COUNT_SCHEMA = "extract_month string, accepted_rows bigint, dropped_rows b
 _MONTH_STATE_SCHEMA = "accepted long, dropped long, seq long"
 
 
-def _month_row(month: str, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped], "kind": [kind], "seq": [seq]}
-    )
-
-
-def _count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-month counter: 'open' running totals, one 'final' row, then 'late' increments."""
-    (month,) = key
-    if state.hasTimedOut:
-        accepted, dropped, seq = state.get
-        state.remove()
-        yield _month_row(month, accepted, dropped, "final", seq + 1)
-        return
-    accepted = dropped = 0
-    deadline_ms = None
-    for pdf in batches:
-        accepted += int(pdf["_accepted"].sum())
-        dropped += int((~pdf["_accepted"]).sum())
-        deadline_ms = int(pdf["_deadline_ms"].iloc[0])
-    already_final = deadline_ms is not None and deadline_ms <= state.getCurrentWatermarkMs()
-    if not state.exists and already_final:
-        # the month was closed before: report these rows without reopening state
-        yield _month_row(month, accepted, dropped, "late", 0)
-        return
-    seq = 0
-    if state.exists:
-        a0, d0, seq = state.get
-        accepted, dropped, seq = accepted + a0, dropped + d0, seq + 1
-    if already_final:
-        state.remove()
-        yield _month_row(month, accepted, dropped, "final", seq)
-        return
-    state.update((accepted, dropped, seq))
-    state.setTimeoutTimestamp(deadline_ms)
-    yield _month_row(month, accepted, dropped, "open", seq)
+def _make_month_counter():
+    """Build the per-month state function as a closure, shipped to Python workers by value."""
+
+    def month_row(month: str, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped],
+             "kind": [kind], "seq": [seq]}
+        )
+
+    def count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per-month counter: 'open' running totals, one 'final' row, then 'late' increments."""
+        (month,) = key
+        if state.hasTimedOut:
+            accepted, dropped, seq = state.get
+            state.remove()
+            yield month_row(month, accepted, dropped, "final", seq + 1)
+            return
+        accepted = dropped = 0
+        deadline_ms = None
+        for pdf in batches:
+            accepted += int(pdf["_accepted"].sum())
+            dropped += int((~pdf["_accepted"]).sum())
+            deadline_ms = int(pdf["_deadline_ms"].iloc[0])
+        already_final = deadline_ms is not None and deadline_ms <= state.getCurrentWatermarkMs()
+        if not state.exists and already_final:
+            # the month was closed before: report these rows without reopening state
+            yield month_row(month, accepted, dropped, "late", 0)
+            return
+        seq = 0
+        if state.exists:
+            a0, d0, seq = state.get
+            accepted, dropped, seq = accepted + a0, dropped + d0, seq + 1
+        if already_final:
+            state.remove()
+            yield month_row(month, accepted, dropped, "final", seq)
+            return
+        state.update((accepted, dropped, seq))
+        state.setTimeoutTimestamp(deadline_ms)
+        yield month_row(month, accepted, dropped, "open", seq)
+
+    return count_month
 
 
 def monthly_counts_with_lateness(
@@ -219,7 +224,7 @@ def monthly_counts_with_lateness(
         (F.unix_millis("ingested_at") <= deadline_ms).alias("_accepted"),
     ).withWatermark("ingested_at", LANDING_JITTER)
     counted = prepared.groupBy(MONTH).applyInPandasWithState(
-        _count_month, MONTH_COUNT_SCHEMA, _MONTH_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _make_month_counter(), MONTH_COUNT_SCHEMA, _MONTH_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return _start(counted.writeStream.format("parquet").option("path", out_uri), checkpoint, trigger)
 
