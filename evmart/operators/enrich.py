@@ -2,10 +2,10 @@
 
 Both joins are left outer equi-joins on text compared exactly; NULL matches
 nothing.  The state side is a dimension of a few dozen rows and the catalog is
-bounded (it lists models, not vehicles), so Spark broadcasts them when its
-size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
-re-checks that at run time; the registrations are never shuffled for these
-joins.  The state join comes first and the catalog join, which can repeat a
+bounded (it lists models, not vehicles); each is broadcast after a check of
+Spark's size estimate (:mod:`evmart.operators.sizing`), so the registrations
+are never shuffled for these joins, and a side that ever grew past the bound
+would fall back to a shuffle join.  The state join comes first and the catalog join, which can repeat a
 registration once per matching specification, last.
 """
 
@@ -19,6 +19,7 @@ from evmart.operators.cleaning import (
     REGISTRATION_LOG_SQL,
     VEHICLE_CATALOG_SQL,
 )
+from evmart.operators.sizing import broadcast_if_small
 from evmart.operators.states import STATE_POPULATION_SHARE_SQL
 
 COUNTY_COLUMNS = [
@@ -39,7 +40,8 @@ def join_state_share(facts: DataFrame, share: DataFrame) -> DataFrame:
     states = share.where(F.col("code").isNotNull()).select(
         F.col("code").alias("state"), "population", "ratio"
     )
-    return facts.join(states, on="state", how="left").select(*facts.columns, "population", "ratio")
+    joined = facts.join(broadcast_if_small(states), on="state", how="left")
+    return joined.select(*facts.columns, "population", "ratio")
 
 
 def join_catalog(facts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def join_catalog(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     specs = catalog.select(
         F.col("model_name"), F.col("year").alias("model_year"), "manufacturer", *SPEC_COLUMNS
     )
-    joined = facts.join(specs, on=["model_name", "model_year", "manufacturer"], how="left")
+    keys = ["model_name", "model_year", "manufacturer"]
+    joined = facts.join(broadcast_if_small(specs), on=keys, how="left")
     return joined.select(*facts.columns, *SPEC_COLUMNS)
 
 
@@ -65,7 +68,7 @@ def enrich_by_county(log: DataFrame, share: DataFrame, catalog: DataFrame) -> Da
         "model_name", "year", "manufacturer", *SPEC_COLUMNS,
     )
     joined = with_state.join(
-        specs,
+        broadcast_if_small(specs),
         (F.col("model") == F.col("_model"))
         & (F.col("model_year") == F.col("_year"))
         & (F.col("make") == F.col("_make")),
