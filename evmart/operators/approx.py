@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evmart.functions import lower_text, positive_digits
+from evmart.operators.sizing import broadcast_if_small
 
 
 def approx_distinct_vehicles_by_state(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -70,6 +71,6 @@ def stratified_sample_by_state(current: DataFrame, fraction: float = 0.01, seed:
     u = F.pmod(F.xxhash64(F.col("dol_vehicle_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     scored = rows.withColumn("_u", u)
     firsts = scored.groupBy("state").agg(F.min_by("dol_vehicle_id", F.struct("_u", "dol_vehicle_id")).alias("_first"))
-    flagged = scored.join(firsts, on="state", how="left")
+    flagged = scored.join(broadcast_if_small(firsts), on="state", how="left")
     keep = (F.col("_u") < F.lit(fraction)) | (F.col("dol_vehicle_id") == F.col("_first"))
     return flagged.where(keep).select(*current.columns)

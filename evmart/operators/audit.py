@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evmart.functions import fold_spelling, great_circle_km, has_edge_space, point_lat, point_lon, usable_point
 from evmart.operators.fleet import BEV, PHEV
 from evmart.operators.registry import CURRENT_REGISTRATIONS_SQL
+from evmart.operators.sizing import broadcast_if_small
 from evmart.sources.tables import REGISTRATION_COLUMNS
 
 
@@ -68,10 +69,10 @@ def field_validity_audit(records: DataFrame, codes: DataFrame) -> DataFrame:
     """NULL and malformed values per column, counted in one pass over the extract.
 
     A state is valid when it is a code of ``codes``; the code list is a small
-    dimension joined by equality, so Spark broadcasts it when it is small.
+    dimension, broadcast after a size check.
     """
     known = codes.select(F.col("code").alias("_code")).distinct().withColumn("_known", F.lit(True))
-    flagged = records.join(known, records["state"] == known["_code"], "left")
+    flagged = records.join(broadcast_if_small(known), records["state"] == known["_code"], "left")
     rules = validity_rules(F.coalesce(F.col("_known"), F.lit(False)))
     aggs = []
     for name in REGISTRATION_COLUMNS:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from evmart.functions import point_lat, point_lon, positive_digits, shift_month, usable_point
 from evmart.operators.fleet import BEV, PHEV
+from evmart.operators.sizing import broadcast_if_small
 
 HOLDOUT_MODULUS = 10
 
@@ -59,12 +60,13 @@ def _backoff(
     """Join one fitted table per level onto ``target``; return the most specific value.
 
     Each fitted table has one row per key combination of its level (bounded by
-    the number of makes and models), so Spark broadcasts it to the target.
+    the number of makes and models) and is broadcast to the target after a
+    size check.
     """
     picked = target
     for i, keys in enumerate(levels):
         fitted = train.groupBy(*keys).agg(stat.alias(f"_{name}{i}"))
-        picked = picked.join(fitted, on=keys, how="left")
+        picked = picked.join(broadcast_if_small(fitted), on=keys, how="left")
     return picked, F.coalesce(*[F.col(f"_{name}{i}") for i in range(len(levels))])
 
 
