@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evmart.functions import lower_text, positive_digits
+from evmart.operators.cleaning import REGISTRATION_DISTINCT_SQL
 from evmart.operators.sizing import broadcast_if_small
 
 
@@ -74,3 +75,11 @@ def stratified_sample_by_state(current: DataFrame, fraction: float = 0.01, seed:
     flagged = scored.join(broadcast_if_small(firsts), on="state", how="left")
     keep = (F.col("_u") < F.lit(fraction)) | (F.col("dol_vehicle_id") == F.col("_first"))
     return flagged.where(keep).select(*current.columns)
+
+
+# SQL statement of the heavy cities; the counts here are exact.
+TOP_CITIES_SQL = f"""
+WITH r AS ({REGISTRATION_DISTINCT_SQL})
+SELECT city, CAST(count(*) AS DOUBLE) AS est_rows FROM r GROUP BY city
+HAVING count(*) >= (SELECT count(*) FROM r) * 0.0025
+"""

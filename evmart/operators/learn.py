@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from evmart.functions import point_lat, point_lon, positive_digits, shift_month, usable_point
 from evmart.operators.fleet import BEV, PHEV
+from evmart.operators.registry import CUMULATIVE_SQL
 from evmart.operators.sizing import broadcast_if_small
 
 HOLDOUT_MODULUS = 10
@@ -191,3 +192,23 @@ def adoption_trend_by_state(cumulative: DataFrame, horizon: int = 3) -> DataFram
         "slope",
     )
 
+
+
+# SQL statement of the trend, for checking against DuckDB.
+
+def _trend_sql() -> str:
+    return f"""
+WITH c AS ({CUMULATIVE_SQL}),
+t AS (SELECT extract_month, CAST(dense_rank() OVER (ORDER BY extract_month) - 1 AS DOUBLE) AS t
+      FROM (SELECT DISTINCT extract_month FROM c)),
+fit AS (SELECT state, count(*) AS n, max(c.extract_month) AS last,
+               coalesce(regr_slope(new_vehicles, t.t), 0) AS slope,
+               avg(new_vehicles) - coalesce(regr_slope(new_vehicles, t.t), 0) * avg(t.t) AS intercept
+        FROM c JOIN t USING (extract_month) GROUP BY state)
+SELECT state, strftime(CAST(last || '-01' AS DATE) + h * INTERVAL 1 MONTH, '%Y-%m') AS forecast_month,
+       intercept + slope * (n - 1 + h) AS forecast, slope
+FROM fit, (SELECT unnest([1, 2, 3]) AS h)
+"""
+
+
+ADOPTION_TREND_SQL = _trend_sql()

@@ -167,3 +167,21 @@ WHERE distance <= 2 AND distance = (SELECT min(distance) FROM pairs q WHERE q.ma
 
 
 CATALOG_SUGGESTIONS_SQL = _suggestions_sql()
+
+
+# SQL statement of the clusters: components by recursive reachability, for DuckDB.
+MODEL_CLUSTERS_SQL = r"""
+WITH RECURSIVE raw AS (
+  SELECT make, model, count(*) AS rows,
+         regexp_replace(trim(lower(nfc_normalize(make))), '\s+', ' ', 'g') AS g,
+         regexp_replace(trim(lower(nfc_normalize(model))), '\s+', ' ', 'g') AS n
+  FROM ev_registrations WHERE make IS NOT NULL AND model IS NOT NULL GROUP BY make, model),
+nodes AS (SELECT DISTINCT g, n FROM raw),
+edges AS (SELECT a.g, a.n AS a, b.n AS b FROM nodes a JOIN nodes b ON a.g = b.g AND levenshtein(a.n, b.n) <= 1),
+walk(g, n, label) AS (SELECT g, n, n FROM nodes
+                      UNION SELECT w.g, e.b, w.label FROM walk w JOIN edges e ON e.g = w.g AND e.a = w.n),
+comp AS (SELECT g, n, min(label) AS cluster_model FROM walk GROUP BY g, n),
+sizes AS (SELECT g, cluster_model, count(*) AS cluster_size FROM comp GROUP BY g, cluster_model)
+SELECT r.make, r.model, r.g AS cluster_make, c.cluster_model, s.cluster_size, r.rows
+FROM raw r JOIN comp c ON c.g = r.g AND c.n = r.n JOIN sizes s ON s.g = c.g AND s.cluster_model = c.cluster_model
+"""
