@@ -120,3 +120,18 @@ def test_load_appends_by_name_with_state(spark, edge, tmp_path):
     loaded = spark.table(table)
     assert loaded.count() == 2 * published.count()
     assert loaded.where("state IS NULL").count() == 0
+
+
+def test_monthly_publish_twice_loads_once_and_readers_see_it(spark, edge, tmp_path):
+    from evmart.plans.publish import open_published, publish_month
+
+    tables = read_raw_tables(spark, edge)
+    table = "edge_target_publish_month"
+    create_target_like(spark, table, jobs.city_table(tables).limit(0), str(tmp_path / "wh"))
+    out = str(tmp_path / "published")
+    first = {tuple(r) for r in publish_month(spark, tables, out, table, "2024-01").collect()}
+    again = {tuple(r) for r in publish_month(spark, tables, out, table, "2024-01").collect()}
+    assert first == again == {("AA", 3), ("BB", 2), ("ZZ", 1)}
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 6
+    assert open_published(spark, out).count() == 6
