@@ -36,8 +36,11 @@ def csv_export(df: DataFrame, uri: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, uri: str, schema: str) -> DataFrame:
-    """Read back a header-less report written by :func:`csv_export`."""
-    return spark.read.schema(schema).option("header", False).csv(uri)
+    """Read back a header-less report written by :func:`csv_export`.
+
+    Quoted values may hold line breaks, so records are parsed across lines.
+    """
+    return spark.read.schema(schema).option("header", False).option("multiLine", True).csv(uri)
 
 
 def parquet_scan(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:

@@ -135,3 +135,16 @@ def test_monthly_publish_twice_loads_once_and_readers_see_it(spark, edge, tmp_pa
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == 6
     assert open_published(spark, out).count() == 6
+
+
+def test_csv_export_round_trip_keeps_values_exactly(spark, tmp_path):
+    from evmart.sources.files import csv_export, read_csv_export
+
+    # made-up city names with edge spaces, a quote, a comma, a line break and decomposed accents
+    cities = [" LEAD", "TRAIL ", 'QUO"TE', "A,B", "LINE\nBREAK", "ETHÓRR", "", None]
+    df = spark.createDataFrame([(c, i) for i, c in enumerate(cities)], "city string, count bigint")
+    out = str(tmp_path / "report")
+    csv_export(df.orderBy("count"), out)
+    back = [tuple(r) for r in read_csv_export(spark, out, "city string, count bigint").orderBy("count").collect()]
+    assert back[:6] == [(c, i) for i, c in enumerate(cities[:6])]
+    assert back[7] == (None, 7)
