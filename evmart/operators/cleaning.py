@@ -79,12 +79,25 @@ def registration_log(registrations: DataFrame) -> DataFrame:
     )
 
 
-def registration_distinct(registrations: DataFrame) -> DataFrame:
-    """City-level registrations: required fields present, repeated rows removed.
-
-    ``ID`` is only the first ten VIN characters, so different vehicles with
-    equal values merge, and a vehicle seen in several extracts appears once.
+def distinct_clustered_by(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows, range-partitioned on ``key`` and a hash of the whole row.
+
+    Equal rows share the key and the hash, so they meet in one partition and
+    the deduplication needs no shuffle of its own; each partition holds a
+    contiguous range of ``key`` values, so a write partitioned by ``key``
+    opens few files per task, and a value holding a large share of the rows
+    is spread over many partitions by the hash.  One shuffle serves both the
+    deduplication and the partitioned write.
     """
+    return (
+        df.withColumn("_row_hash", F.xxhash64(*df.columns))
+        .repartitionByRange(key, "_row_hash")
+        .distinct()
+        .drop("_row_hash")
+    )
+
+
+def _distinct_registration_columns(registrations: DataFrame) -> DataFrame:
     return select_rename(
         filter_required(registrations, REGISTRATION_REQUIRED),
         {
@@ -96,7 +109,21 @@ def registration_distinct(registrations: DataFrame) -> DataFrame:
             "model_name": lower_text(F.col("model")),
             "electric_vehicle_type": "electric_vehicle_type",
         },
-    ).distinct()
+    )
+
+
+def registration_distinct_by_state(registrations: DataFrame) -> DataFrame:
+    """:func:`registration_distinct`, clustered by state for a partitioned write."""
+    return distinct_clustered_by(_distinct_registration_columns(registrations), "state")
+
+
+def registration_distinct(registrations: DataFrame) -> DataFrame:
+    """City-level registrations: required fields present, repeated rows removed.
+
+    ``ID`` is only the first ten VIN characters, so different vehicles with
+    equal values merge, and a vehicle seen in several extracts appears once.
+    """
+    return _distinct_registration_columns(registrations).distinct()
 
 
 # SQL statements of the three cleaned tables, for checking against DuckDB.

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evmart.operators.checks import enforce_gate, gate_report
-from evmart.operators.cleaning import registration_distinct, registration_log, vehicle_catalog
+from evmart.operators.cleaning import (
+    registration_distinct,
+    registration_distinct_by_state,
+    registration_log,
+    vehicle_catalog,
+)
 from evmart.operators.enrich import (
     CITY_COLUMNS,
     CITY_ENRICHMENT_SQL,
@@ -39,10 +44,18 @@ COUNTY_SCHEMA = (
 )
 
 
-def city_table(tables: RawTables) -> DataFrame:
-    """The city-level enriched table as a lazy plan (nothing written)."""
+def city_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame:
+    """The city-level enriched table as a lazy plan (nothing written).
+
+    With ``clustered_by_state`` the registrations are deduplicated with a
+    range partitioning on state, which the partitioned write then reuses:
+    one shuffle of the registrations instead of a deduplication shuffle
+    followed by a rebalancing shuffle of the wider, fanned-out output.  Plain
+    deduplication suits callers that only aggregate the table.
+    """
+    regs = (registration_distinct_by_state if clustered_by_state else registration_distinct)(tables.registrations)
     return enrich_by_city(
-        registration_distinct(tables.registrations),
+        regs,
         state_population_share(tables.population, tables.codes),
         vehicle_catalog(tables.specs),
     )
@@ -90,7 +103,7 @@ def city_enrichment_job(
     The reports read the Parquet just written rather than recomputing the
     joins from the raw inputs.
     """
-    write_partitioned(city_table(tables), output_uri, "state")
+    write_partitioned(city_table(tables, clustered_by_state=True), output_uri, "state", rebalance=False)
     published = read_city_table(spark, output_uri)
     if state_report_uri and city_report_uri:
         export_reports(published, state_report_uri, city_report_uri)

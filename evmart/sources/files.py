@@ -55,18 +55,22 @@ def parquet_scan(spark: SparkSession, uri: str, schema: StructType | str | None
     return reader.parquet(uri)
 
 
-def write_partitioned(df: DataFrame, uri: str, partition_col: str, *, dynamic: bool = False) -> None:
+def write_partitioned(
+    df: DataFrame, uri: str, partition_col: str, *, dynamic: bool = False, rebalance: bool = True
+) -> None:
     """Write Parquet with one folder per ``partition_col`` value.
 
     Static mode replaces the whole dataset, including partitions absent from
     ``df``; dynamic mode replaces only the partitions ``df`` holds.  Rows are
     rebalanced on the partition column first so that each task writes few
     files, and AQE may split a dominant value over several tasks instead of
-    sending it all to one.
+    sending it all to one.  Pass ``rebalance=False`` when ``df`` is already
+    clustered on the partition column.
     """
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(partition_col)
         .parquet(uri)

@@ -100,7 +100,8 @@ def test_failed_gate_loads_nothing(spark, edge, tmp_path, monkeypatch):
     create_target_like(spark, table, jobs.city_table(tables).limit(0), str(tmp_path / "wh"))
     append_to_table(spark, jobs.city_table(tables), table)
     before = spark.table(table).count()
-    monkeypatch.setattr(jobs, "city_table", jobs.county_table)
+    county = jobs.county_table
+    monkeypatch.setattr(jobs, "city_table", lambda t, **_: county(t))
     monkeypatch.setattr(jobs, "read_city_table", jobs.read_county_table)
     with pytest.raises(GateFailed):
         jobs.monthly_gated_publish(spark, tables, str(tmp_path / "out"), table)
