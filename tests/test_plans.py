@@ -51,3 +51,10 @@ def test_current_table_needs_one_shuffle_after_a_map_side_limit(spark, sf001):
 def test_reports_aggregate_partially_before_the_shuffle(spark, sf001):
     text = formatted(q.county_distribution(spark, sf001))
     assert "partial_count" in text
+
+
+def test_city_publish_shuffles_the_registrations_once(spark, sf001):
+    text = formatted(jobs.city_table(read_raw_tables(spark, sf001), clustered_by_state=True))
+    # one range shuffle deduplicates and clusters by state; no hash shuffle of registration rows
+    assert text.count("rangepartitioning(state") == 1
+    assert "hashpartitioning(ID" not in text and "hashpartitioning(state" not in text
