@@ -79,6 +79,20 @@ def registration_log(registrations: DataFrame) -> DataFrame:
     )
 
 
+def clustered_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows range-partitioned on ``key`` and a hash of the whole row, repeats kept.
+
+    Each partition holds a contiguous range of ``key`` values (few files per
+    task in a write partitioned by ``key``), and a value holding a large
+    share of the rows is spread over many partitions by the hash.
+    """
+    return (
+        df.withColumn("_row_hash", F.xxhash64(*df.columns))
+        .repartitionByRange(key, "_row_hash")
+        .drop("_row_hash")
+    )
+
+
 def distinct_clustered_by(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows, range-partitioned on ``key`` and a hash of the whole row.
 
@@ -112,6 +126,11 @@ def _distinct_registration_columns(registrations: DataFrame) -> DataFrame:
     )
 
 
+def registration_log_by_state(registrations: DataFrame) -> DataFrame:
+    """:func:`registration_log`, clustered by state for a partitioned write."""
+    return clustered_by(registration_log(registrations), "state")
+
+
 def registration_distinct_by_state(registrations: DataFrame) -> DataFrame:
     """:func:`registration_distinct`, clustered by state for a partitioned write."""
     return distinct_clustered_by(_distinct_registration_columns(registrations), "state")

@@ -17,6 +17,7 @@ from evmart.operators.cleaning import (
     registration_distinct,
     registration_distinct_by_state,
     registration_log,
+    registration_log_by_state,
     vehicle_catalog,
 )
 from evmart.operators.enrich import (
@@ -61,10 +62,16 @@ def city_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame
     )
 
 
-def county_table(tables: RawTables) -> DataFrame:
-    """The county-level enriched table as a lazy plan (nothing written)."""
+def county_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame:
+    """The county-level enriched table as a lazy plan (nothing written).
+
+    With ``clustered_by_state`` the cleaned log is range-partitioned on state
+    before the joins, so the write needs no shuffle of the wider, fanned-out
+    rows afterwards.
+    """
+    log = (registration_log_by_state if clustered_by_state else registration_log)(tables.registrations)
     return enrich_by_county(
-        registration_log(tables.registrations),
+        log,
         state_population_share(tables.population, tables.codes),
         vehicle_catalog(tables.specs),
     )
@@ -81,7 +88,7 @@ def read_county_table(spark: SparkSession, uri: str) -> DataFrame:
 
 def county_enrichment_job(spark: SparkSession, tables: RawTables, output_uri: str) -> DataFrame:
     """Enrich every cleaned registration and replace the output partitioned by state."""
-    write_partitioned(county_table(tables), output_uri, "state")
+    write_partitioned(county_table(tables, clustered_by_state=True), output_uri, "state", rebalance=False)
     return read_county_table(spark, output_uri)
 
 

@@ -101,7 +101,7 @@ def test_failed_gate_loads_nothing(spark, edge, tmp_path, monkeypatch):
     append_to_table(spark, jobs.city_table(tables), table)
     before = spark.table(table).count()
     county = jobs.county_table
-    monkeypatch.setattr(jobs, "city_table", lambda t, **_: county(t))
+    monkeypatch.setattr(jobs, "city_table", lambda t, **kw: county(t, **kw))
     monkeypatch.setattr(jobs, "read_city_table", jobs.read_county_table)
     with pytest.raises(GateFailed):
         jobs.monthly_gated_publish(spark, tables, str(tmp_path / "out"), table)
