@@ -14,22 +14,20 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor can reach
-    (HDFS, object storage).  Only a local-mode session without the setting gets
-    a fresh folder of its own, which is then recorded in the session so that
-    later calls agree.
+    (HDFS, object storage).  Only a local-mode session without any checkpoint
+    folder gets a fresh one of its own, set on its SparkContext so that later
+    calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="evmart-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="evmart-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
