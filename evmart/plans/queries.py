@@ -32,31 +32,38 @@ from evmart.sources.warehouse import create_target_like
 
 
 def vehicle_catalog_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog entries with model, year and manufacturer, keys lower-cased, repeats removed."""
     return clean_catalog(read_raw_tables(spark, folder).specs)
 
 
 def registration_log_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """County-level registration log: required fields present, make and model lower-cased, repeats kept."""
     return clean_log(read_raw_tables(spark, folder).registrations)
 
 
 def registration_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """City-level registrations: required fields present, make and model lower-cased, repeats removed."""
     return clean_distinct(read_raw_tables(spark, folder).registrations)
 
 
 def state_population_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's code, parsed population and percentage of the national total."""
     t = read_raw_tables(spark, folder)
     return states.state_population_share(t.population, t.codes)
 
 
 def state_ratio_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The population share as text with exactly one decimal."""
     return states.state_ratio_text(state_population_share(spark, folder))
 
 
 def population_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each raw population estimate reads as an integer, and whether it parsed."""
     return states.population_parse_audit(read_raw_tables(spark, folder).population)
 
 
 def state_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """State names present in the population table, the code table, or both."""
     t = read_raw_tables(spark, folder)
     return states.state_code_coverage(t.population, t.codes)
 
@@ -65,12 +72,14 @@ def state_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the county-level enriched table by state and return it as stored."""
     return jobs.county_enrichment_job(
         spark, read_raw_tables(spark, folder), scratch_path(spark, "county-enriched")
     )
 
 
 def city_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the city-level enriched table by state, export both reports, return the table as stored."""
     return jobs.city_enrichment_job(
         spark,
         read_raw_tables(spark, folder),
@@ -91,11 +100,13 @@ def _published_city(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 
 def quality_gate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the city-level table, then gate what was stored; raises when the gate fails."""
     uri, _ = _published_city(spark, folder)
     return jobs.quality_gate_job(spark, uri)
 
 
 def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then append the stored table to an empty warehouse stand-in; return the target."""
     uri, published = _published_city(spark, folder)
     table = _fresh_table_name(spark)
     create_target_like(spark, table, published, scratch_path(spark, "warehouse"))
@@ -104,6 +115,7 @@ def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows per (state, share), largest first, exported as header-less CSV and read back."""
     _, published = _published_city(spark, folder)
     report = reports.distribution_by_state(published)
     uri = scratch_path(spark, "state-report")
@@ -112,6 +124,7 @@ def state_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows per city, largest first, exported as header-less CSV and read back."""
     _, published = _published_city(spark, folder)
     report = reports.distribution_by_city(published)
     uri = scratch_path(spark, "city-report")
@@ -120,6 +133,7 @@ def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """County-level enriched rows per (state, county), fan-out included."""
     return reports.county_distribution(jobs.county_table(read_raw_tables(spark, folder)))
 
 
@@ -135,52 +149,63 @@ def enrichment_counts_by_state_model(spark: SparkSession, folder: str) -> DataFr
 
 
 def top_cities_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest cities of the city report, with their position."""
     city_report = reports.group_count(jobs.city_table(read_raw_tables(spark, folder)), ["city"])
     return reports.top_cities_preview(city_report)
 
 
 def core_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """County-level enriched rows with a NULL state, model_name or manufacturer."""
     county = jobs.county_table(read_raw_tables(spark, folder))
     return filter_any_null_rows(county, ["state", "model_name", "manufacturer"])
 
 
 def vehicle_vs_population_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's share of enriched rows beside its share of people."""
     city = jobs.city_table(read_raw_tables(spark, folder))
     return reports.vehicle_vs_population_share(reports.group_count(city, ["state", "ratio"]))
 
 
 def distribution_by_category_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """City-level enriched rows per catalog category and fuel."""
     return reports.distribution_by_category_fuel(jobs.city_table(read_raw_tables(spark, folder)))
 
 
 def distribution_by_model_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct registrations per model year and vehicle type, values as given."""
     return reports.distribution_by_model_year(registration_distinct(spark, folder))
 
 
 def top_models_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most registered models per state, ties at the cut kept."""
     return reports.top_models_per_state(registration_distinct(spark, folder))
 
 
 def city_rank_within_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every city's rank in its state and its share of the state's registrations."""
     return reports.city_rank_within_state(registration_distinct(spark, folder))
 
 
 def catalog_fanout_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog keys with several specifications and the enriched rows they add."""
     t = read_raw_tables(spark, folder)
     return reports.catalog_fanout_keys(clean_catalog(t.specs), clean_distinct(t.registrations))
 
 
 def unmatched_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration keys with no catalog entry, and their row counts."""
     t = read_raw_tables(spark, folder)
     return reports.unmatched_registrations(clean_distinct(t.registrations), clean_catalog(t.specs))
 
 
 def catalog_coverage_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manufacturer, registrations that find at least one catalog entry."""
     t = read_raw_tables(spark, folder)
     return reports.catalog_coverage_by_make(clean_distinct(t.registrations), clean_catalog(t.specs))
 
 
 def unmatched_state_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration state values without a population share, and the rows they affect."""
     t = read_raw_tables(spark, folder)
     share = states.state_population_share(t.population, t.codes)
     return reports.unmatched_state_codes(clean_distinct(t.registrations), share, t.codes)
@@ -196,6 +221,7 @@ def single_state_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform, gate the stored output, load it; rows added to the target per state."""
     uri = scratch_path(spark, "city-enriched")
     tables = read_raw_tables(spark, folder)
     table = _fresh_table_name(spark)
@@ -218,39 +244,48 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vehicle: its record of the newest extract month, then latest landed."""
     return _current(spark, folder)
 
 
 def registry_as_of_month(spark: SparkSession, folder: str, month: str = AS_OF_MONTH) -> DataFrame:
+    """Vehicles per state as the registry stood at the end of an extract month."""
     as_of = registry.registry_as_of(_records(spark, folder), month)
     return as_of.groupBy("state").agg(F.count(F.lit(1)).alias("vehicles"))
 
 
 def monthly_new_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles first appearing in each extract month, per state."""
     return registry.monthly_new_registrations(_records(spark, folder))
 
 
 def cumulative_registrations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's new vehicles per month, zero months included, with running totals."""
     return registry.cumulative_registrations_by_state(_records(spark, folder))
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New vehicles per month against the calendar month before."""
     return registry.month_over_month_growth(_records(spark, folder))
 
 
 def vehicle_move_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Address versions per vehicle, a new one whenever a later record changes the address."""
     return registry.vehicle_move_history(_records(spark, folder))
 
 
 def interstate_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between states from one address version to the next."""
     return registry.interstate_moves(registry.vehicle_move_history(_records(spark, folder)))
 
 
 def range_research_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles whose unknown range ('0') was later filled in by a newer extract."""
     return registry.range_research_updates(_records(spark, folder))
 
 
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract month: rows, rows landing over a week late, the worst delay."""
     return registry.late_row_report(_records(spark, folder))
 
 
@@ -258,48 +293,59 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ev_per_capita_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles per state and per 100,000 residents."""
     t = read_raw_tables(spark, folder)
     share = states.state_population_share(t.population, t.codes)
     return fleet.ev_per_capita_by_state(registry.current_registrations(t.registrations), share)
 
 
 def distribution_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles per manufacturer and model, with their share of all."""
     return fleet.distribution_by_make_model(_current(spark, folder))
 
 
 def ev_type_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery, plug-in hybrid and other current vehicles per state, with the battery share."""
     return fleet.ev_type_by_state(_current(spark, folder))
 
 
 def place_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles overall, per state, per county and per city in one rollup."""
     return fleet.place_rollup(_current(spark, folder))
 
 
 def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles served by each utility, and those it serves alone."""
     return fleet.registrations_by_utility(_current(spark, folder))
 
 
 def legislative_district_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles per state and legislative district, with battery vehicles."""
     return fleet.legislative_district_counts(_current(spark, folder))
 
 
 def postal_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles and distinct cities per state and postal code."""
     return fleet.postal_code_counts(_current(spark, folder))
 
 
 def county_location_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounding box and mean position of located current vehicles per state and county."""
     return fleet.county_location_extent(_current(spark, folder))
 
 
 def electric_range_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Known electric range of current vehicles per manufacturer and type."""
     return fleet.electric_range_by_make(_current(spark, folder))
 
 
 def msrp_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Known list prices of current vehicles per manufacturer and model, with the median."""
     return fleet.msrp_by_model(_current(spark, folder))
 
 
 def cafv_eligibility_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles per state and eligibility status, with the share of the state."""
     return fleet.cafv_eligibility_by_state(_current(spark, folder))
 
 
@@ -307,23 +353,28 @@ def cafv_eligibility_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_registration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered more than once, with their number of copies."""
     return audit.duplicate_registration_report(_records(spark, folder))
 
 
 def vin_prefix_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """VIN prefixes shared by different vehicles."""
     return audit.vin_prefix_collisions(_records(spark, folder))
 
 
 def field_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and malformed values per column of the raw extract."""
     t = read_raw_tables(spark, folder)
     return audit.field_validity_audit(t.registrations, t.codes)
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw make and model spellings that fold to the same text."""
     return audit.spelling_variants(_records(spark, folder))
 
 
 def location_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vehicles located strictly nearer another state's reference point than their own."""
     t = read_raw_tables(spark, folder)
     return audit.location_state_mismatch(registry.current_registrations(t.registrations), t.population, t.codes)
 
@@ -332,26 +383,32 @@ def location_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_vehicles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct vehicles per state (HyperLogLog++)."""
     return approx.approx_distinct_vehicles_by_state(_records(spark, folder))
 
 
 def approx_range_quantiles_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of known range per manufacturer."""
     return approx.approx_range_quantiles_by_make(_current(spark, folder))
 
 
 def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities holding at least a quarter of one percent of distinct registrations."""
     return approx.approx_top_cities(registration_distinct(spark, folder))
 
 
 def stratified_sample_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """About one percent of each state's current vehicles, at least one per state."""
     return approx.stratified_sample_by_state(_current(spark, folder))
 
 
 def model_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Model spellings of one make chained by single-character edits into clusters."""
     return spelling.model_spelling_clusters(_records(spark, folder))
 
 
 def catalog_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest catalog keys (edit distance up to 2) for unmatched registration keys."""
     t = read_raw_tables(spark, folder)
     catalog = clean_catalog(t.specs)
     unmatched = reports.unmatched_registrations(clean_distinct(t.registrations), catalog)
@@ -359,18 +416,22 @@ def catalog_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ev_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted vehicle type for unlabelled and held-out current vehicles."""
     return learn.ev_type_classifier(_current(spark, folder))
 
 
 def electric_range_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated electric range for never-researched and held-out current vehicles."""
     return learn.electric_range_imputation(_current(spark, folder))
 
 
 def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located current vehicle's geographic cluster and the cluster centre."""
     return learn.location_clusters(_current(spark, folder))
 
 
 def adoption_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line trend of each state's monthly new vehicles, three months ahead."""
     return learn.adoption_trend_by_state(registry.cumulative_registrations_by_state(_records(spark, folder)))
 
 
@@ -393,21 +454,25 @@ def filter_any_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_state_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Population rows with their parsed population and two-letter code."""
     t = read_raw_tables(spark, folder)
     return states.join_state_codes(t.population, t.codes)
 
 
 def join_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned county-level registrations with their state's population and share."""
     t = read_raw_tables(spark, folder)
     return enrich.join_state_share(clean_log(t.registrations), states.state_population_share(t.population, t.codes))
 
 
 def join_catalog_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct registrations with every catalog specification of their key."""
     t = read_raw_tables(spark, folder)
     return enrich.join_catalog(clean_distinct(t.registrations), clean_catalog(t.specs))
 
 
 def global_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """The national population total the shares divide by."""
     return states.total_population(read_raw_tables(spark, folder).population)
 
 
@@ -425,6 +490,7 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw registration records per state value."""
     return reports.group_count(_records(spark, folder), ["state"])
 
 
