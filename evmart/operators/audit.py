@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evmart.functions import fold_spelling, great_circle_km, has_edge_space, point_lat, point_lon, usable_point
+from evmart.functions import fold_spelling, has_edge_space, point_lat, point_lon, usable_point
+from evmart.functions.geo import haversine_term, term_to_km
 from evmart.operators.fleet import BEV, PHEV
 from evmart.operators.registry import CURRENT_REGISTRATIONS_SQL
 from evmart.operators.sizing import broadcast_if_small
@@ -128,55 +129,63 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
     """Vehicles whose location lies nearer another state's reference point than their own.
 
     The reference points (one per state) travel as a single array computed in
-    a scalar subquery, and each vehicle scans it inside generated code: no
-    join, no shuffle of the vehicle rows.  The subquery fails the query if
-    the point list ever exceeds ``MAX_REFERENCE_POINTS``.  A vehicle is
-    flagged only when another state's point is strictly nearer than its own;
-    among equally near other points the least code is reported.
+    a scalar subquery, with their radians and cosines precomputed, and each
+    vehicle scans it inside generated code: no join, no shuffle of the
+    vehicle rows.  Points are compared by the haversine term, which grows with
+    distance, so the arc sine is taken only for the two distances reported.
+    The subquery fails the query if the point list ever exceeds
+    ``MAX_REFERENCE_POINTS``.  A vehicle is flagged only when another state's
+    point is strictly nearer than its own; among equally near other points
+    the least code is reported.
     """
-    pts = reference_points(population, codes)
+    pts = reference_points(population, codes).select(
+        "code", F.radians("lat").alias("phi"), F.radians("lon").alias("lmb"), F.cos(F.radians("lat")).alias("cphi")
+    )
     points_array = pts.agg(
         F.when(
             F.count(F.lit(1)) <= MAX_REFERENCE_POINTS,
-            F.collect_list(F.struct("code", "lat", "lon")),
+            F.collect_list(F.struct("code", "phi", "lmb", "cphi")),
         ).otherwise(F.raise_error(F.lit("too many state reference points")))
     ).scalar()
     loc = current.where(F.col("state").isNotNull() & usable_point(F.col("vehicle_location"))).select(
         "dol_vehicle_id", "state",
-        point_lat(F.col("vehicle_location")).alias("_lat"),
-        point_lon(F.col("vehicle_location")).alias("_lon"),
-    )
+        F.radians(point_lat(F.col("vehicle_location"))).alias("_phi"),
+        F.radians(point_lon(F.col("vehicle_location"))).alias("_lmb"),
+    ).withColumn("_cphi", F.cos("_phi"))
     # the subquery is projected into a column first: Spark evaluates subqueries
     # outside higher-order functions only
     with_points = loc.withColumn("_pts", points_array)
-    with_dist = with_points.withColumn(
+    with_terms = with_points.withColumn(
         "_d",
         F.transform(
             F.col("_pts"),
             lambda p: F.struct(
-                great_circle_km(F.col("_lat"), F.col("_lon"), p["lat"], p["lon"]).alias("km"),
+                haversine_term(F.col("_phi"), F.col("_lmb"), F.col("_cphi"), p["phi"], p["lmb"], p["cphi"]).alias("h"),
                 p["code"].alias("code"),
             ),
         ),
     )
     nearest = F.array_min(F.col("_d"))
-    own = F.array_min(
-        F.transform(F.filter(F.col("_d"), lambda d: d["code"] == F.col("state")), lambda d: d["km"])
-    )
-    out = with_dist.select(
+    own = F.array_min(F.transform(F.filter(F.col("_d"), lambda d: d["code"] == F.col("state")), lambda d: d["h"]))
+    out = with_terms.select(
         F.struct(
             "dol_vehicle_id", "state",
-            nearest["code"].alias("nearest_code"), nearest["km"].alias("nearest_km"), own.alias("own_km"),
+            nearest["code"].alias("nearest_code"), nearest["h"].alias("_near_h"), own.alias("_own_h"),
         ).alias("_row")
     )
     # a one-row-per-row generate stops the filter below from being pushed into the
-    # projection, which would evaluate the distance array once per reference to it
+    # projection, which would evaluate the term array once per reference to it
     rows = out.select(F.inline(F.array("_row")))
     # a point shared with the vehicle's own state at the same distance is not a mismatch
-    strictly_nearer = F.col("own_km").isNull() | (F.col("nearest_km") < F.col("own_km"))
-    return rows.where(
+    strictly_nearer = F.col("_own_h").isNull() | (F.col("_near_h") < F.col("_own_h"))
+    flagged = rows.where(
         F.col("nearest_code").isNotNull() & (F.col("nearest_code") != F.col("state")) & strictly_nearer
     )
+    return flagged.select(
+        "dol_vehicle_id", "state", "nearest_code",
+        term_to_km(F.col("_near_h")).alias("nearest_km"), term_to_km(F.col("_own_h")).alias("own_km"),
+    )
+
 
 # SQL statements for checking against DuckDB.
 
