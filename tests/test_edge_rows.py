@@ -149,3 +149,12 @@ def test_csv_export_round_trip_keeps_values_exactly(spark, tmp_path):
     back = [tuple(r) for r in read_csv_export(spark, out, "city string, count bigint").orderBy("count").collect()]
     assert back[:6] == [(c, i) for i, c in enumerate(cities[:6])]
     assert back[7] == (None, 7)
+
+
+def test_command_line_lists_and_runs_analyses(spark, edge, capsys):
+    from evmart.__main__ import analyses, main
+
+    assert {"top_models_per_state", "city_enrichment_job", "place_rollup"} <= set(analyses())
+    assert main(["queries"]) == 0
+    assert main(["run", "distribution_by_model_year", edge, "--show", "5"]) == 0
+    assert "model_year" in capsys.readouterr().out
