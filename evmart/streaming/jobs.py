@@ -158,26 +158,31 @@ def read_state_counts(spark: SparkSession, out_uri: str) -> DataFrame:
 
 # --- per-month counts that close 30 days after the month ----------------------------------
 
-MONTH_COUNT_SCHEMA = "extract_month string, accepted_rows bigint, dropped_rows bigint, kind string, seq bigint"
+MONTH_COUNT_SCHEMA = (
+    "extract_month string, part int, accepted_rows bigint, dropped_rows bigint, kind string, seq bigint"
+)
+# each month's rows are split over this many counters by a hash of the row, so a large
+# month is counted by many tasks in parallel rather than by one
+MONTH_PARTS = 16
 _MONTH_STATE_SCHEMA = "accepted long, dropped long, seq long"
 
 
 def _make_month_counter():
     """Build the per-month state function as a closure, shipped to Python workers by value."""
 
-    def month_row(month: str, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
+    def month_row(key: tuple, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
+        month, part = key
         return pd.DataFrame(
-            {"extract_month": [month], "accepted_rows": [accepted], "dropped_rows": [dropped],
+            {"extract_month": [month], "part": [int(part)], "accepted_rows": [accepted], "dropped_rows": [dropped],
              "kind": [kind], "seq": [seq]}
         )
 
     def count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per-month counter: 'open' running totals, one 'final' row, then 'late' increments."""
-        (month,) = key
+        """Counter of one part of a month: 'open' running totals, one 'final' row, then 'late' increments."""
         if state.hasTimedOut:
             accepted, dropped, seq = state.get
             state.remove()
-            yield month_row(month, accepted, dropped, "final", seq + 1)
+            yield month_row(key, accepted, dropped, "final", seq + 1)
             return
         accepted = dropped = 0
         deadline_ms = None
@@ -188,7 +193,7 @@ def _make_month_counter():
         already_final = deadline_ms is not None and deadline_ms <= state.getCurrentWatermarkMs()
         if not state.exists and already_final:
             # the month was closed before: report these rows without reopening state
-            yield month_row(month, accepted, dropped, "late", 0)
+            yield month_row(key, accepted, dropped, "late", 0)
             return
         seq = 0
         if state.exists:
@@ -196,11 +201,11 @@ def _make_month_counter():
             accepted, dropped, seq = accepted + a0, dropped + d0, seq + 1
         if already_final:
             state.remove()
-            yield month_row(month, accepted, dropped, "final", seq)
+            yield month_row(key, accepted, dropped, "final", seq)
             return
         state.update((accepted, dropped, seq))
         state.setTimeoutTimestamp(deadline_ms)
-        yield month_row(month, accepted, dropped, "open", seq)
+        yield month_row(key, accepted, dropped, "open", seq)
 
     return count_month
 
@@ -210,42 +215,36 @@ def monthly_counts_with_lateness(
 ) -> StreamingQuery:
     """Accepted and dropped records per extract month, final ``grace_days`` after it closes.
 
-    State is one small counter per open month, keyed by month; an event-time
-    timeout at the month's deadline emits the final count and removes the
-    state.  Records of a month that is already final are reported as late
-    drops without reopening state.
+    State is a few small counters per open month, keyed by month and a hash
+    part of the row (so a large month is spread over ``MONTH_PARTS`` tasks);
+    an event-time timeout at the month's deadline emits each part's final
+    count and removes its state.  Records of a month that is already final
+    are reported as late drops without reopening state.
     """
     deadline_days = month_end_days(F.col(MONTH)) + F.lit(grace_days)
     deadline_ms = deadline_days.cast("bigint") * F.lit(86_400_000)
     prepared = stream.select(
         MONTH,
+        F.pmod(F.xxhash64(*REGISTRATION_COLUMNS), F.lit(MONTH_PARTS)).cast("int").alias("_part"),
         "ingested_at",
         deadline_ms.alias("_deadline_ms"),
         (F.unix_millis("ingested_at") <= deadline_ms).alias("_accepted"),
     ).withWatermark("ingested_at", LANDING_JITTER)
-    counted = prepared.groupBy(MONTH).applyInPandasWithState(
+    counted = prepared.groupBy(MONTH, "_part").applyInPandasWithState(
         _make_month_counter(), MONTH_COUNT_SCHEMA, _MONTH_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return _start(counted.writeStream.format("parquet").option("path", out_uri), checkpoint, trigger)
 
 
 def read_monthly_counts(spark: SparkSession, out_uri: str) -> DataFrame:
-    """Per month: the final count (or the latest open one) plus drops reported after it."""
+    """Per month: each part's final count (or its latest open one) plus drops reported after it."""
     rows = spark.read.schema(MONTH_COUNT_SCHEMA).parquet(out_uri)
-    ranked = rows.where(F.col("kind") != "late").groupBy(MONTH).agg(
+    latest = rows.where(F.col("kind") != "late").groupBy(MONTH, "part").agg(
         F.max_by(F.struct("accepted_rows", "dropped_rows"), F.struct((F.col("kind") == "final"), "seq")).alias("_v")
-    )
-    late = rows.where(F.col("kind") == "late").groupBy(MONTH).agg(
-        F.sum("accepted_rows").alias("_late_accepted"), F.sum("dropped_rows").alias("_late_dropped")
-    )
-    return ranked.join(late, on=MONTH, how="full").select(
-        MONTH,
-        (F.coalesce(F.col("_v.accepted_rows"), F.lit(0)) + F.coalesce("_late_accepted", F.lit(0))).alias(
-            "accepted_rows"
-        ),
-        (F.coalesce(F.col("_v.dropped_rows"), F.lit(0)) + F.coalesce("_late_dropped", F.lit(0))).alias(
-            "dropped_rows"
-        ),
+    ).select(MONTH, F.col("_v.accepted_rows").alias("accepted_rows"), F.col("_v.dropped_rows").alias("dropped_rows"))
+    late = rows.where(F.col("kind") == "late").select(MONTH, "accepted_rows", "dropped_rows")
+    return latest.unionByName(late).groupBy(MONTH).agg(
+        F.sum("accepted_rows").alias("accepted_rows"), F.sum("dropped_rows").alias("dropped_rows")
     )
 
 
