@@ -79,38 +79,6 @@ def registration_log(registrations: DataFrame) -> DataFrame:
     )
 
 
-def clustered_by(df: DataFrame, key: str) -> DataFrame:
-    """Rows range-partitioned on ``key`` and a hash of the whole row, repeats kept.
-
-    Each partition holds a contiguous range of ``key`` values (few files per
-    task in a write partitioned by ``key``), and a value holding a large
-    share of the rows is spread over many partitions by the hash.
-    """
-    return (
-        df.withColumn("_row_hash", F.xxhash64(*df.columns))
-        .repartitionByRange(key, "_row_hash")
-        .drop("_row_hash")
-    )
-
-
-def distinct_clustered_by(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows, range-partitioned on ``key`` and a hash of the whole row.
-
-    Equal rows share the key and the hash, so they meet in one partition and
-    the deduplication needs no shuffle of its own; each partition holds a
-    contiguous range of ``key`` values, so a write partitioned by ``key``
-    opens few files per task, and a value holding a large share of the rows
-    is spread over many partitions by the hash.  One shuffle serves both the
-    deduplication and the partitioned write.
-    """
-    return (
-        df.withColumn("_row_hash", F.xxhash64(*df.columns))
-        .repartitionByRange(key, "_row_hash")
-        .distinct()
-        .drop("_row_hash")
-    )
-
-
 def _distinct_registration_columns(registrations: DataFrame) -> DataFrame:
     return select_rename(
         filter_required(registrations, REGISTRATION_REQUIRED),
@@ -126,14 +94,29 @@ def _distinct_registration_columns(registrations: DataFrame) -> DataFrame:
     )
 
 
+def rebalanced_by_state(df: DataFrame) -> DataFrame:
+    """Rows redistributed by state before they are enriched and written by state.
+
+    Rebalancing the narrow rows here, rather than the wider enriched rows
+    after the catalog join has repeated some of them, moves less data; AQE
+    splits a state holding a large share of the rows over several tasks, and
+    each task then writes files for few states.
+    """
+    return df.hint("rebalance", "state")
+
+
 def registration_log_by_state(registrations: DataFrame) -> DataFrame:
-    """:func:`registration_log`, clustered by state for a partitioned write."""
-    return clustered_by(registration_log(registrations), "state")
+    """:func:`registration_log`, rebalanced by state for a partitioned write."""
+    return rebalanced_by_state(registration_log(registrations))
 
 
 def registration_distinct_by_state(registrations: DataFrame) -> DataFrame:
-    """:func:`registration_distinct`, clustered by state for a partitioned write."""
-    return distinct_clustered_by(_distinct_registration_columns(registrations), "state")
+    """:func:`registration_distinct`, rebalanced by state for a partitioned write.
+
+    The deduplication keeps its partial aggregation, which collapses exact
+    copies before they are shuffled, however many there are.
+    """
+    return rebalanced_by_state(registration_distinct(registrations))
 
 
 def registration_distinct(registrations: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ COUNTY_SCHEMA = (
 def city_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame:
     """The city-level enriched table as a lazy plan (nothing written).
 
-    With ``clustered_by_state`` the registrations are deduplicated with a
-    range partitioning on state, which the partitioned write then reuses:
-    one shuffle of the registrations instead of a deduplication shuffle
-    followed by a rebalancing shuffle of the wider, fanned-out output.  Plain
-    deduplication suits callers that only aggregate the table.
+    With ``clustered_by_state`` the deduplicated registrations are
+    rebalanced by state before the joins, and the partitioned write reuses
+    that distribution: the second shuffle moves the narrow registrations
+    instead of the wider, fanned-out output.  Callers that only aggregate the
+    table leave it off.
     """
     regs = (registration_distinct_by_state if clustered_by_state else registration_distinct)(tables.registrations)
     return enrich_by_city(
@@ -65,9 +65,9 @@ def city_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame
 def county_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame:
     """The county-level enriched table as a lazy plan (nothing written).
 
-    With ``clustered_by_state`` the cleaned log is range-partitioned on state
-    before the joins, so the write needs no shuffle of the wider, fanned-out
-    rows afterwards.
+    With ``clustered_by_state`` the cleaned log is rebalanced by state before
+    the joins, so the write needs no shuffle of the wider, fanned-out rows
+    afterwards.
     """
     log = (registration_log_by_state if clustered_by_state else registration_log)(tables.registrations)
     return enrich_by_county(

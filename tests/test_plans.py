@@ -53,8 +53,12 @@ def test_reports_aggregate_partially_before_the_shuffle(spark, sf001):
     assert "partial_count" in text
 
 
-def test_city_publish_shuffles_the_registrations_once(spark, sf001):
+def test_city_publish_rebalances_narrow_rows_before_the_joins(spark, sf001):
     text = formatted(jobs.city_table(read_raw_tables(spark, sf001), clustered_by_state=True))
-    # one range shuffle deduplicates and clusters by state; no hash shuffle of registration rows
-    assert text.count("rangepartitioning(state") == 1
-    assert "hashpartitioning(ID" not in text and "hashpartitioning(state" not in text
+    tree = text.split("\n\n")[0].splitlines()
+    joins = [n for n, line in enumerate(tree) if "BroadcastHashJoin LeftOuter" in line]
+    shuffles = [n for n, line in enumerate(tree) if "Exchange (" in line and "Broadcast" not in line]
+    assert len(joins) == 2
+    # no shuffle above the enrichment joins: the write reuses the rebalance below them
+    assert min(shuffles) > max(joins)
+    assert "hashpartitioning(state#" in text and "REBALANCE_PARTITIONS_BY_COL" in text
