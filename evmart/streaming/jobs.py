@@ -33,13 +33,17 @@ MONTH = "extract_month"
 LANDING_JITTER = "1 hour"
 
 
-def registration_stream(spark: SparkSession, source_uri: str, files_per_batch: int = 1) -> DataFrame:
-    """Registration files under ``source_uri`` as a stream, schema declared."""
-    return (
-        spark.readStream.schema(REGISTRATION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_uri)
-    )
+def registration_stream(spark: SparkSession, source_uri: str, files_per_batch: int | None = None) -> DataFrame:
+    """Registration files under ``source_uri`` as a stream, schema declared.
+
+    By default each micro-batch takes every file that has arrived; a limit
+    keeps batches small and, for deliveries in landing order, lets the
+    watermark advance file by file.
+    """
+    reader = spark.readStream.schema(REGISTRATION_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_uri)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:

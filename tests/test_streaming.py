@@ -41,7 +41,7 @@ def _run_with_restarts(spark, tmp_path, start):
     os.makedirs(work, exist_ok=True)
     for k in range(len(FILES)):
         _deliver(spark, source, k)
-        sj.run_until_idle(start(sj.registration_stream(spark, source), work))
+        sj.run_until_idle(start(sj.registration_stream(spark, source, files_per_batch=1), work))
     return work
 
 
