@@ -5,9 +5,10 @@
     python -m evmart publish TABLES_FOLDER OUTPUT_URI TARGET_TABLE MONTH [--target-location URI]
     python -m evmart gate PUBLISHED_URI
 
-Under ``spark-submit`` the session comes from the submit settings; the same
-commands work there (``spark-submit --py-files evmart.zip -m evmart ...`` or
-with the module's path).
+Under ``spark-submit`` the session comes from the submit settings; ship the
+package as a zip and pass this file as the application::
+
+    spark-submit --py-files evmart.zip evmart/__main__.py publish ...
 """
 
 from __future__ import annotations
