@@ -25,7 +25,9 @@ def point_lat(text: Column) -> Column:
     return F.when(usable_point(text), F.regexp_extract(text, _POINT, 2).cast("double"))
 
 
-def haversine_term(phi1: Column, lmb1: Column, cos_phi1: Column, phi2: Column, lmb2: Column, cos_phi2: Column) -> Column:
+def haversine_term(
+    phi1: Column, lmb1: Column, cos_phi1: Column, phi2: Column, lmb2: Column, cos_phi2: Column
+) -> Column:
     """The haversine of the central angle, from radians and the latitudes' cosines.
 
     It grows with distance, so nearest points can be found by comparing it

@@ -160,7 +160,9 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
         F.transform(
             F.col("_pts"),
             lambda p: F.struct(
-                haversine_term(F.col("_phi"), F.col("_lmb"), F.col("_cphi"), p["phi"], p["lmb"], p["cphi"]).alias("h"),
+                haversine_term(
+                    F.col("_phi"), F.col("_lmb"), F.col("_cphi"), p["phi"], p["lmb"], p["cphi"]
+                ).alias("h"),
                 p["code"].alias("code"),
             ),
         ),

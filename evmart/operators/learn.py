@@ -169,7 +169,10 @@ def adoption_trend_by_state(cumulative: DataFrame, horizon: int = 3) -> DataFram
         (F.dense_rank().over(Window.orderBy("extract_month")) - 1).alias("t"),
     )
     pts = cumulative.join(numbered, on="extract_month").select(
-        "state", "extract_month", F.col("t").cast("double").alias("t"), F.col("new_vehicles").cast("double").alias("y")
+        "state",
+        "extract_month",
+        F.col("t").cast("double").alias("t"),
+        F.col("new_vehicles").cast("double").alias("y"),
     )
     sums = pts.groupBy("state").agg(
         F.count(F.lit(1)).cast("double").alias("n"),

@@ -178,7 +178,9 @@ def extend_history(history: DataFrame, later_records: DataFrame) -> DataFrame:
     added = (
         joined.withColumn("_shift", shift)
         .where(~F.col("_continues"))
-        .withColumn("version", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("version") - F.col("_shift")).cast("int"))
+        .withColumn(
+            "version", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("version") - F.col("_shift")).cast("int")
+        )
     )
     opened = added.groupBy("dol_vehicle_id").agg(F.min("valid_from").alias("_next_from"))
     closed = history.join(opened, on="dol_vehicle_id", how="left").select(

@@ -37,7 +37,8 @@ def deletion_keys(text: Column, depth: int) -> Column:
     level = F.array(text)
     keys = level
     for _ in range(depth):
-        level = F.array_distinct(F.flatten(F.transform(level, lambda s: F.transform(_deletions(s), lambda d: d["key"]))))
+        shorter = F.transform(level, lambda s: F.transform(_deletions(s), lambda d: d["key"]))
+        level = F.array_distinct(F.flatten(shorter))
         keys = F.array_distinct(F.concat(keys, level))
     return keys
 

@@ -127,7 +127,9 @@ def late_row_alerts(
 # --- running counts -----------------------------------------------------------------------
 
 
-def state_counts(stream: DataFrame, out_uri: str, checkpoint_root: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def state_counts(
+    stream: DataFrame, out_uri: str, checkpoint_root: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Running records and distinct vehicles per state, as two stateful queries.
 
     Each emits, per micro-batch, the states whose counts changed.
