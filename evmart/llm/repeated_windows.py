@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from evmart.llm.words import chunks, split_words, window_hashes
 
 WINDOW_WORDS = 13
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 """Bytes of text whose window hashes make up one bucket, on average."""
 
 PACKED = "bucket long, ids binary, hashes binary, repeated boolean"

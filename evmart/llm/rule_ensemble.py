@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from evmart.session import shared_root
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 """Labelled documents the ensemble is fitted on, at most: those with the smallest hashed ids."""
 TREES = 20
 DEPTH = 3
@@ -42,30 +42,25 @@ class Ensemble(NamedTuple):
 
 
 def text_statistics(text: Column | str) -> dict[str, Column]:
-    """Statistics of a whole text, all finite; those of an empty or null text are 0."""
+    """Statistics of a whole text, all finite; those of an empty or null text are 0 or constants."""
     text = F.coalesce(text, F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, r"\s+")
-    lines = F.split(text, "\n")
-    count = F.greatest(F.size(words), F.lit(1))
-    letters = F.greatest(F.length(F.regexp_replace(text, r"\P{L}+", "")), F.lit(1))
+    words = F.split(text, " ")
+    count = F.size(words)
 
     def share(characters: str) -> Column:
         return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
 
     return {
-        "words": F.regexp_count(text, F.lit(r"\S+")).cast("double"),
         "word_length": F.length(text) / count,
         "distinct_words": F.size(F.array_distinct(words)) / count,
         "echoed_words": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) / count,
-        "repeated_lines": 1 - F.size(F.array_distinct(lines)) / F.size(lines),
-        "line_length": F.length(text) / F.size(lines),
-        "capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")) / letters,
+        "line_length": F.length(text) / F.size(F.split(text, "\n")),
+        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
         "symbols": share("#*$%&<>~^=+\\{}[]@_"),
         "bars": share("|"),
         "exclamations": share("!?"),
         "stops": share(".,;:"),
-        "digits": share("0123456789"),
     }
 
 
@@ -96,7 +91,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", rows:
     # at most `rows` pairs of numbers, so the broadcast has a fixed bound
     texts = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     statistics = F.array(*text_statistics("text").values())
-    sample = texts.select("label", statistics.alias("statistics")).repartition(8).checkpoint()
+    sample = texts.select("label", statistics.alias("statistics")).repartition(4).checkpoint()
     seen = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(seen) < 2:
         return Ensemble([], {1.0: 10.0, 0.0: -10.0}[next(iter(seen))] if seen else 0.0)
@@ -116,9 +111,10 @@ def score(documents: DataFrame, ensemble: Ensemble) -> DataFrame:
 
     Null texts score as empty ones.
     """
-    statistics = text_statistics("text")
-    measured = documents.drop("score", "statistics").withColumn("statistics", F.struct(*(c.alias(n) for n, c in statistics.items())))
-    places = [F.col("statistics")[name] for name in statistics]
+    statistics = F.array(*text_statistics("text").values())
+    # as a generated row the statistics are worked out once; the optimizer would copy them into every rule and filter
+    measured = documents.drop("score", "statistics").select("*", F.explode(F.array(statistics)).alias("statistics"))
+    places = [F.col("statistics")[i] for i in range(len(text_statistics("text")))]
     total = F.lit(ensemble.intercept)
     for rule, weight in ensemble.rules:
         total = total + rule.column(places) * weight

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 """Texts are taken in chunks of about this size, so memory doesn't follow the Arrow batch."""
 
 
