@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evmart.llm.words import chunks, split_words, window_hashes
+from evmart.llm.words import Words, chunks, split_words, window_hashes
 
 WINDOW_WORDS = 13
 BUCKET_BYTES = 8 << 20
 """Bytes of text whose window hashes make up one bucket, on average."""
 
 PACKED = "bucket long, ids binary, hashes binary, repeated boolean"
-REPEATS = "repeat_id long, repeat_hashes binary"
+REPEATS = "part long, ids binary, hashes binary"
 
 
 def _smallest_holders(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,61 +81,73 @@ def _window_packer(length: int, buckets: int):
     return pack
 
 
-def _find_repeats(table: pa.Table) -> pa.Table:
-    """Documents and their hashes that a smaller document holds, from the rows of one bucket."""
-    out_ids, out_hashes, ids, hashes = [], [], [], []
-    for row in table.to_pylist():
-        holders = np.frombuffer(row["ids"], np.int64)
-        if row["repeated"]:
-            out_ids.append(int(holders[0]))
-            out_hashes.append(row["hashes"])
-        else:
-            ids.append(holders)
-            hashes.append(np.frombuffer(row["hashes"], np.uint64))
-    if ids:
-        held, found, _, smallest = _smallest_holders(np.concatenate(ids), np.concatenate(hashes))
-        later = held != smallest
-        if later.any():
-            owners, packed = _groups(held[later], found[later])
-            out_ids += owners.tolist()
-            out_hashes += packed
-    columns = [pa.array(out_ids, pa.int64()), pa.array(out_hashes, pa.binary())]
-    return pa.Table.from_arrays(columns, names=["repeat_id", "repeat_hashes"])
+def _repeat_finder(parts: int):
+    """Rows of REPEATS: hashes that a document with a smaller id holds, for the documents of one part."""
+
+    def find(table: pa.Table) -> pa.Table:
+        later_ids, later_hashes, ids, hashes = [], [], [], []
+        for row in table.to_pylist():
+            holders, held = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["hashes"], np.uint64)
+            if row["repeated"]:
+                later_ids.append(np.full(len(held), holders[0]))
+                later_hashes.append(held)
+            else:
+                ids.append(holders)
+                hashes.append(held)
+        if ids:
+            holders, held, _, smallest = _smallest_holders(np.concatenate(ids), np.concatenate(hashes))
+            later_ids.append(holders[holders != smallest])
+            later_hashes.append(held[holders != smallest])
+        owners, found = np.concatenate(later_ids), np.concatenate(later_hashes)
+        part, ids, hashes = _groups(owners % parts, owners, found) if len(owners) else ([], [], [])
+        columns = pa.array(part, pa.int64()), pa.array(ids, pa.binary()), pa.array(hashes, pa.binary())
+        return pa.Table.from_arrays(list(columns), names=["part", "ids", "hashes"])
+
+    return find
+
+
+def _cut(words: Words, text: int, begins: np.ndarray, length: int) -> tuple[str, int]:
+    """A text without the windows that begin at the given words, and how many words that removes."""
+    start, stop = words.offsets[text], words.offsets[text + 1]
+    change = np.zeros(stop - start + 1, np.int64)
+    np.add.at(change, begins - start, 1)
+    np.add.at(change, begins - start + length, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    # each kept run reaches to the start of the word after it, so words stay apart
+    edges = np.flatnonzero(np.diff(np.r_[True, gone, True]))
+    nexts = np.r_[words.starts[start:stop], words.ends[stop - 1 : stop]]
+    pieces = [words.data[nexts[a] : nexts[b]].tobytes() for a, b in edges.reshape(-1, 2)]
+    return b"".join(pieces).decode(), int(gone.sum())
 
 
 def _remover(length: int, names: list[str]):
-    """Cuts the words of repeated windows out of each text."""
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    """Cuts the repeated windows out of one part's documents."""
+
+    def remove(documents: pa.Table, repeats: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(repeats["ids"].to_pylist()), np.int64)
+        hashes = np.frombuffer(b"".join(repeats["hashes"].to_pylist()), np.uint64)
+        known = dict(zip(*_groups(ids, hashes), strict=True)) if len(ids) else {}
+        results = []
+        for batch in documents.to_batches():
             for part in chunks(batch["text"]):
                 rows = batch.slice(part.start, part.stop - part.start)
                 words = split_words(rows["text"])
                 hashes, first_word = window_hashes(words, length)
                 bounds = np.searchsorted(first_word, words.offsets)
-                removed = np.zeros(len(rows), np.int64)
-                texts = {}
-                repeats = rows["repeats"]
-                for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
-                    known = np.frombuffer(b"".join(repeats[i].as_py()), np.uint64)
-                    own = slice(bounds[i], bounds[i + 1])
-                    begins = first_word[own][np.isin(hashes[own], known)]
-                    start, stop = words.offsets[i], words.offsets[i + 1]
-                    change = np.zeros(stop - start + 1, np.int64)
-                    np.add.at(change, begins - start, 1)
-                    np.add.at(change, begins - start + length, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    removed[i] = gone.sum()
-                    # each kept run reaches to the start of the word after it, so words stay apart
-                    edges = np.flatnonzero(np.diff(np.r_[True, gone, True]))
-                    nexts = np.r_[words.starts[start:stop], words.ends[stop - 1 : stop]]
-                    pieces = [words.data[nexts[a] : nexts[b]].tobytes() for a, b in edges.reshape(-1, 2)]
-                    texts[i] = b"".join(pieces).decode()
-                column = rows["text"]
-                if texts:
-                    column = pa.array([texts.get(i, x) for i, x in enumerate(column.to_pylist())], pa.string())
-                own = {"text": column, "n_words": pa.array(np.diff(words.offsets)), "n_removed": pa.array(removed)}
-                yield pa.RecordBatch.from_arrays([own[name] if name in own else rows[name] for name in names], names=names)
+                texts, removed = rows["text"].to_pylist(), [0] * len(rows)
+                for i, doc_id in enumerate(rows["doc_id"].to_pylist()):
+                    if doc_id in known and bounds[i] < bounds[i + 1]:
+                        own = slice(bounds[i], bounds[i + 1])
+                        begins = first_word[own][np.isin(hashes[own], np.frombuffer(known[doc_id], np.uint64))]
+                        if len(begins):
+                            texts[i], removed[i] = _cut(words, i, begins, length)
+                own = {"text": pa.array(texts, pa.string()), "n_words": np.diff(words.offsets), "n_removed": removed}
+                columns = [pa.array(own[name]) if name in own else rows[name] for name in names]
+                results.append(pa.RecordBatch.from_arrays(columns, names=names))
+        empty = documents.schema.empty_table().select([n for n in names if n in documents.column_names])
+        for name in ("n_words", "n_removed"):
+            empty = empty.append_column(name, pa.array([], pa.int64()))
+        return pa.Table.from_batches(results) if results else empty
 
     return remove
 
@@ -149,17 +161,23 @@ def remove_repeated_windows(documents: DataFrame, length: int = WINDOW_WORDS) ->
     fewer than ``length`` words stay as they are, as do rows with a null id;
     rows that share an id don't count as repeats of each other.
     """
-    documents = documents.drop("n_words", "n_removed", "repeats")
+    documents = documents.drop("n_words", "n_removed", "part")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // BUCKET_BYTES + 1
     packed = (
         documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_window_packer(length, size // BUCKET_BYTES + 1), PACKED)
+        .mapInArrow(_window_packer(length, parts), PACKED)
     )
-    repeats = packed.groupBy("bucket").applyInArrow(_find_repeats, REPEATS)
-    repeats = repeats.groupBy("repeat_id").agg(F.collect_list("repeat_hashes").alias("repeats"))
-    marked = documents.join(repeats, F.col("doc_id") == F.col("repeat_id"), "left").drop("repeat_id")
+    repeats = packed.groupBy("bucket").applyInArrow(_repeat_finder(parts), REPEATS)
+    # documents without an id have no repeats and can go anywhere
+    part = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(parts))
     schema = documents.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     for field in schema:
         field.nullable = True
-    return marked.mapInArrow(_remover(length, schema.names), schema)
+    return (
+        documents.withColumn("part", part)
+        .groupBy("part")
+        .cogroup(repeats.groupBy("part"))
+        .applyInArrow(_remover(length, schema.names), schema)
+    )
