@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.target_location and not spark.catalog.tableExists(args.table):
             create_target_like(spark, args.table, jobs.city_table(tables).limit(0), args.target_location)
         loaded = publish_month(spark, tables, args.output, args.table, args.month)
-        loaded.orderBy("state").show(1000, truncate=False)
+        loaded.orderBy("state").show(loaded.count(), truncate=False)
     elif args.command == "gate":
         try:
             jobs.quality_gate_job(spark, args.published).show(truncate=False)

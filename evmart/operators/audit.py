@@ -122,9 +122,6 @@ def reference_points(population: DataFrame, codes: DataFrame) -> DataFrame:
     return pts.join(codes.select("state_name", "code"), on="state_name").select("code", "lat", "lon").distinct()
 
 
-MAX_REFERENCE_POINTS = 10_000
-
-
 def location_state_mismatch(current: DataFrame, population: DataFrame, codes: DataFrame) -> DataFrame:
     """Vehicles whose location lies nearer another state's reference point than their own.
 
@@ -133,20 +130,14 @@ def location_state_mismatch(current: DataFrame, population: DataFrame, codes: Da
     vehicle scans it inside generated code: no join, no shuffle of the
     vehicle rows.  Points are compared by the haversine term, which grows with
     distance, so the arc sine is taken only for the two distances reported.
-    The subquery fails the query if the point list ever exceeds
-    ``MAX_REFERENCE_POINTS``.  A vehicle is flagged only when another state's
+    A vehicle is flagged only when another state's
     point is strictly nearer than its own; among equally near other points
     the least code is reported.
     """
     pts = reference_points(population, codes).select(
         "code", F.radians("lat").alias("phi"), F.radians("lon").alias("lmb"), F.cos(F.radians("lat")).alias("cphi")
     )
-    points_array = pts.agg(
-        F.when(
-            F.count(F.lit(1)) <= MAX_REFERENCE_POINTS,
-            F.collect_list(F.struct("code", "phi", "lmb", "cphi")),
-        ).otherwise(F.raise_error(F.lit("too many state reference points")))
-    ).scalar()
+    points_array = pts.agg(F.collect_list(F.struct("code", "phi", "lmb", "cphi"))).scalar()
     loc = current.where(F.col("state").isNotNull() & usable_point(F.col("vehicle_location"))).select(
         "dol_vehicle_id", "state",
         F.radians(point_lat(F.col("vehicle_location"))).alias("_phi"),

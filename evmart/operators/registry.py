@@ -25,19 +25,25 @@ from evmart.functions import delay_days, positive_digits, shift_month
 from evmart.sources.tables import REGISTRATION_COLUMNS
 
 ADDRESS_COLUMNS = ["state", "county", "city", "postal_code"]
-_TIE_COLUMNS = [c for c in REGISTRATION_COLUMNS if c not in ("dol_vehicle_id", "extract_month", "ingested_at")]
+ORDER_COLUMNS = ["dol_vehicle_id", "extract_month", "ingested_at"]
+_TIE_COLUMNS = ["state", *(c for c in REGISTRATION_COLUMNS if c not in ("state", *ORDER_COLUMNS))]
 
 
-def _record_order(newest_first: bool) -> list[Column]:
+def _tie_columns(records: DataFrame) -> list[str]:
+    """What breaks ties between different records of one landing: the columns at hand, so no others are read."""
+    return [c for c in _TIE_COLUMNS if c in records.columns]
+
+
+def _record_order(records: DataFrame, newest_first: bool) -> list[Column]:
     def direction(c: str) -> Column:
         col = F.col(c)
         return col.desc_nulls_last() if newest_first else col.asc_nulls_first()
 
-    return [direction(c) for c in ["extract_month", "ingested_at", *_TIE_COLUMNS]]
+    return [direction(c) for c in ["extract_month", "ingested_at", *_tie_columns(records)]]
 
 
 def _pick_one(records: DataFrame, newest_first: bool) -> DataFrame:
-    w = Window.partitionBy("dol_vehicle_id").orderBy(*_record_order(newest_first))
+    w = Window.partitionBy("dol_vehicle_id").orderBy(*_record_order(records, newest_first))
     return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -215,7 +221,7 @@ def range_research_updates(records: DataFrame) -> DataFrame:
     with a positive range (it cannot be the first record, whose range is
     '0').  Both minima aggregate partially before the shuffle.
     """
-    order = [F.col("extract_month"), F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS]]
+    order = [F.col("extract_month"), F.col("ingested_at"), *[F.col(c) for c in _tie_columns(records)]]
     rng = positive_digits(F.col("electric_range"))
     per_vehicle = records.groupBy("dol_vehicle_id").agg(
         F.min(F.struct(*order)).alias("_first"),

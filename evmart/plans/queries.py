@@ -120,7 +120,7 @@ def state_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.distribution_by_state(published)
     uri = scratch_path(spark, "state-report")
     csv_export(report, uri)
-    return read_csv_export(spark, uri, "state string, ratio double, count bigint")
+    return read_csv_export(spark, uri, "state string, ratio double, count bigint").orderBy(F.desc("count"))
 
 
 def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def city_distribution_export(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.distribution_by_city(published)
     uri = scratch_path(spark, "city-report")
     csv_export(report, uri)
-    return read_csv_export(spark, uri, "city string, count bigint")
+    return read_csv_export(spark, uri, "city string, count bigint").orderBy(F.desc("count"))
 
 
 def county_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,12 +235,14 @@ def monthly_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
 AS_OF_MONTH = "2024-12"
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_tables(spark, folder).registrations
+def _records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Registration records; with ``columns``, only these and what orders a vehicle's records."""
+    records = read_raw_tables(spark, folder).registrations
+    return records.select(*registry.ORDER_COLUMNS, *columns) if columns else records
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return registry.current_registrations(_records(spark, folder))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return registry.current_registrations(_records(spark, folder, *columns))
 
 
 def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,23 +252,23 @@ def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_as_of_month(spark: SparkSession, folder: str, month: str = AS_OF_MONTH) -> DataFrame:
     """Vehicles per state as the registry stood at the end of an extract month."""
-    as_of = registry.registry_as_of(_records(spark, folder), month)
+    as_of = registry.registry_as_of(_records(spark, folder, "state"), month)
     return as_of.groupBy("state").agg(F.count(F.lit(1)).alias("vehicles"))
 
 
 def monthly_new_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles first appearing in each extract month, per state."""
-    return registry.monthly_new_registrations(_records(spark, folder))
+    return registry.monthly_new_registrations(_records(spark, folder, "state"))
 
 
 def cumulative_registrations_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's new vehicles per month, zero months included, with running totals."""
-    return registry.cumulative_registrations_by_state(_records(spark, folder))
+    return registry.cumulative_registrations_by_state(_records(spark, folder, "state"))
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     """New vehicles per month against the calendar month before."""
-    return registry.month_over_month_growth(_records(spark, folder))
+    return registry.month_over_month_growth(_records(spark, folder, "state"))
 
 
 def vehicle_move_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +283,7 @@ def interstate_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_research_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles whose unknown range ('0') was later filled in by a newer extract."""
-    return registry.range_research_updates(_records(spark, folder))
+    return registry.range_research_updates(_records(spark, folder, "electric_range"))
 
 
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,57 +298,57 @@ def ev_per_capita_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles per state and per 100,000 residents."""
     t = read_raw_tables(spark, folder)
     share = states.state_population_share(t.population, t.codes)
-    return fleet.ev_per_capita_by_state(registry.current_registrations(t.registrations), share)
+    return fleet.ev_per_capita_by_state(_current(spark, folder, "state"), share)
 
 
 def distribution_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles per manufacturer and model, with their share of all."""
-    return fleet.distribution_by_make_model(_current(spark, folder))
+    return fleet.distribution_by_make_model(_current(spark, folder, "make", "model"))
 
 
 def ev_type_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Battery, plug-in hybrid and other current vehicles per state, with the battery share."""
-    return fleet.ev_type_by_state(_current(spark, folder))
+    return fleet.ev_type_by_state(_current(spark, folder, "state", "electric_vehicle_type"))
 
 
 def place_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles overall, per state, per county and per city in one rollup."""
-    return fleet.place_rollup(_current(spark, folder))
+    return fleet.place_rollup(_current(spark, folder, "state", "county", "city"))
 
 
 def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles served by each utility, and those it serves alone."""
-    return fleet.registrations_by_utility(_current(spark, folder))
+    return fleet.registrations_by_utility(_current(spark, folder, "electric_utility"))
 
 
 def legislative_district_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles per state and legislative district, with battery vehicles."""
-    return fleet.legislative_district_counts(_current(spark, folder))
+    return fleet.legislative_district_counts(_current(spark, folder, "state", "legislative_district", "electric_vehicle_type"))
 
 
 def postal_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles and distinct cities per state and postal code."""
-    return fleet.postal_code_counts(_current(spark, folder))
+    return fleet.postal_code_counts(_current(spark, folder, "state", "postal_code", "city"))
 
 
 def county_location_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Bounding box and mean position of located current vehicles per state and county."""
-    return fleet.county_location_extent(_current(spark, folder))
+    return fleet.county_location_extent(_current(spark, folder, "state", "county", "vehicle_location"))
 
 
 def electric_range_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """Known electric range of current vehicles per manufacturer and type."""
-    return fleet.electric_range_by_make(_current(spark, folder))
+    return fleet.electric_range_by_make(_current(spark, folder, "make", "electric_vehicle_type", "electric_range"))
 
 
 def msrp_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Known list prices of current vehicles per manufacturer and model, with the median."""
-    return fleet.msrp_by_model(_current(spark, folder))
+    return fleet.msrp_by_model(_current(spark, folder, "make", "model", "base_msrp"))
 
 
 def cafv_eligibility_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles per state and eligibility status, with the share of the state."""
-    return fleet.cafv_eligibility_by_state(_current(spark, folder))
+    return fleet.cafv_eligibility_by_state(_current(spark, folder, "state", "cafv_eligibility"))
 
 
 # --- audits -----------------------------------------------------------------------------
@@ -376,7 +378,7 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def location_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Current vehicles located strictly nearer another state's reference point than their own."""
     t = read_raw_tables(spark, folder)
-    return audit.location_state_mismatch(registry.current_registrations(t.registrations), t.population, t.codes)
+    return audit.location_state_mismatch(_current(spark, folder, "state", "vehicle_location"), t.population, t.codes)
 
 
 # --- estimates, samples and learned models --------------------------------------------------
@@ -389,7 +391,7 @@ def approx_distinct_vehicles_by_state(spark: SparkSession, folder: str) -> DataF
 
 def approx_range_quantiles_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of known range per manufacturer."""
-    return approx.approx_range_quantiles_by_make(_current(spark, folder))
+    return approx.approx_range_quantiles_by_make(_current(spark, folder, "make", "electric_range"))
 
 
 def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +434,7 @@ def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def adoption_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line trend of each state's monthly new vehicles, three months ahead."""
-    return learn.adoption_trend_by_state(registry.cumulative_registrations_by_state(_records(spark, folder)))
+    return learn.adoption_trend_by_state(registry.cumulative_registrations_by_state(_records(spark, folder, "state")))
 
 
 # --- landing ------------------------------------------------------------------------------

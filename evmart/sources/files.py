@@ -39,8 +39,12 @@ def read_csv_export(spark: SparkSession, uri: str, schema: str) -> DataFrame:
     """Read back a header-less report written by :func:`csv_export`.
 
     Quoted values may hold line breaks, so records are parsed across lines.
+    Part files come back in any order.  An empty text, written as quotes, stays
+    apart from NULL, written as nothing.
     """
-    return spark.read.schema(schema).option("header", False).option("multiLine", True).csv(uri)
+    marker = "\x01"
+    reader = spark.read.schema(schema).option("header", False).option("multiLine", True)
+    return reader.option("emptyValue", marker).csv(uri).replace(marker, "")
 
 
 def parquet_scan(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:

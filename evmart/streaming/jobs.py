@@ -14,23 +14,17 @@ continuously.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evmart.functions import delay_days, month_end_days
 from evmart.operators.registry import current_registrations
+from evmart.session import path_exists
 from evmart.sources.landing import with_validity
 from evmart.sources.tables import REGISTRATION_COLUMNS, REGISTRATION_SCHEMA
 
 MONTH = "extract_month"
-# how far landing times may run behind the newest one seen before state is dropped;
-# extracts arrive in landing order, so this only absorbs jitter between files
-LANDING_JITTER = "1 hour"
 
 
 def registration_stream(spark: SparkSession, source_uri: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,22 +85,39 @@ def ingest_registrations(
 
 
 def read_stream_output(spark: SparkSession, uri: str, schema: str = REGISTRATION_SCHEMA) -> DataFrame:
-    """Rows committed by a file sink (its log decides which files count)."""
-    return spark.read.schema(schema).parquet(uri)
+    """Rows that a stream has committed under ``uri``, with the columns of ``schema``."""
+    read = spark.read.schema(schema).parquet(uri)
+    return read.select([name for name in read.columns if name not in ("batch_id", "record")])
 
 
 # --- exact-repeat removal and alerts --------------------------------------------------------
 
 
-def dedup_ingest(stream: DataFrame, out_uri: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each distinct record once, at its first arrival, partitioned by month.
+def _new_rows_sink(uri: str, schema: str):
+    """foreachBatch writer of the rows that neither this batch nor an earlier one has written.
 
-    Exact repeats share their landing time, so deduplication state is keyed
-    on whole rows and dropped once the watermark on ``ingested_at`` passes.
+    Earlier rows are looked up among those of the batch's months and landing
+    times, so records may arrive in any order and no state grows with the stream.
     """
-    distinct = stream.withWatermark("ingested_at", LANDING_JITTER).dropDuplicates(REGISTRATION_COLUMNS)
-    writer = distinct.writeStream.format("parquet").partitionBy(MONTH).option("path", out_uri)
-    return _start(writer, checkpoint, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("ingested_at").alias("low"), F.max("ingested_at").alias("high"), F.collect_set(MONTH).alias("months"))
+        low, high, months = span.first()
+        rows = batch.distinct()
+        if path_exists(batch.sparkSession, uri):
+            stored = batch.sparkSession.read.schema(f"{schema}, batch_id bigint").parquet(uri)
+            stored = stored.where((F.col("batch_id") < batch_id) & F.col(MONTH).isin(months))
+            stored = stored.where(F.col("ingested_at").between(F.lit(low), F.lit(high)))
+            rows = rows.subtract(stored.select(*batch.columns))
+        rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{uri}/batch_id={batch_id}")
+
+    return write
+
+
+def dedup_ingest(stream: DataFrame, out_uri: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each distinct record once, at its first arrival, partitioned by month."""
+    rows = stream.select(*REGISTRATION_COLUMNS)
+    return _start(rows.writeStream.foreachBatch(_new_rows_sink(out_uri, REGISTRATION_SCHEMA)), checkpoint, trigger)
 
 
 ALERT_SCHEMA = "dol_vehicle_id bigint, extract_month string, ingested_at timestamp, delay_days double"
@@ -115,13 +126,16 @@ ALERT_SCHEMA = "dol_vehicle_id bigint, extract_month string, ingested_at timesta
 def late_row_alerts(
     stream: DataFrame, out_uri: str, checkpoint: str, late_after_days: float = 7.0, trigger: dict | None = None
 ) -> StreamingQuery:
-    """One alert per distinct record landing over a week after its month closed."""
-    late = stream.withColumn("delay_days", delay_days(F.col(MONTH), F.col("ingested_at"))).where(
-        F.col("delay_days") > late_after_days
-    )
-    distinct = late.withWatermark("ingested_at", LANDING_JITTER).dropDuplicates(REGISTRATION_COLUMNS)
-    alerts = distinct.select("dol_vehicle_id", MONTH, "ingested_at", "delay_days")
-    return _start(alerts.writeStream.format("parquet").option("path", out_uri), checkpoint, trigger)
+    """One alert per distinct record landing over a week after its month closed.
+
+    Stored alerts carry a hash of their record, which tells repeats from other
+    records of the same vehicle and landing time.
+    """
+    delay = delay_days(F.col(MONTH), F.col("ingested_at"))
+    record = F.xxhash64(*REGISTRATION_COLUMNS).alias("record")
+    late = stream.select("dol_vehicle_id", MONTH, "ingested_at", delay.alias("delay_days"), record)
+    sink = _new_rows_sink(out_uri, f"{ALERT_SCHEMA}, record bigint")
+    return _start(late.where(F.col("delay_days") > late_after_days).writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 # --- running counts -----------------------------------------------------------------------
@@ -164,92 +178,35 @@ def read_state_counts(spark: SparkSession, out_uri: str) -> DataFrame:
 
 # --- per-month counts that close 30 days after the month ----------------------------------
 
-MONTH_COUNT_SCHEMA = (
-    "extract_month string, part int, accepted_rows bigint, dropped_rows bigint, kind string, seq bigint"
-)
-# each month's rows are split over this many counters by a hash of the row, so a large
-# month is counted by many tasks in parallel rather than by one
-MONTH_PARTS = 16
-_MONTH_STATE_SCHEMA = "accepted long, dropped long, seq long"
-
-
-def _make_month_counter():
-    """Build the per-month state function as a closure, shipped to Python workers by value."""
-
-    def month_row(key: tuple, accepted: int, dropped: int, kind: str, seq: int) -> pd.DataFrame:
-        month, part = key
-        return pd.DataFrame(
-            {"extract_month": [month], "part": [int(part)], "accepted_rows": [accepted], "dropped_rows": [dropped],
-             "kind": [kind], "seq": [seq]}
-        )
-
-    def count_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Counter of one part of a month: 'open' running totals, one 'final' row, then 'late' increments."""
-        if state.hasTimedOut:
-            accepted, dropped, seq = state.get
-            state.remove()
-            yield month_row(key, accepted, dropped, "final", seq + 1)
-            return
-        accepted = dropped = 0
-        deadline_ms = None
-        for pdf in batches:
-            accepted += int(pdf["_accepted"].sum())
-            dropped += int((~pdf["_accepted"]).sum())
-            deadline_ms = int(pdf["_deadline_ms"].iloc[0])
-        already_final = deadline_ms is not None and deadline_ms <= state.getCurrentWatermarkMs()
-        if not state.exists and already_final:
-            # the month was closed before: report these rows without reopening state
-            yield month_row(key, accepted, dropped, "late", 0)
-            return
-        seq = 0
-        if state.exists:
-            a0, d0, seq = state.get
-            accepted, dropped, seq = accepted + a0, dropped + d0, seq + 1
-        if already_final:
-            state.remove()
-            yield month_row(key, accepted, dropped, "final", seq)
-            return
-        state.update((accepted, dropped, seq))
-        state.setTimeoutTimestamp(deadline_ms)
-        yield month_row(key, accepted, dropped, "open", seq)
-
-    return count_month
+MONTH_COUNT_SCHEMA = "extract_month string, accepted_rows bigint, dropped_rows bigint"
 
 
 def monthly_counts_with_lateness(
     stream: DataFrame, out_uri: str, checkpoint: str, grace_days: int = 30, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Accepted and dropped records per extract month, final ``grace_days`` after it closes.
+    """Accepted and dropped records per extract month, accepted up to ``grace_days`` after it closes.
 
-    State is a few small counters per open month, keyed by month and a hash
-    part of the row (so a large month is spread over ``MONTH_PARTS`` tasks);
-    an event-time timeout at the month's deadline emits each part's final
-    count and removes its state.  Records of a month that is already final
-    are reported as late drops without reopening state.
+    Each batch is counted natively and adds one small row for each month it
+    holds, so records count whatever their order of arrival.
     """
-    deadline_days = month_end_days(F.col(MONTH)) + F.lit(grace_days)
-    deadline_ms = deadline_days.cast("bigint") * F.lit(86_400_000)
-    prepared = stream.select(
-        MONTH,
-        F.pmod(F.xxhash64(*REGISTRATION_COLUMNS), F.lit(MONTH_PARTS)).cast("int").alias("_part"),
-        "ingested_at",
-        deadline_ms.alias("_deadline_ms"),
-        (F.unix_millis("ingested_at") <= deadline_ms).alias("_accepted"),
-    ).withWatermark("ingested_at", LANDING_JITTER)
-    counted = prepared.groupBy(MONTH, "_part").applyInPandasWithState(
-        _make_month_counter(), MONTH_COUNT_SCHEMA, _MONTH_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _start(counted.writeStream.format("parquet").option("path", out_uri), checkpoint, trigger)
+    deadline = (month_end_days(F.col(MONTH)) + F.lit(grace_days)).cast("bigint") * F.lit(86_400_000)
+    accepted = F.unix_millis("ingested_at") <= deadline
+    write = _batch_folder_sink(out_uri)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(MONTH).agg(
+            F.count_if(accepted).alias("accepted_rows"),
+            F.count_if(~accepted).alias("dropped_rows"),
+        )
+        write(counts, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(count), checkpoint, trigger)
 
 
 def read_monthly_counts(spark: SparkSession, out_uri: str) -> DataFrame:
-    """Per month: each part's final count (or its latest open one) plus drops reported after it."""
+    """Accepted and dropped records of every month so far."""
     rows = spark.read.schema(MONTH_COUNT_SCHEMA).parquet(out_uri)
-    latest = rows.where(F.col("kind") != "late").groupBy(MONTH, "part").agg(
-        F.max_by(F.struct("accepted_rows", "dropped_rows"), F.struct((F.col("kind") == "final"), "seq")).alias("_v")
-    ).select(MONTH, F.col("_v.accepted_rows").alias("accepted_rows"), F.col("_v.dropped_rows").alias("dropped_rows"))
-    late = rows.where(F.col("kind") == "late").select(MONTH, "accepted_rows", "dropped_rows")
-    return latest.unionByName(late).groupBy(MONTH).agg(
+    return rows.groupBy(MONTH).agg(
         F.sum("accepted_rows").alias("accepted_rows"), F.sum("dropped_rows").alias("dropped_rows")
     )
 
