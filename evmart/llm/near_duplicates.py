@@ -167,7 +167,10 @@ def _linker(similarity: float, tolerance: float):
     """Links and the smallest linked document for each member of one pair of blocks."""
 
     def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by([("block", "ascending"), ("rep", "ascending")])
+        # repeated rows of a representative bring it several times
+        members = zip(table["rep"].to_pylist(), table["signature"].to_pylist(), strict=True)
+        own = {member: row for row, member in enumerate(members)}
+        table = table.take(list(own.values())).sort_by([("block", "ascending"), ("rep", "ascending")])
         bucket, size = key[0].as_py(), len(table)
         reps, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
         links, root = np.zeros(size, np.int64), np.arange(size)
