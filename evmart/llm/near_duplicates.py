@@ -260,8 +260,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, tolera
         .join(classes.select(F.col("node").alias("rep"), "component"), "rep", "left")
         .select("key", "key2", F.coalesce("component", "rep").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
+    named = F.col("doc_id").isNotNull()
     return signed.join(described, ["key", "key2"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id",
+        F.when(named, F.coalesce("class_id", "doc_id")).alias("class_id"),
+        F.when(named, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
     )
 
 

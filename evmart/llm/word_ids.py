@@ -12,7 +12,7 @@ import numpy as np
 
 from evmart.llm.words import Words
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds:
