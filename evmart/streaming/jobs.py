@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from evmart.functions import delay_days, month_end_days
 from evmart.operators.registry import current_registrations
@@ -86,8 +87,8 @@ def ingest_registrations(
 
 def read_stream_output(spark: SparkSession, uri: str, schema: str = REGISTRATION_SCHEMA) -> DataFrame:
     """Rows that a stream has committed under ``uri``, with the columns of ``schema``."""
-    read = spark.read.schema(schema).parquet(uri)
-    return read.select([name for name in read.columns if name not in ("batch_id", "record")])
+    # partition columns would come last, and those of the folders besides
+    return spark.read.schema(schema).parquet(uri).select(*StructType.fromDDL(schema).names)
 
 
 # --- exact-repeat removal and alerts --------------------------------------------------------

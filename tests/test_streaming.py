@@ -51,6 +51,21 @@ def test_dedup_ingest_writes_each_distinct_row_once(spark, tmp_path):
     assert out.count() == 8 == out.distinct().count()
 
 
+def test_records_out_of_order_are_neither_lost_nor_repeated(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    for k in (2, 1, 0):
+        _deliver(spark, source, k)
+        stream = sj.registration_stream(spark, source, files_per_batch=1)
+        sj.run_until_idle([sj.dedup_ingest(stream, f"{work}/rows", f"{work}/c1"), sj.late_row_alerts(stream, f"{work}/late", f"{work}/c2"),
+                           sj.monthly_counts_with_lateness(stream, f"{work}/months", f"{work}/c3")])
+    rows = sj.read_stream_output(spark, f"{work}/rows")
+    assert rows.count() == 8 == rows.distinct().count()
+    late = sj.read_stream_output(spark, f"{work}/late", sj.ALERT_SCHEMA).collect()
+    assert sorted(r["dol_vehicle_id"] for r in late) == [4, 6]
+    months = sj.read_monthly_counts(spark, f"{work}/months").collect()
+    assert sum(r["accepted_rows"] + r["dropped_rows"] for r in months) == sum(map(len, FILES))
+
+
 def test_state_counts_survive_restarts(spark, tmp_path):
     work = _run_with_restarts(spark, tmp_path, lambda s, w: sj.state_counts(s, f"{w}/out", f"{w}/ckpt"))
     got = {r["state"]: (r["records"], r["vehicles"]) for r in sj.read_state_counts(spark, f"{work}/out").collect()}
