@@ -28,6 +28,10 @@ PIECES = regex.compile(
 )
 
 
+REMEMBERED_PIECES = 200_000
+"""Pieces whose ids a worker keeps: words that differ in case or punctuation alone share them."""
+
+
 @lru_cache
 def byte_characters() -> tuple[str, ...]:
     """The printable character that stands for each byte: itself where it prints, else the next from U+0100."""
@@ -54,10 +58,12 @@ class Bpe:
         self.strings = np.empty(max([*vocabulary.values(), *self.special.values()]) + 1, object)
         for token, number in [*vocabulary.items(), *self.special.items()]:
             self.strings[number] = token.encode()
+        self.piece_ids = lru_cache(REMEMBERED_PIECES)(self.merge)
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: str) -> list[int]:
         """Ids of one piece: a queue holds the known pairs by rank, a linked list the symbols left."""
-        symbols: list[int | None] = [self.inner[b] for b in piece[:-1]] + [self.last[piece[-1]]]
+        *inner, last = piece.encode()
+        symbols: list[int | None] = [self.inner[b] for b in inner] + [self.last[last]]
         after = [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
         queue: list[tuple[int, int, int, int, int]] = []
@@ -91,7 +97,7 @@ class Bpe:
             return ids
         # lower() alone would pick the final form of a sigma at a word's end
         word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return [i for piece in PIECES.findall(word) for i in self.merge(piece.encode())]
+        return [i for piece in PIECES.findall(word) for i in self.piece_ids(piece)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The vocabulary strings, joined by a space; word ends stay as the vocabulary writes them."""
