@@ -49,15 +49,15 @@ def text_statistics(text: Column | str) -> dict[str, Column]:
     count = F.size(words)
 
     def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
+        return F.regexp_count(text, F.lit(f"[{characters}]")) / size
 
     return {
         "word_length": F.length(text) / count,
         "distinct_words": F.size(F.array_distinct(words)) / count,
         "echoed_words": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) / count,
         "line_length": F.length(text) / F.size(F.split(text, "\n")),
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "symbols": share("#*$%&<>~^=+\\{}[]@_"),
+        "capitals": share("A-Z"),
+        "symbols": share(r"#*$%&<>~^=+\\{}\[\]@_"),
         "bars": share("|"),
         "exclamations": share("!?"),
         "stops": share(".,;:"),
