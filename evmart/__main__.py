@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from evmart.operators.checks import GateFailed
 from evmart.plans import jobs, queries
-from evmart.plans.publish import publish_month
+from evmart.plans.publish import LOAD_MONTH, publish_month
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import create_target_like
 
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "publish":
         tables = read_raw_tables(spark, args.folder)
         if args.target_location and not spark.catalog.tableExists(args.table):
-            create_target_like(spark, args.table, jobs.city_table(tables).limit(0), args.target_location)
+            create_target_like(spark, args.table, jobs.city_table(tables).limit(0), args.target_location, LOAD_MONTH)
         loaded = publish_month(spark, tables, args.output, args.table, args.month)
         loaded.orderBy("state").show(loaded.count(), truncate=False)
     elif args.command == "gate":

@@ -57,25 +57,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
@@ -91,6 +72,5 @@ __all__ = [
     "scratch_path",
     "path_exists",
     "write_marker",
-    "read_marker",
     "list_dir",
 ]

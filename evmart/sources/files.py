@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from evmart.session import path_exists
+
 
 def csv_scan(spark: SparkSession, uri: str, *, escape_quotes: bool = False) -> DataFrame:
     """Read headered CSV with every column as text; empty fields become NULL.
@@ -81,6 +83,14 @@ def write_partitioned(
     )
 
 
+def clear_partition(df: DataFrame, uri: str, partition_col: str, value: str | None) -> None:
+    """Replace one stored partition by an empty one with the columns of ``df``."""
+    names = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = f"{uri}/{names.getPartitionPathString(partition_col, value)}"
+    if path_exists(df.sparkSession, folder):
+        df.limit(0).drop(partition_col).write.mode("overwrite").parquet(folder)
+
+
 def read_partitioned(spark: SparkSession, uri: str, columns: list[str], schema: str | None = None) -> DataFrame:
     """Read back a partitioned dataset with its columns in the given order."""
     return parquet_scan(spark, uri, schema).select(*columns)

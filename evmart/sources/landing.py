@@ -5,8 +5,8 @@ is written.  Each record is then valid (state, model_year, make and model all
 present; white-space-only text counts as present) or quarantined with the
 names of its missing fields.  Valid records land partitioned by
 ``extract_month``; quarantined ones go to a quarantine table with the same
-layout.  Both writes replace only the months the delivery holds, so landing
-a month again, or a corrected redelivery, leaves every other month as it was.
+layout.  A delivery replaces its months in both tables, also where one of them
+gets no rows of a month, and leaves every other month as it was.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from evmart.operators.cleaning import REGISTRATION_REQUIRED
-from evmart.sources.files import write_partitioned
+from evmart.sources.files import clear_partition, write_partitioned
 from evmart.sources.tables import REGISTRATION_COLUMNS, REGISTRATION_SCHEMA
 
 MONTH = "extract_month"
@@ -58,12 +58,18 @@ def land_delivery(df: DataFrame, landed_uri: str, quarantine_uri: str) -> None:
     """Check, split and write one delivery; only the months it holds are replaced."""
     check_delivery(df)
     annotated = with_validity(df)
-    write_partitioned(
-        annotated.where(~F.col("quarantined")).select(*REGISTRATION_COLUMNS), landed_uri, MONTH, dynamic=True
-    )
-    write_partitioned(
-        annotated.where(F.col("quarantined")).drop("quarantined"), quarantine_uri, MONTH, dynamic=True
-    )
+    # an empty month is stored in the same partition as a missing one
+    month = F.when(F.col(MONTH) != "", F.col(MONTH)).alias(MONTH)
+    sides = {
+        landed_uri: annotated.where(~F.col("quarantined")).select(*REGISTRATION_COLUMNS),
+        quarantine_uri: annotated.where("quarantined").drop("quarantined"),
+    }
+    split = annotated.groupBy(month).agg(F.count_if(~F.col("quarantined")), F.count_if("quarantined")).collect()
+    for side, (uri, rows) in enumerate(sides.items(), 1):
+        write_partitioned(rows, uri, MONTH, dynamic=True)
+        for counts in split:
+            if not counts[side]:
+                clear_partition(rows, uri, MONTH, counts[MONTH])
 
 
 def read_landed(spark: SparkSession, landed_uri: str) -> DataFrame:

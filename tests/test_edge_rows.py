@@ -9,6 +9,7 @@ from evmart.functions import parse_int32, round_one_decimal
 from evmart.operators.checks import GateFailed
 from evmart.plans import jobs
 from evmart.plans import queries as q
+from evmart.plans.publish import LOAD_MONTH, open_published, publish_month, published_attempt
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import append_to_table, create_target_like
 from tests.edge_tables import write_edge_tables
@@ -123,21 +124,48 @@ def test_load_appends_by_name_with_state(spark, edge, tmp_path):
     assert loaded.where("state IS NULL").count() == 0
 
 
-def test_monthly_publish_twice_loads_once_and_readers_see_it(spark, edge, tmp_path):
-    from evmart.plans.publish import open_published, publish_month
+def _month_target(spark, tables, name: str, tmp_path) -> str:
+    create_target_like(spark, name, jobs.city_table(tables).limit(0), str(tmp_path / "wh"), LOAD_MONTH)
+    return name
+
+
+def _rows_by_load(spark, table: str) -> dict[str, int]:
+    return {month: rows for month, rows in spark.table(table).groupBy(LOAD_MONTH).count().collect()}
+
 
+def test_monthly_publish_twice_loads_once_and_readers_see_it(spark, edge, tmp_path):
     tables = read_raw_tables(spark, edge)
-    table = "edge_target_publish_month"
-    create_target_like(spark, table, jobs.city_table(tables).limit(0), str(tmp_path / "wh"))
+    table = _month_target(spark, tables, "edge_target_publish_month", tmp_path)
     out = str(tmp_path / "published")
     first = {tuple(r) for r in publish_month(spark, tables, out, table, "2024-01").collect()}
     again = {tuple(r) for r in publish_month(spark, tables, out, table, "2024-01").collect()}
     assert first == again == {("AA", 3), ("BB", 2), ("ZZ", 1)}
-    spark.catalog.refreshTable(table)
-    assert spark.table(table).count() == 6
+    assert _rows_by_load(spark, table) == {"2024-01": 6}
     assert open_published(spark, out).count() == 6
 
 
+def test_partial_load_is_replaced_beside_rows_of_other_writers(spark, edge, tmp_path):
+    tables = read_raw_tables(spark, edge)
+    table = _month_target(spark, tables, "edge_target_partial_load", tmp_path)
+    rows = jobs.city_table(tables)
+    append_to_table(spark, rows.where("state = 'AA'").withColumn(LOAD_MONTH, F.lit("2024-01")), table)
+    append_to_table(spark, rows.where("state = 'BB'").withColumn(LOAD_MONTH, F.lit("elsewhere")), table)
+    publish_month(spark, tables, str(tmp_path / "published"), table, "2024-01")
+    assert _rows_by_load(spark, table) == {"2024-01": 6, "elsewhere": 2}
+
+
+def test_running_an_older_month_again_changes_nothing(spark, edge, tmp_path):
+    tables = read_raw_tables(spark, edge)
+    table = _month_target(spark, tables, "edge_target_older_month", tmp_path)
+    out = str(tmp_path / "published")
+    for month in ("2024-01", "2024-02"):
+        publish_month(spark, tables, out, table, month)
+    newest = published_attempt(spark, out)
+    publish_month(spark, tables, out, table, "2024-01")
+    assert "/2024-02/" in newest and published_attempt(spark, out) == newest
+    assert _rows_by_load(spark, table) == {"2024-01": 6, "2024-02": 6}
+
+
 def test_csv_export_round_trip_keeps_values_exactly(spark, tmp_path):
     from evmart.sources.files import csv_export, read_csv_export
 

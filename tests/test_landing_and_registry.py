@@ -39,6 +39,25 @@ def test_landing_splits_every_row_and_is_idempotent(spark, sf0001, tmp_path):
     assert both.where("quarantined = (size(missing_fields) = 0)").count() == 0
 
 
+def test_redelivery_replaces_its_month_in_both_tables(spark, sf0001, tmp_path):
+    records = read_raw_tables(spark, sf0001).registrations.where("state IS NOT NULL AND model_year IS NOT NULL")
+    good = records.where("make IS NOT NULL AND model IS NOT NULL AND extract_month = '2025-06'").limit(4)
+    bad = good.withColumn("make", F.lit(None).cast("string"))
+    other = good.withColumn("extract_month", F.lit("2025-07"))
+    landed, quarantine = str(tmp_path / "l"), str(tmp_path / "q")
+
+    def stored() -> tuple[dict, dict]:
+        tables = landing.read_landed(spark, landed), landing.read_quarantine(spark, quarantine)
+        return tuple({r[0]: r[1] for r in t.groupBy("extract_month").count().collect()} for t in tables)
+
+    landing.land_delivery(good.limit(3).union(bad.limit(1)).union(other), landed, quarantine)
+    assert stored() == ({"2025-06": 3, "2025-07": 4}, {"2025-06": 1})
+    landing.reload_month(good.limit(2), "2025-06", landed, quarantine)
+    assert stored() == ({"2025-06": 2, "2025-07": 4}, {})
+    landing.reload_month(bad, "2025-06", landed, quarantine)
+    assert stored() == ({"2025-07": 4}, {"2025-06": 4})
+
+
 def test_merging_extracts_in_any_order_gives_the_current_table(spark, sf0001):
     records = read_raw_tables(spark, sf0001).registrations
     months = sorted(r[0] for r in records.select("extract_month").distinct().collect())
