@@ -14,6 +14,8 @@ from evmart.functions import lower_text, positive_digits
 from evmart.operators.cleaning import REGISTRATION_DISTINCT_SQL
 from evmart.operators.sizing import broadcast_if_small
 
+QUANTILE_ACCURACY = 100_000
+
 
 def approx_distinct_vehicles_by_state(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct vehicles per state (HyperLogLog++, ~1% standard error)."""
@@ -63,18 +65,19 @@ def stratified_sample_by_state(current: DataFrame, fraction: float = 0.01, seed:
 
     Each vehicle gets a pseudo-random number from a seeded hash of its id (the
     same on every run and every task retry, and unrelated to its other
-    values) and is kept when the number falls under ``fraction``, which gives
-    each state a binomial sample size.  The vehicle with the smallest number
-    in each state is always kept, found by a per-state minimum (a hash
-    aggregate, not a sort), so small states are never left empty.
+    values).  A state keeps the vehicles up to the ``fraction`` quantile of its
+    own numbers, so its sample size is off by at most its number of vehicles
+    over ``QUANTILE_ACCURACY``, and the smallest state keeps one.
     """
     rows = current.where(F.col("state").isNotNull())
-    u = F.pmod(F.xxhash64(F.col("dol_vehicle_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    scored = rows.withColumn("_u", u)
-    firsts = scored.groupBy("state").agg(F.min_by("dol_vehicle_id", F.struct("_u", "dol_vehicle_id")).alias("_first"))
-    flagged = scored.join(broadcast_if_small(firsts), on="state", how="left")
-    keep = (F.col("_u") < F.lit(fraction)) | (F.col("dol_vehicle_id") == F.col("_first"))
-    return flagged.where(keep).select(*current.columns)
+    # quantiles are worked out in doubles, which hold 53 bits exactly
+    draw = F.shiftright(F.xxhash64(F.col("dol_vehicle_id"), F.lit(seed)), 11)
+    cuts = (
+        rows.select("state", draw.alias("_draw"))
+        .groupBy("state")
+        .agg(F.percentile_approx("_draw", fraction, QUANTILE_ACCURACY).alias("_cut"))
+    )
+    return rows.join(broadcast_if_small(cuts), on="state").where(draw <= F.col("_cut")).select(*current.columns)
 
 
 # SQL statement of the heavy cities; the counts here are exact.

@@ -419,17 +419,21 @@ def catalog_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ev_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted vehicle type for unlabelled and held-out current vehicles."""
-    return learn.ev_type_classifier(_current(spark, folder))
+    return learn.ev_type_classifier(
+        _current(spark, folder, "make", "model", "model_year", "electric_vehicle_type")
+    )
 
 
 def electric_range_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated electric range for never-researched and held-out current vehicles."""
-    return learn.electric_range_imputation(_current(spark, folder))
+    return learn.electric_range_imputation(
+        _current(spark, folder, "make", "model", "model_year", "electric_vehicle_type", "electric_range")
+    )
 
 
 def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each located current vehicle's geographic cluster and the cluster centre."""
-    return learn.location_clusters(_current(spark, folder))
+    return learn.location_clusters(_current(spark, folder, "state", "vehicle_location"))
 
 
 def adoption_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
