@@ -11,13 +11,17 @@ from evmart.llm import (
     main_text,
     mixing,
     near_duplicates,
+    ranked_search,
     repeated_windows,
     risk_controlled_rules,
     rule_ensemble,
+    tile_search,
     token_shards,
     top_k,
+    vector_codes,
 )
-from evmart.session import scratch_path
+from evmart.operators.sizing import broadcast_if_small
+from evmart.session import scratch_path, shared_root
 
 LEAST_QUALITY = 0.3
 """Documents with a lower score count as of low quality."""
@@ -104,3 +108,26 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-shards")
     token_shards.write_token_shards(_read(spark, folder, "documents"), path)
     return token_shards.document_checksums(spark, path)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code from codebooks trained on all vectors, with its error and that of its label."""
+    shared_root(spark)
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, codebooks).drop("vector").checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return tile_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
