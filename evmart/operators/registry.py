@@ -26,6 +26,7 @@ from evmart.sources.tables import REGISTRATION_COLUMNS
 
 ADDRESS_COLUMNS = ["state", "county", "city", "postal_code"]
 ORDER_COLUMNS = ["dol_vehicle_id", "extract_month", "ingested_at"]
+ADDRESS_RECORD_COLUMNS = [*ORDER_COLUMNS, *ADDRESS_COLUMNS]
 _TIE_COLUMNS = ["state", *(c for c in REGISTRATION_COLUMNS if c not in ("state", *ORDER_COLUMNS))]
 
 
@@ -52,16 +53,6 @@ def current_registrations(records: DataFrame) -> DataFrame:
     return _pick_one(records, newest_first=True).select(*records.columns)
 
 
-def merge_extract(current: DataFrame, extract: DataFrame) -> DataFrame:
-    """Upsert one extract into the current table by ``dol_vehicle_id``.
-
-    Applying extracts one at a time, in any landing order, ends in the same
-    table as :func:`current_registrations` over all of them; merging an
-    extract a second time changes nothing.
-    """
-    return current_registrations(current.unionByName(extract))
-
-
 def registry_as_of(records: DataFrame, month: str) -> DataFrame:
     """Current records as the registry stood at the end of extract ``month``."""
     return current_registrations(records.where(F.col("extract_month") <= F.lit(month)))
@@ -128,8 +119,12 @@ def _same_address(prev_prefix: str) -> Column:
     )
 
 
-def vehicle_move_history(records: DataFrame) -> DataFrame:
-    """Address versions per vehicle: a new version whenever the address differs from the record before.
+def address_records(records: DataFrame) -> DataFrame:
+    """Where each vehicle was at each of its records, with the address versions that records open.
+
+    A version starts at a vehicle's first record and wherever the address differs
+    from that of the record before; ``version`` and ``valid_to`` are NULL for records that
+    go on with a version.  Those stay, since a late record may still come between them.
 
     Records are first narrowed to (vehicle, month, landing time, address) and
     made distinct, which collapses exact repeats with a partial aggregation
@@ -137,69 +132,35 @@ def vehicle_move_history(records: DataFrame) -> DataFrame:
     one row per task.  Records tied on month and landing time are ordered by
     their address (the order among them is otherwise open).
     """
-    narrow = records.select("dol_vehicle_id", "extract_month", "ingested_at", *ADDRESS_COLUMNS).distinct()
+    narrow = records.select(*ADDRESS_RECORD_COLUMNS).distinct()
     w = Window.partitionBy("dol_vehicle_id").orderBy(
         "extract_month", "ingested_at", *[F.col(c).asc_nulls_first() for c in ADDRESS_COLUMNS]
     )
     lagged = narrow.select(
-        "dol_vehicle_id", "extract_month", *ADDRESS_COLUMNS,
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in ADDRESS_COLUMNS],
-        F.row_number().over(w).alias("_seq"),
-    )
-    starts = lagged.where((F.col("_seq") == 1) | ~_same_address("_prev_"))
-    vw = Window.partitionBy("dol_vehicle_id").orderBy("_seq")
-    versions = starts.select(
-        "dol_vehicle_id",
-        F.row_number().over(vw).cast("int").alias("version"),
-        *ADDRESS_COLUMNS,
-        F.col("extract_month").alias("valid_from"),
-        F.lead("extract_month").over(vw).alias("valid_to"),
+        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in ADDRESS_COLUMNS], F.row_number().over(w).alias("_seq")
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(
-        "dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from", "valid_to", "is_current"
+    opens = (F.col("_seq") == 1) | ~_same_address("_prev_")
+    vw = Window.partitionBy("dol_vehicle_id", "_opens").orderBy("_seq")
+    return lagged.withColumn("_opens", opens).select(
+        *ADDRESS_RECORD_COLUMNS,
+        F.when(F.col("_opens"), F.row_number().over(vw)).cast("int").alias("version"),
+        F.when(F.col("_opens"), F.lead("extract_month").over(vw)).alias("valid_to"),
     )
 
 
-def extend_history(history: DataFrame, later_records: DataFrame) -> DataFrame:
-    """Extend a stored address history with records of later extracts.
-
-    Versions among the new records are found as in :func:`vehicle_move_history`.
-    A vehicle's first new version that repeats its current address continues
-    that version instead of opening one; the rest are numbered after it, and
-    the version they supersede is closed.  Only vehicles with new records are
-    touched, and the join is on the vehicle id with both sides partitioned by
-    it.
-    """
-    fresh = vehicle_move_history(later_records)
-    current = history.where(F.col("is_current")).select(
-        "dol_vehicle_id",
-        F.col("version").alias("_base"),
-        *[F.col(c).alias(f"_cur_{c}") for c in ADDRESS_COLUMNS],
-    )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_cur_{c}")) for c in ADDRESS_COLUMNS])
-    joined = fresh.join(current, on="dol_vehicle_id", how="left").withColumn(
-        "_continues", (F.col("version") == 1) & F.col("_base").isNotNull() & same
-    )
-    shift = F.max(F.col("_continues").cast("int")).over(Window.partitionBy("dol_vehicle_id"))
-    added = (
-        joined.withColumn("_shift", shift)
-        .where(~F.col("_continues"))
-        .withColumn(
-            "version", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("version") - F.col("_shift")).cast("int")
-        )
-    )
-    opened = added.groupBy("dol_vehicle_id").agg(F.min("valid_from").alias("_next_from"))
-    closed = history.join(opened, on="dol_vehicle_id", how="left").select(
-        "dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from",
-        F.when(F.col("is_current") & F.col("_next_from").isNotNull(), F.col("_next_from"))
-        .otherwise(F.col("valid_to")).alias("valid_to"),
-        (F.col("is_current") & F.col("_next_from").isNull()).alias("is_current"),
-    )
-    return closed.unionByName(
-        added.select("dol_vehicle_id", "version", *ADDRESS_COLUMNS, "valid_from", "valid_to", "is_current")
+def address_versions(placed: DataFrame) -> DataFrame:
+    """The versions among the rows of :func:`address_records`."""
+    return placed.where(F.col("version").isNotNull()).select(
+        "dol_vehicle_id", "version", *ADDRESS_COLUMNS, F.col("extract_month").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
+def vehicle_move_history(records: DataFrame) -> DataFrame:
+    """Address versions per vehicle: a new version whenever the address differs from the record before."""
+    return address_versions(address_records(records))
+
+
 def interstate_moves(history: DataFrame) -> DataFrame:
     """Moves between states from one address version to the next."""
     w = Window.partitionBy("dol_vehicle_id").orderBy("version")

@@ -79,11 +79,11 @@ def county_table(tables: RawTables, clustered_by_state: bool = False) -> DataFra
 
 def read_city_table(spark: SparkSession, uri: str) -> DataFrame:
     """Open a stored city-level table with its partition column typed as text."""
-    return read_partitioned(spark, uri, CITY_COLUMNS, CITY_SCHEMA)
+    return read_partitioned(spark, uri, CITY_COLUMNS, CITY_SCHEMA, "state")
 
 
 def read_county_table(spark: SparkSession, uri: str) -> DataFrame:
-    return read_partitioned(spark, uri, COUNTY_COLUMNS, COUNTY_SCHEMA)
+    return read_partitioned(spark, uri, COUNTY_COLUMNS, COUNTY_SCHEMA, "state")
 
 
 def county_enrichment_job(spark: SparkSession, tables: RawTables, output_uri: str) -> DataFrame:

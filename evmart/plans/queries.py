@@ -20,7 +20,7 @@ from evmart.operators.cleaning import (
     registration_log as clean_log,
     vehicle_catalog as clean_catalog,
 )
-from evmart.plans import jobs
+from evmart.plans import jobs, vehicle_tables
 from evmart.session import scratch_path
 from evmart.sources import landing
 from evmart.sources.files import csv_export, read_csv_export
@@ -90,7 +90,7 @@ def city_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fresh_table_name(spark: SparkSession) -> str:
-    """A new warehouse stand-in table name for one run."""
+    """A new name for a catalog table of one run."""
     return "vehicle_analytics_" + scratch_path(spark, "t").rsplit("-", 1)[1]
 
 
@@ -245,9 +245,19 @@ def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return registry.current_registrations(_records(spark, folder, *columns))
 
 
+def _older_and_newest(records: DataFrame) -> list[DataFrame]:
+    """The records as two deliveries: all earlier extracts, then the newest one."""
+    newest = F.col("extract_month").eqNullSafe(F.lit(records.agg(F.max("extract_month")).first()[0]))
+    return [records.where(~newest), records.where(newest)]
+
+
 def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per vehicle: its record of the newest extract month, then latest landed."""
-    return _current(spark, folder)
+    """One row per vehicle, from a stored table of earlier extracts into which the newest one is merged."""
+    table = _fresh_table_name(spark)
+    vehicle_tables.create_current_table(spark, table, scratch_path(spark, "current"))
+    for delivery in _older_and_newest(_records(spark, folder)):
+        vehicle_tables.merge_current(delivery, table)
+    return vehicle_tables.read_current(spark, table)
 
 
 def registry_as_of_month(spark: SparkSession, folder: str, month: str = AS_OF_MONTH) -> DataFrame:
@@ -272,8 +282,12 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_move_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Address versions per vehicle, a new one whenever a later record changes the address."""
-    return registry.vehicle_move_history(_records(spark, folder))
+    """Dated addresses per vehicle, from a stored history that the newest extract extends."""
+    table = _fresh_table_name(spark)
+    vehicle_tables.create_history_table(spark, table, scratch_path(spark, "history"))
+    for delivery in _older_and_newest(_records(spark, folder)):
+        vehicle_tables.extend_history(delivery, table)
+    return vehicle_tables.read_history(spark, table)
 
 
 def interstate_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,9 +460,10 @@ def adoption_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_registration_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the whole extract table, then return landed and quarantined rows together."""
-    landed_uri, quarantine_uri = scratch_path(spark, "landed"), scratch_path(spark, "quarantine")
-    landing.land_delivery(_records(spark, folder), landed_uri, quarantine_uri)
-    return landing.landed_with_reasons(spark, landed_uri, quarantine_uri)
+    table = _fresh_table_name(spark)
+    landing.create_landing_table(spark, table, scratch_path(spark, "landed"))
+    landing.land_delivery(_records(spark, folder), table)
+    return landing.landed_with_reasons(spark, table)
 
 
 # --- building blocks, each over the whole raw tables --------------------------------------

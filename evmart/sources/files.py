@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from evmart.session import path_exists
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def csv_scan(spark: SparkSession, uri: str, *, escape_quotes: bool = False) -> DataFrame:
@@ -61,10 +60,24 @@ def parquet_scan(spark: SparkSession, uri: str, schema: StructType | str | None
     return reader.parquet(uri)
 
 
+def partition_text(text: Column) -> Column:
+    """A text as the value of a partition column.
+
+    Folder names have no place for an empty text, which would come back as NULL.
+    So an underscore goes before it, and before any text that starts with one.
+    """
+    return F.when((text == "") | text.startswith("_"), F.concat(F.lit("_"), text)).otherwise(text)
+
+
+def text_of_partition(value: Column) -> Column:
+    """The text that :func:`partition_text` has stored; filters on it still skip folders."""
+    return F.when(value.startswith("_"), F.substr(value, F.lit(2))).otherwise(value)
+
+
 def write_partitioned(
     df: DataFrame, uri: str, partition_col: str, *, dynamic: bool = False, rebalance: bool = True
 ) -> None:
-    """Write Parquet with one folder per ``partition_col`` value.
+    """Write Parquet with one folder per ``partition_col`` value, texts as :func:`partition_text`.
 
     Static mode replaces the whole dataset, including partitions absent from
     ``df``; dynamic mode replaces only the partitions ``df`` holds.  Rows are
@@ -75,6 +88,8 @@ def write_partitioned(
     """
     if rebalance:
         df = df.hint("rebalance", partition_col)
+    if df.schema[partition_col].dataType == StringType():
+        df = df.withColumn(partition_col, partition_text(F.col(partition_col)))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -83,14 +98,9 @@ def write_partitioned(
     )
 
 
-def clear_partition(df: DataFrame, uri: str, partition_col: str, value: str | None) -> None:
-    """Replace one stored partition by an empty one with the columns of ``df``."""
-    names = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    folder = f"{uri}/{names.getPartitionPathString(partition_col, value)}"
-    if path_exists(df.sparkSession, folder):
-        df.limit(0).drop(partition_col).write.mode("overwrite").parquet(folder)
-
-
-def read_partitioned(spark: SparkSession, uri: str, columns: list[str], schema: str | None = None) -> DataFrame:
-    """Read back a partitioned dataset with its columns in the given order."""
-    return parquet_scan(spark, uri, schema).select(*columns)
+def read_partitioned(spark: SparkSession, uri: str, columns: list[str], schema: str, partition_col: str) -> DataFrame:
+    """Read back a dataset of :func:`write_partitioned` with its columns in the given order."""
+    stored = parquet_scan(spark, uri, schema)
+    if stored.schema[partition_col].dataType == StringType():
+        stored = stored.withColumn(partition_col, text_of_partition(F.col(partition_col)))
+    return stored.select(*columns)

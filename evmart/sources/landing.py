@@ -3,10 +3,10 @@
 A delivery is checked against the expected columns and types before anything
 is written.  Each record is then valid (state, model_year, make and model all
 present; white-space-only text counts as present) or quarantined with the
-names of its missing fields.  Valid records land partitioned by
-``extract_month``; quarantined ones go to a quarantine table with the same
-layout.  A delivery replaces its months in both tables, also where one of them
-gets no rows of a month, and leaves every other month as it was.
+names of its missing fields.  Both kinds are stored by one write in one catalog table
+partitioned by ``extract_month``, and read apart.  A delivery replaces each of its
+months in one step, so valid and quarantined records always add up to what was
+delivered, and leaves every other month as it was.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from evmart.operators.cleaning import REGISTRATION_REQUIRED
-from evmart.sources.files import clear_partition, write_partitioned
 from evmart.sources.tables import REGISTRATION_COLUMNS, REGISTRATION_SCHEMA
+from evmart.sources.warehouse import create_target_like, read_partitions, replace_partition, replace_partitions
 
 MONTH = "extract_month"
 
@@ -54,52 +54,42 @@ def with_validity(df: DataFrame) -> DataFrame:
     ).select(*REGISTRATION_COLUMNS, "quarantined", "missing_fields")
 
 
-def land_delivery(df: DataFrame, landed_uri: str, quarantine_uri: str) -> None:
-    """Check, split and write one delivery; only the months it holds are replaced."""
+def create_landing_table(spark: SparkSession, table: str, location: str) -> None:
+    """An empty table for landed and quarantined records."""
+    create_target_like(spark, table, with_validity(spark.createDataFrame([], REGISTRATION_SCHEMA)), location, MONTH)
+
+
+def land_delivery(df: DataFrame, table: str) -> None:
+    """Check and store one delivery; only the months it holds are replaced."""
     check_delivery(df)
-    annotated = with_validity(df)
-    # an empty month is stored in the same partition as a missing one
-    month = F.when(F.col(MONTH) != "", F.col(MONTH)).alias(MONTH)
-    sides = {
-        landed_uri: annotated.where(~F.col("quarantined")).select(*REGISTRATION_COLUMNS),
-        quarantine_uri: annotated.where("quarantined").drop("quarantined"),
-    }
-    split = annotated.groupBy(month).agg(F.count_if(~F.col("quarantined")), F.count_if("quarantined")).collect()
-    for side, (uri, rows) in enumerate(sides.items(), 1):
-        write_partitioned(rows, uri, MONTH, dynamic=True)
-        for counts in split:
-            if not counts[side]:
-                clear_partition(rows, uri, MONTH, counts[MONTH])
-
-
-def read_landed(spark: SparkSession, landed_uri: str) -> DataFrame:
-    return spark.read.schema(REGISTRATION_SCHEMA).parquet(landed_uri).select(*REGISTRATION_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, quarantine_uri: str) -> DataFrame:
-    schema = REGISTRATION_SCHEMA + ", missing_fields array<string>"
-    return spark.read.schema(schema).parquet(quarantine_uri).select(*REGISTRATION_COLUMNS, "missing_fields")
-
-
-def landed_with_reasons(spark: SparkSession, landed_uri: str, quarantine_uri: str) -> DataFrame:
-    """Both tables as one, each row marked with its validity."""
-    landed = read_landed(spark, landed_uri).withColumns(
-        {"quarantined": F.lit(False), "missing_fields": F.array().cast("array<string>")}
-    )
-    quarantined = read_quarantine(spark, quarantine_uri).withColumn("quarantined", F.lit(True))
-    return landed.unionByName(quarantined).select(*REGISTRATION_COLUMNS, "quarantined", "missing_fields")
+    replace_partitions(with_validity(df), table)
+
+
+def landed_with_reasons(spark: SparkSession, table: str) -> DataFrame:
+    """All delivered records, each marked with its validity."""
+    return read_partitions(spark, table).select(*REGISTRATION_COLUMNS, "quarantined", "missing_fields")
+
+
+def read_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The valid records."""
+    return landed_with_reasons(spark, table).where(~F.col("quarantined")).select(*REGISTRATION_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The invalid records with the names of their missing fields."""
+    return landed_with_reasons(spark, table).where("quarantined").drop("quarantined")
 
 
-def reload_month(redelivery: DataFrame, month: str, landed_uri: str, quarantine_uri: str) -> None:
+def reload_month(redelivery: DataFrame, month: str, table: str) -> None:
     """Replace one extract month with a corrected redelivery, other months untouched.
 
-    The redelivery must hold only ``month``: a stray row of another month
-    would otherwise replace that month's partition too.
+    A redelivery with rows of other months is rejected; an empty one leaves the month empty.
     """
+    check_delivery(redelivery)
     stray = redelivery.where(F.col(MONTH).isNull() | (F.col(MONTH) != F.lit(month))).limit(1).count()
     if stray:
         raise DeliveryRejected(f"redelivery of {month} holds rows of other months")
-    land_delivery(redelivery, landed_uri, quarantine_uri)
+    replace_partition(redelivery.sparkSession, with_validity(redelivery), table, MONTH, month)
 
 
 def month_counts(landed: DataFrame) -> DataFrame:

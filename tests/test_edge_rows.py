@@ -10,6 +10,7 @@ from evmart.operators.checks import GateFailed
 from evmart.plans import jobs
 from evmart.plans import queries as q
 from evmart.plans.publish import LOAD_MONTH, open_published, publish_month, published_attempt
+from evmart.sources.files import read_partitioned, write_partitioned
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import append_to_table, create_target_like
 from tests.edge_tables import write_edge_tables
@@ -179,6 +180,18 @@ def test_csv_export_round_trip_keeps_values_exactly(spark, tmp_path):
     assert back[7] == (None, 7)
 
 
+def test_partitioned_write_keeps_every_text_apart(spark, tmp_path):
+    # made-up state texts: empty, missing, and such that look like Spark's folder for NULL
+    states = ["WA", "", None, "_", "__", "_WA", "__HIVE_DEFAULT_PARTITION__", "a=b/c", " ", "01"]
+    df = spark.createDataFrame([(s, i) for i, s in enumerate(states)], "state string, n int")
+    out = str(tmp_path / "by_state")
+    for _ in range(2):
+        write_partitioned(df, out, "state", dynamic=True)
+        back = read_partitioned(spark, out, ["state", "n"], "n int, state string", "state")
+        assert sorted(back.collect(), key=lambda r: r["n"]) == df.collect()
+    assert back.where("state = ''").count() == back.where("state IS NULL").count() == 1
+
+
 def test_command_line_lists_and_runs_analyses(spark, edge, capsys):
     from evmart.__main__ import analyses, main
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from evmart.operators.registry import current_registrations
 from evmart.plans import jobs
 from evmart.plans import queries as q
 from evmart.sources.tables import read_raw_tables
@@ -34,13 +35,16 @@ def test_enrichment_broadcasts_dimensions_and_stays_in_the_jvm(spark, sf001):
 def test_single_state_slice_reads_one_partition(spark, sf001, tmp_path):
     out = str(tmp_path / "city")
     jobs.city_enrichment_job(spark, read_raw_tables(spark, sf001), out)
-    text = formatted(jobs.read_state_slice(spark, out, "FI"))
-    assert "PartitionFilters: [isnotnull(state" in text and "(state#" in text
-    assert "= FI)" in text
+    one_state = jobs.read_state_slice(spark, out, "FI")
+    assert one_state.count() > 0
+    filters = [line for line in formatted(one_state).splitlines() if line.startswith("PartitionFilters")]
+    assert len(filters) == 1 and "state#" in filters[0] and "FI" in filters[0]
+    # nothing is left to filter after the scan
+    assert "Filter (" not in formatted(one_state)
 
 
 def test_current_table_needs_one_shuffle_after_a_map_side_limit(spark, sf001):
-    text = formatted(q.current_registration_upsert(spark, sf001))
+    text = formatted(current_registrations(read_raw_tables(spark, sf001).registrations))
     tree = text.split("\n\n")[0]
     assert tree.count("Exchange") == 1
     assert "hashpartitioning(dol_vehicle_id" in text
