@@ -26,7 +26,9 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)

@@ -9,7 +9,15 @@ from evmart.functions import parse_int32, round_one_decimal
 from evmart.operators.checks import GateFailed
 from evmart.plans import jobs
 from evmart.plans import queries as q
-from evmart.plans.publish import LOAD_MONTH, open_published, publish_month, published_attempt
+from evmart.plans.publish import (
+    LOAD_MONTH,
+    open_published,
+    publish_history,
+    publish_month,
+    published_attempt,
+    read_ledger,
+    withdraw_month,
+)
 from evmart.sources.files import read_partitioned, write_partitioned
 from evmart.sources.tables import read_raw_tables
 from evmart.sources.warehouse import append_to_table, create_target_like
@@ -167,6 +175,34 @@ def test_running_an_older_month_again_changes_nothing(spark, edge, tmp_path):
     assert _rows_by_load(spark, table) == {"2024-01": 6, "2024-02": 6}
 
 
+def test_ledger_tells_of_failed_withdrawn_and_repeated_publishes(spark, edge, tmp_path, monkeypatch):
+    tables = read_raw_tables(spark, edge)
+    table = _month_target(spark, tables, "edge_target_ledger", tmp_path)
+    out = str(tmp_path / "published")
+    county = jobs.county_table
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "city_table", lambda t, **kw: county(t, **kw))
+        with pytest.raises(GateFailed):
+            publish_month(spark, tables, out, table, "2024-01")
+    assert spark.table(table).count() == publish_history(spark, out).count() == 0
+    publish_month(spark, tables, out, table, "2024-01")
+    publish_month(spark, tables, out, table, "2024-02")
+    history = {r["month"]: (r["attempt"], r["gate_passed"], r["loaded_rows"]) for r in publish_history(spark, out).collect()}
+    assert history == {"2024-01": (2, True, 6), "2024-02": (1, True, 6)}
+    for _ in range(2):
+        withdraw_month(spark, out, table, "2024-02")
+        withdraw_month(spark, out, table, "1999-01")
+        assert _rows_by_load(spark, table) == {"2024-01": 6} and "/2024-01/" in published_attempt(spark, out)
+        assert [r["month"] for r in publish_history(spark, out).collect()] == ["2024-01"]
+    publish_month(spark, tables, out, table, "2024-02")
+    assert _rows_by_load(spark, table) == {"2024-01": 6, "2024-02": 6}
+    events = read_ledger(spark, out).orderBy("month", "number").select("event", "attempt").collect()
+    assert [f"{r[0]} {r[1]}" for r in events] == [
+        "started 1", "failed 1", "started 2", "gated 2", "loaded 2",
+        "started 1", "gated 1", "loaded 1", "withdrawn 1", "started 2", "gated 2", "loaded 2",
+    ]
+
+
 def test_csv_export_round_trip_keeps_values_exactly(spark, tmp_path):
     from evmart.sources.files import csv_export, read_csv_export
 
