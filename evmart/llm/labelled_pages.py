@@ -30,6 +30,8 @@ class _Page:
         self.random = random.Random(seed)
         self.parts: list[str] = []
         self.labels: list[bool] = []
+        # one page in six names nothing: only their links and wording tell menus and footers from text
+        self.plain = self.random.random() < 1 / 6
 
     def words(self, low: int, high: int) -> str:
         r = self.random
@@ -44,7 +46,7 @@ class _Page:
 
     def article(self) -> None:
         r = self.random
-        tag, name = r.choice([("article", ""), ("main", ""), ("div", "name"), ("div", "name"), ("div", "name"), ("section", "name"), ("div", "")])
+        tag, name = ("td", "") if self.plain else r.choice([("article", ""), ("main", ""), ("div", "name"), ("div", "name"), ("div", "name"), ("section", "name"), ("div", "")])
         attribute = f' {r.choice(["class", "id"])}="{r.choice(ARTICLE_NAMES)}"' if name else ""
         self.parts.append(f"<{tag}{attribute}>")
         if r.random() < 0.8:
@@ -74,13 +76,21 @@ class _Page:
         r = self.random
         semantic = kind in ("nav", "header", "aside", "form", "footer") and r.random() < 0.6
         tag = kind if semantic else r.choice(["div", "div", "section", "ul" if kind == "nav" else "div"])
-        attribute = "" if semantic and r.random() < 0.6 else f' {r.choice(["class", "id"])}="{r.choice(OUTSIDE[kind])}"'
+        if self.plain:
+            tag, attribute = r.choice(["td", "div"]), ""
+        else:
+            attribute = "" if semantic and r.random() < 0.6 else f' {r.choice(["class", "id"])}="{r.choice(OUTSIDE[kind])}"'
+        if self.plain and kind != "footer":
+            kind = "nav"
         self.parts.append(f"<{tag}{attribute}>")
         if kind in HEADINGS and r.random() < 0.6:
             self.block("h3", r.choice(HEADINGS[kind]), False)
         if kind == "nav" or kind == "aside" and r.random() < 0.5:
-            for _ in range(r.randint(2, 8)):
-                self.block("li", f'<a href="/x">{self.words(1, 5)}</a>', False)
+            links = [f'<a href="/x">{self.words(1, 5)}</a>' for _ in range(r.randint(2, 8))]
+            if r.random() < 0.3:
+                links = [r.choice([" ", " | ", " - ", "<br>"]).join(links)]
+            for link in links:
+                self.block(r.choice(["td", "p", "div"]) if self.plain else "li", link, False)
         elif kind == "header" and r.random() < 0.6:
             self.block(r.choice(["h1", "h2", "p"]), self.words(1, 5), False)
         elif kind == "footer":

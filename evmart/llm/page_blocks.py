@@ -11,7 +11,7 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video".split())
+HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video".split())
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 """An open tag of these ends where the next of its kind begins in the same container."""
 CONTAINERS = frozenset("html body div section article main aside nav header footer ul ol dl table form blockquote".split())
@@ -57,7 +57,7 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if tag == "body":
-            self.pop(next((i for i, (name, _) in enumerate(self.open) if name == "head"), len(self.open)))
+            self.pop(next((i for i, (name, _) in enumerate(self.open) if name in ("head", "title")), len(self.open)))
         if tag in CLOSES_ITSELF or tag in CONTAINERS and tag != "body":
             ends = tag if tag in CLOSES_ITSELF else "p"
             for place in range(len(self.open) - 1, -1, -1):
@@ -91,6 +91,10 @@ class _Reader(HTMLParser):
             if tag in INLINE | CLOSES_ITSELF and self.open[place][0] in CONTAINERS:
                 break
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skips ``<![...]>`` like a comment, whatever its keyword; the base class raises an error for unknown ones."""
+        return self.rawdata.find(">", start) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from evmart.llm import main_text, top_k
 from evmart.llm.labelled_pages import make_page
@@ -43,3 +46,43 @@ def test_main_text_of_unseen_and_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", page, "old"), (2, "u", None, ""), (3, None, "", "")], "page_id long, url string, html string, text string")
     found = {r.page_id: r.text for r in main_text.extract_main_text(pages, field).collect()}
     assert found == {1: "A&B\nFirst <part> of the text.\nSecond part.", 2: "", 3: ""}
+
+
+MARKUP = (
+    "<![foo[bar]]> <![CDATA[x>y]]> <![ <! <!-- --> <!doctype <!DOCTYPE[<!ENTITY ]> < </ > <p> </p> <title> </title> text &amp; "
+    "&#xD800; &#99999999999; & <a\thref='x '> \" <script> </script> <div\tclass=x\tid> </div> <?php ?> \0 <br/> <svg/> <body> <head>"
+).split(" ")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=3), max_size=15))
+def test_broken_markup_is_read(parts):
+    assert all(block.text.strip() for block in read_blocks("".join(parts)))
+
+
+# pages written by hand for this test, in layouts that the training pages don't have
+BLOG = """<!DOCTYPE html><html><head><title>Bread - Oven Notes</title></head><body class="single-post">
+<div id="masthead" class="site-header"><a href="/">Oven Notes</a><ul class="menu-primary"><li><a href="/a">Recipes</a><li><a href="/b">About</a></ul></div>
+<div id="content"><div class="post hentry"><h1 class="entry-title">*Bread at home</h1><div class="entry-content">
+<p>*Mix the flour with the water and leave it for an hour before the salt goes in.</p>
+<p>*Fold the dough four times, <em>gently</em>, and let it rest overnight.</p>
+<div class="sharedaddy"><a href="#">Share on Foo</a> <a href="#">Send</a></div></div></div>
+<div id="comments" class="comments-area"><h2>3 comments</h2><ol><li>Ann: lovely crumb!</li><li>Bo: mine was flat</li></ol></div></div>
+<div id="secondary" class="widget-area"><h3>Recent posts</h3><ul><li><a href="1">Rye</a></li></ul></div></body></html>"""
+TABLE = """<title>Mills</title><table width=100%><tr><td colspan=2><a href=i>Home</a> | <a href=n>News</a> | <a href=c>Contact</a></td></tr>
+<tr><td width=150><a href=1>Archive</a><br><a href=2>Links</a></td><td><font size=5>*The old mill</font>
+<p>*The mill stood by the river for two hundred years until the flood took the wheel.
+<p>*It was never built again, but the stones can still be seen.</td></tr></table>"""
+NEWS = """<html><body><header><nav><a href=/>Top</a><a href=/w>World</a></nav></header>
+<div class="cookie-banner"><p>We use cookies to improve your visit.</p><button>Accept</button></div><main><article><h1>*Bridge reopens</h1>
+<p>*The bridge over the bay was opened to cars again on Monday.</p><blockquote><p>*It feels like getting an old friend back.</p></blockquote>
+<div class="ad-slot">Advertisement: buy new tyres today</div><ul><li>*Length: 900 metres</li></ul><p>*Lorries have to wait.</p></article>
+<aside class="related"><h2>Related stories</h2><a href=1>Ferry stops</a></aside></main><footer><p>Terms of use</p></footer></body></html>"""
+
+
+@pytest.mark.parametrize("page", [BLOG, TABLE, NEWS])
+def test_main_text_in_other_layouts(page):
+    """Blocks of the article start with a star here, which is taken off before the extraction."""
+    field = main_text.train(make_page(seed) for seed in range(main_text.TRAINING_PAGES))
+    wanted = [block.text[1:] for block in read_blocks(page) if block.text.startswith("*")]
+    assert main_text.extract(field, page.replace("*", "")).split("\n") == wanted
