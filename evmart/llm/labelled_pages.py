@@ -30,8 +30,8 @@ class _Page:
         self.random = random.Random(seed)
         self.parts: list[str] = []
         self.labels: list[bool] = []
-        # one page in six names nothing: only their links and wording tell menus and footers from text
-        self.plain = self.random.random() < 1 / 6
+        # one page in sixteen names nothing: only their links and wording tell menus and footers from text
+        self.plain = self.random.random() < 1 / 16
 
     def words(self, low: int, high: int) -> str:
         r = self.random

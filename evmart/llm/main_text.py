@@ -40,7 +40,9 @@ def features(block: Block) -> list[str]:
     words = block.text.count(" ") + 1
     found = [f"in {name}" for name in block.around]
     found += ["any", f"tag {block.tag}", f"words {min(words.bit_length(), 7)}"]
-    found += [f"linked {4 * block.linked // len(block.text)}", f"ends {block.text[-1] in '.!?:'}"]
+    # signs between links, as in menus, are no text of their own
+    linked = 4 * block.linked // sum(map(str.isalnum, block.text)) if block.linked else 0
+    found += [f"linked {linked}", f"ends {block.text[-1] in '.!?:'}"]
     if "©" in block.text:
         found.append("copyright")
     if words <= 4:

@@ -24,7 +24,7 @@ class Block(NamedTuple):
     """Tags of the open elements, and the words of their class, id and role names after a dot."""
     tag: str
     linked: int
-    """Characters inside links."""
+    """Letters and digits inside links."""
 
 
 class _Reader(HTMLParser):
@@ -42,7 +42,7 @@ class _Reader(HTMLParser):
         if text:
             tag = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "")
             around = frozenset().union(*(names for _, names in self.open))
-            self.blocks.append(Block(text, around, tag, min(self.linked, len(text))))
+            self.blocks.append(Block(text, around, tag, self.linked))
         self.parts, self.linked = [], 0
 
     def pop(self, place: int) -> None:
@@ -99,7 +99,7 @@ class _Reader(HTMLParser):
         if not self.hidden:
             self.parts.append(data)
             if self.links:
-                self.linked += len(data)
+                self.linked += sum(map(str.isalnum, data))
 
 
 def read_blocks(html: str) -> list[Block]:
