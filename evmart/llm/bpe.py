@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from evmart.llm.word_ids import WordIds
-from evmart.llm.words import chunks, split_words
+from evmart.llm.words import chunks
 
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -127,7 +127,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) ->
         for batch in batches:
             for part in chunks(batch["text"]):
                 rows = batch.slice(part.start, part.stop - part.start)
-                ids, offsets = known.ids(split_words(rows["text"]))
+                ids, offsets = known.ids(rows["text"])
                 decoded = [bpe.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
                 columns = [*rows.columns, lists, pa.array(decoded, pa.binary()).cast(pa.string())]

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from evmart.llm.wavelet import WaveletMatrix
 from evmart.llm.word_ids import WordIds
-from evmart.llm.words import chunks, split_words
+from evmart.llm.words import chunks
 
 END_ID = 2
+PLAIN_WORDS = ["a", "the", "wavelet", "qzxj"]
 SHARD = (
     "shard long, n_tokens long, doc_ids array<long>, ends array<long>, "
     "zeros array<long>, planes array<binary>, counts array<binary>"
@@ -38,7 +39,23 @@ def _word_ids(description: str) -> WordIds:
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordIds(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    model = tokenizer.model
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def merge(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word)]
+
+    def encode_letters_apart(words: list[str]) -> list[list[int]]:
+        """Lower-case ASCII letters need no preparation and go straight to the model."""
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(encode([word for word, is_plain in zip(words, plain, strict=True) if not is_plain]))
+        return [merge(word) if is_plain else next(others) for word, is_plain in zip(words, plain, strict=True)]
+
+    # not so where a tokenizer marks the beginnings of words, for example
+    needs_nothing = [merge(word) for word in PLAIN_WORDS] == encode(PLAIN_WORDS)
+    return WordIds(encode_letters_apart if needs_nothing else encode)
 
 
 def write_token_shards(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
@@ -59,7 +76,7 @@ def write_token_shards(documents: DataFrame, path: str, tokenizer_file: str | No
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in chunks(batch["text"]):
-                ids, offsets = known.ids(split_words(batch["text"][part]))
+                ids, offsets = known.ids(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], end_id)
                 matrix = WaveletMatrix.build(ids)
                 row = {
@@ -88,9 +105,18 @@ def load_matrix(row: dict) -> WaveletMatrix:
 
 
 def _shard_starts(shards: DataFrame) -> DataFrame:
-    """Tokens before each shard; the one ordered window runs over a few numbers for each shard."""
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    return shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
+    """Tokens before each shard: those of earlier writing tasks, and those of its own task's earlier shards.
+
+    The one window without a key runs over a number for each writing task.
+    """
+    sizes = shards.select("shard", "n_tokens", F.shiftright("shard", 32).alias("task"))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = sizes.groupBy("task").agg(F.sum("n_tokens").alias("of_task")).select(
+        "task", F.coalesce(F.sum("of_task").over(earlier), F.lit(0)).alias("task_start")
+    )
+    own = Window.partitionBy("task").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select("task", "shard", F.coalesce(F.sum("n_tokens").over(own), F.lit(0)).alias("place"))
+    return places.join(tasks, "task").select("shard", (F.col("task_start") + F.col("place")).alias("shard_start"))
 
 
 def _each_matrix(shards: DataFrame, rows_of, schema: str) -> DataFrame:

@@ -6,11 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from evmart.llm import token_shards, word_ids
 from evmart.llm.bpe import Bpe, encode_documents
 from evmart.llm.token_shards import document_checksums, token_occurrences, write_token_shards
 from evmart.llm.wavelet import WaveletMatrix
@@ -29,6 +31,14 @@ def bpe() -> Bpe:
         return Bpe(file.read())
 
 
+@pytest.fixture(scope="module")
+def word_memories(bpe) -> list[word_ids.WordIds]:
+    """Both encoders with room for a few words only, so that they forget all the time."""
+    with open(FILE, encoding="utf-8") as file, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_ids, "REMEMBERED_PIECES", 20)
+        yield [word_ids.WordIds(lambda words: [bpe.encode(word) for word in words]), token_shards._word_ids(file.read())]
+
+
 # characters newer than the interpreter's Unicode tables may count as letters in one library only
 CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from("aàΣσ'sStT 9½<|endoftext|>")
 
@@ -42,6 +52,18 @@ def test_ids_and_decoded_text_equal_the_librarys(bpe, library, text):
     assert bpe.decode(np.array(ids, int)).decode() == library.decode(expected, skip_special_tokens=False)
 
 
+PARTS = ["The,", "the", "it's", "IT'S", "a1b22", "x.'s", "=\u0338", "T\u0308", "E\u0301.", "e", "\u0301", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "É!", "--", "ß?"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(PARTS) | st.text(alphabet=CHARACTERS, max_size=4), max_size=8).map("".join), max_size=5))
+def test_pieces_that_are_remembered_give_the_same_ids(word_memories, library, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for memory in word_memories:
+        ids, offsets = memory.ids(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
+
+
 def test_whole_documents(documents, no_documents, texts, library):
     found = encode_documents(documents).collect()
     expected = [(i or 0, library.encode(text or "", add_special_tokens=False).ids) for i, text in texts]
