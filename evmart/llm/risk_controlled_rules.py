@@ -1,17 +1,20 @@
 """Quality rules whose cutoffs limit, with confidence, how many good documents they reject.
 
-Each rule rejects documents with a statistic at or above a cutoff.  Cutoffs come
-from labelled documents: of a fixed list, the lowest whose share of rejected good
-documents provably stays under the allowed one, by an exact binomial bound for
-each stratum of text length.  The confidence is divided by the number of bounds
-(Bonferroni), the allowed share by the number of rules, so both hold for all
-rules together.  A stratum with too few labels gets no cutoff and loses nothing.
+Each rule rejects documents with a statistic at or above a cutoff.  Whole sets of
+cutoffs are tested on labelled documents in a fixed order, each set stricter than the one
+before, until one can't be shown to reject fewer good documents than allowed, by an exact
+binomial bound; the set before it holds.  Testing in a fixed order up to the first failure
+needs no correction for the number of sets.  Each stratum of text length has its own
+sets, and the error allowed is divided by the number of strata (Bonferroni).  A stratum
+with fewer than about 200 good documents proves nothing: it gets no cutoff and loses nothing.
 
 Everything is a column expression; no Python runs on the documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,13 @@ CONFIDENCE = 0.95
 LENGTH_BOUNDS = (100, 400)
 """Words at which the strata begin: short, medium and long texts."""
 CUTOFFS = {
-    "symbols_per_word": (0.05, 0.1, 0.2, 0.3, 0.5, 0.8),
-    "repeated_lines": (0.1, 0.2, 0.3, 0.5, 0.7),
-    "repeated_words": (0.05, 0.1, 0.15, 0.2, 0.25),
-    "word_length": (8.0, 9.0, 10.0, 12.0, 15.0, 20.0),
-    "capitals": (0.1, 0.2, 0.3, 0.5, 0.8),
+    "symbols_per_word": (0.8, 0.5, 0.3, 0.2, 0.1, 0.05),
+    "capitals": (0.8, 0.5, 0.3, 0.2, 0.1),
+    "word_length": (20.0, 15.0, 12.0, 10.0, 9.0, 8.0),
+    "repeated_lines": (0.7, 0.5, 0.3, 0.2, 0.1),
+    "repeated_words": (0.25, 0.2, 0.15, 0.1, 0.05),
 }
+"""Cutoffs from loose to strict.  Rules are tightened one after the other, repetition last, since good texts repeat themselves too."""
 
 
 def _is_repeated(place: Column, i: Column) -> Column:
@@ -127,6 +131,26 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
     return F.when(successes < trials * chance, tail.total).otherwise(1.0)
 
 
+def cutoff_sets() -> list[dict[str, float]]:
+    """The sets of cutoffs in the order of their tests, each with one rule tightened."""
+    sets: list[dict[str, float]] = [{}]
+    for rule, cutoffs in CUTOFFS.items():
+        looser = sets[-1]
+        sets += [looser | {rule: cutoff} for cutoff in cutoffs]
+    return sets[1:]
+
+
+def rejects(cutoffs: dict[str, float]) -> Column:
+    """Whether one of the rules rejects a document."""
+    values = rule_values()
+    return reduce(Column.__or__, (values[rule] >= cutoff for rule, cutoff in cutoffs.items()), F.lit(False))
+
+
+def last_safe(tails: list[float], error: float) -> int:
+    """How many tests in a row succeed from the first on."""
+    return next((i for i, tail in enumerate(tails) if tail > error), len(tails))
+
+
 def choose_cutoffs(
     measured: DataFrame, good: DataFrame, false_rejection: float = FALSE_REJECTION, confidence: float = CONFIDENCE
 ) -> dict[int, dict[str, float]]:
@@ -134,30 +158,20 @@ def choose_cutoffs(
 
     Only a few counts for each stratum reach the driver.
     """
-    values = rule_values()
-    tests = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
-    strata = len(LENGTH_BOUNDS) + 1
+    sets = cutoff_sets()
     eligible = measured.where(~base_failed()).join(good.select("doc_id").distinct(), "doc_id")
     counts = eligible.groupBy(stratum().alias("stratum")).agg(
-        F.count("*").alias("trials"),
-        F.array(
-            *(
-                F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.count_if(values[rule] >= cutoff).alias("rejected"))
-                for rule, cutoff in tests
-            )
-        ).alias("tests"),
+        F.count("*").alias("trials"), F.array(*(F.count_if(rejects(cutoffs)) for cutoffs in sets)).alias("rejected")
     )
-    tail = binomial_tail(F.col("test.rejected"), F.col("trials"), false_rejection / len(CUTOFFS))
-    safe = (
-        counts.select("stratum", "trials", F.explode("tests").alias("test"))
-        .where(tail <= (1 - confidence) / (strata * len(tests)))
-        .groupBy("stratum", "test.rule")
-        .agg(F.min("test.cutoff").alias("cutoff"))
+    tails = counts.select("stratum", "trials", F.posexplode("rejected").alias("number", "rejected")).select(
+        "stratum", "number", binomial_tail(F.col("rejected"), F.col("trials"), false_rejection).alias("tail")
     )
-    chosen: dict[int, dict[str, float]] = {}
-    for row in safe.collect():
-        chosen.setdefault(row.stratum, {})[row.rule] = row.cutoff
-    return chosen
+    by_stratum: dict[int, list[float]] = {}
+    for row in tails.orderBy("stratum", "number").collect():
+        by_stratum.setdefault(row.stratum, []).append(row.tail)
+    error = (1 - confidence) / (len(LENGTH_BOUNDS) + 1)
+    safe = {number: last_safe(tails, error) for number, tails in by_stratum.items()}
+    return {number: sets[count - 1] for number, count in safe.items() if count}
 
 
 def base_failed() -> Column:
@@ -175,9 +189,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     shared_root(documents.sparkSession)
     measured = measure(documents).checkpoint()
     cutoffs = choose_cutoffs(measured, labels.where("quality = 1"))
-    values = rule_values()
     rejected = F.lit(False)
     for number, rules in cutoffs.items():
-        for rule, cutoff in rules.items():
-            rejected = rejected | ((stratum() == number) & (values[rule] >= cutoff))
+        rejected = rejected | ((stratum() == number) & rejects(rules))
     return measured.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~rejected})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,9 +33,32 @@ def test_rule_ensemble_tells_unseen_documents_apart(judged_documents, documents,
 def test_cutoffs_spare_good_documents(spark, judged_documents):
     measured = risk_controlled_rules.measure(judged_documents)
     good = judged_documents.where("quality = 1")
-    assert risk_controlled_rules.choose_cutoffs(measured, good) == {}  # 300 labels prove nothing at this level
-    cutoffs = risk_controlled_rules.choose_cutoffs(measured, good, false_rejection=0.2)
-    assert cutoffs[0]["symbols_per_word"] == 0.05
+    assert risk_controlled_rules.choose_cutoffs(measured, good)[0]["symbols_per_word"] == 0.05
+    # 150 labels prove nothing at this level
+    assert risk_controlled_rules.choose_cutoffs(measured, good.where("doc_id < 200")) == {}
+    judged = risk_controlled_rules.judge(judged_documents, judged_documents)
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == set(range(0, 400, 4))
+
+
+def test_sets_of_cutoffs_get_stricter():
+    sets = risk_controlled_rules.cutoff_sets()
+    assert len(sets) == sum(map(len, risk_controlled_rules.CUTOFFS.values()))
+    for looser, stricter in zip(sets, sets[1:], strict=False):
+        assert looser.keys() <= stricter.keys() and all(stricter[rule] <= cutoff for rule, cutoff in looser.items())
+
+
+def test_too_many_good_documents_are_rejected_no_oftener_than_allowed():
+    """Made-up trials in which the true share of rejected documents grows from set to set, beyond the allowed one."""
+    random, documents, allowed, error = np.random.default_rng(4), 400, 0.02, 0.05
+    shares = np.linspace(0.001, 0.05, 26)
+    tails = [sum(math.comb(documents, k) * allowed**k * (1 - allowed) ** (documents - k) for k in range(n + 1)) for n in range(60)]
+    wrong = 0
+    for _ in range(4000):
+        drawn = random.random(documents)
+        rejected = [int((drawn < share).sum()) for share in shares]
+        safe = risk_controlled_rules.last_safe([tails[n] for n in rejected], error)
+        wrong += safe > 0 and shares[safe - 1] > allowed
+    assert wrong / 4000 < error * 1.2
 
 
 @pytest.mark.parametrize(("successes", "trials", "chance"), [(0, 50, 0.1), (3, 200, 0.05), (40, 5000, 0.01), (9, 20, 0.1)])
