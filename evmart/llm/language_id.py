@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evmart.llm.columns import spare_name
 from evmart.llm.words import BASE, CODES, Words, chunks, mix, split_words
 
 SAMPLE_PER_LANGUAGE = 2000
 """Labelled documents of each language that the models are fitted on, at most."""
+RANKED_PARTS = 256
 ROUNDS = 3
 LONGEST_PIECE = 12
 STRETCH = 24
@@ -128,11 +130,16 @@ def train(labelled: DataFrame, vocabulary: str | None = None, per_language: int
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pieces = np.unique(np.array([piece_hash(p) for p in load_pieces(path)], np.uint64))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    labelled = labelled.select("doc_id", "text", "lang")
+    order = F.xxhash64("doc_id"), "doc_id"
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(RANKED_PARTS))
     chosen = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
+        .select("doc_id", "lang", part.alias("part"))
+        # first within parts, so that no task ranks a whole language
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+        .where(F.col("place") <= per_language)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("place") <= per_language)
         .select("doc_id", F.col("lang").alias("label"))
     )
@@ -189,13 +196,14 @@ def predict_language(documents: DataFrame, model: Model) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [name for name in documents.columns if name not in ("lang_pred", "score")]
+    letters = spare_name(documents, "letters")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, pieces, chances = shared.value
         for batch in batches:
-            for part in chunks(batch["letters"]):
+            for part in chunks(batch[letters]):
                 rows = batch.slice(part.start, part.stop - part.start)
-                words = split_words(rows["letters"])
+                words = split_words(rows[letters])
                 known = np.diff(words.offsets) > 0
                 best, chance = np.zeros(len(rows), int), np.zeros(len(rows))
                 if languages and known.any():
@@ -215,7 +223,7 @@ def predict_language(documents: DataFrame, model: Model) -> DataFrame:
                 columns = [rows[name] for name in names] + [pa.array(predicted, pa.string()), pa.array(chance)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, "lang_pred", "score"])
 
-    prepared = documents.select(*names, letters_only("text").alias("letters"))
+    prepared = documents.select(*names, letters_only("text").alias(letters))
     schema = documents.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return prepared.mapInArrow(score, schema)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evmart.llm.columns import spare_name
 from evmart.operators.sizing import broadcast_if_small
 from evmart.session import shared_root
 
@@ -105,13 +106,15 @@ def mix_sources(
         .agg(F.first("whole").alias("whole"), F.max(F.when(F.col("so_far") <= F.col("rest"), F.col("block"))).alias("cut"))
         .select("of_source", "whole", F.coalesce("cut", F.lit(-1)).alias("cut"))
     )
-    mixed = documents.join(broadcast_if_small(taken), F.col("source").eqNullSafe(F.col("of_source")))
-    repeats = F.col("whole") + ((F.col("cut") >= 0) & (block <= F.col("cut"))).cast("int")
+    of_source, whole, cut = (spare_name(documents, name) for name in taken.columns)
+    taken = taken.toDF(of_source, whole, cut)
+    mixed = documents.join(broadcast_if_small(taken), F.col("source").eqNullSafe(F.col(of_source)))
+    repeats = F.col(whole) + ((F.col(cut) >= 0) & (block <= F.col(cut))).cast("int")
     return (
         mixed.withColumn("mix_pass", F.explode(F.when(repeats > 0, F.sequence(F.lit(0), repeats - 1))))
         .withColumn("mix_order", F.xxhash64("doc_id", "mix_pass"))
         .withColumn("n_words", count_words("text"))
-        .drop("of_source", "whole", "cut")
+        .drop(of_source, whole, cut)
     )
 
 

@@ -270,5 +270,5 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, tolera
 
 def keep_one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without those that a document with a smaller id in their class stands for."""
-    spare = near_duplicates(documents, similarity).where("class_id < doc_id").select(F.col("doc_id").alias("spare_id"))
-    return documents.join(spare, F.col("doc_id") == F.col("spare_id"), "left_anti")
+    spare = near_duplicates(documents, similarity).where("class_id < doc_id").select("doc_id")
+    return documents.join(spare, "doc_id", "left_anti").select(documents.columns)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evmart.llm.columns import spare_name
 from evmart.llm.words import Words, chunks, split_words, window_hashes
 
 WINDOW_WORDS = 13
@@ -28,6 +29,17 @@ PACKED = "bucket long, ids binary, hashes binary, repeated boolean"
 REPEATS = "part long, ids binary, hashes binary"
 
 
+SHIFTS = 7, 17, 31
+
+
+def _spread(ids: np.ndarray) -> np.ndarray:
+    """Ids mixed with their own higher bits, so that ids with a common factor still fall into all parts."""
+    bits = ids.view(np.uint64)
+    for shift in SHIFTS:
+        bits = bits ^ (ids.view(np.uint64) >> np.uint64(shift))
+    return bits.view(np.int64)
+
+
 def _smallest_holders(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The pairs sorted by hash and id, which of them come first for their hash, and whose id that is."""
     order = np.lexsort((ids, hashes))
@@ -76,7 +88,7 @@ def _window_packer(length: int, buckets: int):
                 later = ids != smallest
                 if later.any():
                     owners, known = _groups(ids[later], hashes[later])
-                    yield rows(owners % buckets, [owner.tobytes() for owner in owners], known, repeated=True)
+                    yield rows(_spread(owners) % buckets, [owner.tobytes() for owner in owners], known, repeated=True)
 
     return pack
 
@@ -99,7 +111,7 @@ def _repeat_finder(parts: int):
             later_ids.append(holders[holders != smallest])
             later_hashes.append(held[holders != smallest])
         owners, found = np.concatenate(later_ids), np.concatenate(later_hashes)
-        part, ids, hashes = _groups(owners % parts, owners, found) if len(owners) else ([], [], [])
+        part, ids, hashes = _groups(_spread(owners) % parts, owners, found) if len(owners) else ([], [], [])
         columns = pa.array(part, pa.int64()), pa.array(ids, pa.binary()), pa.array(hashes, pa.binary())
         return pa.Table.from_arrays(list(columns), names=["part", "ids", "hashes"])
 
@@ -161,7 +173,7 @@ def remove_repeated_windows(documents: DataFrame, length: int = WINDOW_WORDS) ->
     fewer than ``length`` words stay as they are, as do rows with a null id;
     rows that share an id don't count as repeats of each other.
     """
-    documents = documents.drop("n_words", "n_removed", "part")
+    documents = documents.drop("n_words", "n_removed")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BUCKET_BYTES + 1
     packed = (
@@ -171,13 +183,17 @@ def remove_repeated_windows(documents: DataFrame, length: int = WINDOW_WORDS) ->
     )
     repeats = packed.groupBy("bucket").applyInArrow(_repeat_finder(parts), REPEATS)
     # documents without an id have no repeats and can go anywhere
-    part = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(parts))
+    spread = F.col("doc_id").cast("long")
+    for shift in SHIFTS:
+        spread = spread.bitwiseXOR(F.shiftrightunsigned(F.col("doc_id").cast("long"), shift))
+    part = F.pmod(F.coalesce(spread, F.xxhash64("text")), F.lit(parts))
+    name = spare_name(documents, "part")
     schema = documents.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     for field in schema:
         field.nullable = True
     return (
-        documents.withColumn("part", part)
-        .groupBy("part")
+        documents.withColumn(name, part)
+        .groupBy(name)
         .cogroup(repeats.groupBy("part"))
         .applyInArrow(_remover(length, schema.names), schema)
     )

@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evmart.llm.columns import spare_name
 from evmart.session import shared_root
 
 TRAINING_ROWS = 10_000
@@ -89,7 +90,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", rows:
         .limit(rows)
     )
     # at most `rows` pairs of numbers, so the broadcast has a fixed bound
-    texts = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     statistics = F.array(*text_statistics("text").values())
     sample = texts.select("label", statistics.alias("statistics")).repartition(4).checkpoint()
     seen = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
@@ -113,9 +114,10 @@ def score(documents: DataFrame, ensemble: Ensemble) -> DataFrame:
     """
     statistics = F.array(*text_statistics("text").values())
     # as a generated row the statistics are worked out once; the optimizer would copy them into every rule and filter
-    measured = documents.drop("score", "statistics").select("*", F.explode(F.array(statistics)).alias("statistics"))
-    places = [F.col("statistics")[i] for i in range(len(text_statistics("text")))]
+    added = spare_name(documents, "statistics")
+    measured = documents.drop("score").select("*", F.explode(F.array(statistics)).alias(added))
+    places = [F.col(added)[i] for i in range(len(text_statistics("text")))]
     total = F.lit(ensemble.intercept)
     for rule, weight in ensemble.rules:
         total = total + rule.column(places) * weight
-    return measured.withColumn("score", 1 / (1 + F.exp(-total))).drop("statistics")
+    return measured.withColumn("score", 1 / (1 + F.exp(-total))).drop(added)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from evmart.llm.components import smallest_in_component
 from evmart.llm.near_duplicates import keep_one_of_each_class, least_matches, near_duplicates
-from evmart.llm.repeated_windows import remove_repeated_windows
+from evmart.llm.repeated_windows import _spread, remove_repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,3 +66,10 @@ def test_passages_go_where_an_earlier_document_has_them(documents, texts):
     found = remove_repeated_windows(documents).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed, WORD.findall(r.text or "")) for r in found) == sorted(expected)
     assert [r.text for r in found if r.doc_id == 13] == [texts[12][1]]
+
+
+def test_ids_with_a_common_factor_fall_into_all_parts():
+    for parts in (16, 97, 1000):
+        ids = np.arange(200_000) * parts
+        sizes = np.bincount(_spread(ids) % parts, minlength=parts)
+        assert sizes.max() < 2 * len(ids) / parts
