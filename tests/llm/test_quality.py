@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from evmart.llm import language_id, mixing, risk_controlled_rules, rule_ensemble
+from evmart.llm.words import split_words
 from tests.llm.conftest import sentence
 
 
@@ -95,6 +98,44 @@ def test_languages_of_unseen_documents(spark, documents):
     assert {r.lang_pred for r in language_id.predict_language(table, nothing).collect()} == {"und"}
 
 
+def test_word_chances_sum_all_segmentations(tmp_path):
+    """Long words and words in scripts without spaces are summed whole, over pieces of every length."""
+    pieces = [" in", "for", "mation", "information", " geschwindigkeits", "begrenzung", "日本", "本語", "の"]
+    file = tmp_path / "pieces.tiktoken"
+    file.write_text("".join(f"{base64.b64encode(p.encode()).decode()} {i}\n" for i, p in enumerate(pieces)))
+    known = language_id.load_pieces(str(file))
+    assert {p.encode() for p in pieces} < set(known)
+    hashes = np.unique(np.array([language_id.piece_hash(p) for p in known], np.uint64))
+    logs = np.log(np.random.default_rng(5).dirichlet(np.ones(len(hashes)), 2).T)
+    model = language_id.Model(["xx", "yy"], hashes, sorted({len(p) for p in known}), logs)
+    chance = {p: logs[np.searchsorted(hashes, np.uint64(language_id.piece_hash(p)))] for p in known}
+    words = split_words(pa.array(["a information", None, "geschwindigkeitsbegrenzung " + "日本語の" * 40, "information"]))
+    found = language_id.log_chances(words, np.arange(len(words.hashes)), model)
+    for i, logs_of_word in enumerate(found):
+        word = b" " + words.text(i)
+        ways = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            steps = [ways[start] + chance[word[start:end]] for start in range(end) if word[start:end] in chance]
+            ways.append(np.logaddexp.reduce(steps))
+        assert logs_of_word == pytest.approx(ways[-1])
+    # the same scores come back for words met before
+    scored = language_id.ScoredWords(model)
+    assert np.array_equal(scored.of(words), scored.of(words)) and scored.of(words) == pytest.approx(found)
+    # of equal weights, the expected uses of pieces add up to the words' bytes
+    lattice = language_id.cut(words, np.arange(len(found)), hashes, model.sizes)
+    counts = language_id.expected_counts(lattice, logs, np.ones((len(found), 2)))
+    length = {np.searchsorted(hashes, np.uint64(language_id.piece_hash(p))): len(p) for p in known}
+    total = sum(counts[i] * size for i, size in length.items())
+    assert total == pytest.approx([sum(len(words.text(i)) + 1 for i in range(len(found)))] * 2)
+
+
+def test_letters_keep_their_signs(spark):
+    texts = ["हिन्दी, ไม่!", "e\u0301-\u0301b", "\u0301 1", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [row[0].split() for row in table.select(language_id.letters_only("text")).collect()]
+    assert found == [["हिन्दी", "ไม่"], ["e\u0301", "b"], [], []]
+
+
 def test_mixture_keeps_every_document_and_limits_repeats(spark, documents, no_documents):
     sizes = {"big": 800, "middle": 200, None: 50}
     rows = [(f"{s}{i}", s, sentence(i, 20)) for s, n in sizes.items() for i in range(n)]
