@@ -70,7 +70,7 @@ def monthly_new_registrations(records: DataFrame) -> DataFrame:
     )
 
 
-def _months_array(records: DataFrame) -> Column:
+def months_array(records: DataFrame) -> Column:
     """All extract months present, as one sorted array computed in a scalar subquery.
 
     Months are a calendar dimension (a few per year of data), so the array is
@@ -84,7 +84,7 @@ def cumulative_registrations_by_state(records: DataFrame) -> DataFrame:
     new = monthly_new_registrations(records).where(F.col("state").isNotNull())
     grid = (
         new.select("state").distinct()
-        .select("state", F.explode(_months_array(records)).alias("extract_month"))
+        .select("state", F.explode(months_array(records)).alias("extract_month"))
     )
     filled = grid.join(new, on=["state", "extract_month"], how="left").fillna(0, subset=["new_vehicles"])
     running = Window.partitionBy("state").orderBy("extract_month").rowsBetween(

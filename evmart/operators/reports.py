@@ -123,30 +123,36 @@ def catalog_fanout_keys(catalog: DataFrame, distinct_regs: DataFrame) -> DataFra
     )
 
 
+def with_match_counts(
+    distinct_regs: DataFrame, share: DataFrame, catalog: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Registrations counted per ``keys`` and join key, with how many state shares and catalog entries each finds.
+
+    Counting comes first (a partial aggregation), so the joins see one row per
+    group; the two sides are bounded by the number of states and of catalog keys.
+    """
+    join_keys = ["state", "model_name", "model_year", "manufacturer"]
+    groups = list(dict.fromkeys(keys + join_keys))
+    regs = group_count(distinct_regs, groups, "registrations")
+    shares = group_count(share.where("code IS NOT NULL").select(F.col("code").alias("state")), ["state"], "state_shares")
+    specs = group_count(catalog.withColumnRenamed("year", "model_year"), join_keys[1:], "catalog_entries")
+    joined = regs.join(shares, on="state", how="left").join(specs, on=join_keys[1:], how="left")
+    return joined.select(*groups, "registrations", "state_shares", "catalog_entries").fillna(
+        0, ["state_shares", "catalog_entries"]
+    )
+
+
 def enrichment_counts(
     distinct_regs: DataFrame, share: DataFrame, catalog: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Rows the city-level table holds per ``keys`` group, without building the table.
 
     Each distinct registration yields max(1, matching share rows) x max(1,
-    matching catalog rows) enriched rows.  Registrations are counted per group
-    and join key first (a partial aggregation), then joined to the two
-    multiplicity tables, which are bounded by the number of states and of
-    catalog keys; the catalog fan-out is never materialised.
+    matching catalog rows) enriched rows; the catalog fan-out is never materialised.
     """
-    join_keys = ["state", "model_name", "model_year", "manufacturer"]
-    regs = distinct_regs.groupBy(*dict.fromkeys(keys + join_keys)).agg(F.count(F.lit(1)).alias("_n"))
-    state_mult = share.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("state")).agg(
-        F.count(F.lit(1)).alias("_s")
-    )
-    spec_mult = catalog.groupBy("model_name", F.col("year").alias("model_year"), "manufacturer").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    joined = regs.join(state_mult, on="state", how="left").join(
-        spec_mult, on=["model_name", "model_year", "manufacturer"], how="left"
-    )
-    rows = F.col("_n") * F.coalesce(F.col("_s"), F.lit(1)) * F.coalesce(F.col("_c"), F.lit(1))
-    return joined.groupBy(*keys).agg(F.sum(rows).alias("rows"))
+    matched = with_match_counts(distinct_regs, share, catalog, keys)
+    repeats = [F.greatest(F.col(c), F.lit(1)) for c in ("state_shares", "catalog_entries")]
+    return matched.groupBy(*keys).agg(F.sum(F.col("registrations") * repeats[0] * repeats[1]).alias("rows"))
 
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:

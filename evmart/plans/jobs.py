@@ -28,7 +28,10 @@ from evmart.operators.enrich import (
     enrich_by_county,
 )
 from evmart.operators.reports import distribution_by_city, distribution_by_state
+from evmart.operators.registry import current_registrations
 from evmart.operators.states import state_population_share
+from evmart.operators.vehicles import MASTER_COLUMNS, MASTER_SCHEMA, vehicle_master
+from evmart.session import shared_root
 from evmart.sources.files import csv_export, read_partitioned, write_partitioned
 from evmart.sources.tables import RawTables
 from evmart.sources.warehouse import append_to_table
@@ -44,6 +47,11 @@ COUNTY_SCHEMA = (
     "engine_size string, manufacturer string, category string, fuel string, state string"
 )
 
+VEHICLE_COLUMNS = [
+    "dol_vehicle_id", "extract_month", "ingested_at", "state", "city", "model_year", "make", "model",
+    "electric_vehicle_type", "electric_range",
+]
+
 
 def city_table(tables: RawTables, clustered_by_state: bool = False) -> DataFrame:
     """The city-level enriched table as a lazy plan (nothing written).
@@ -127,6 +135,19 @@ def quality_gate_job(spark: SparkSession, output_uri: str) -> DataFrame:
     return enforce_gate(gate_report(spark, stored))
 
 
+def vehicle_master_job(spark: SparkSession, tables: RawTables, output_uri: str) -> DataFrame:
+    """Replace the table of one enriched row per vehicle, check it as stored, and return it.
+
+    Raises :class:`~evmart.operators.checks.GateFailed` when the stored table fails the quality gate.
+    """
+    shared_root(spark)
+    share = state_population_share(tables.population, tables.codes)
+    current = current_registrations(tables.registrations.select(*VEHICLE_COLUMNS)).checkpoint()
+    write_partitioned(vehicle_master(current, share, tables.specs), output_uri, "state")
+    quality_gate_job(spark, output_uri)
+    return read_partitioned(spark, output_uri, MASTER_COLUMNS, MASTER_SCHEMA, "state")
+
+
 def warehouse_load_job(spark: SparkSession, output_uri: str, table: str) -> None:
     """Append the stored table, partition column included, to ``table`` by column name."""
     append_to_table(spark, read_city_table(spark, output_uri), table)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmart.operators import approx, audit, enrich, fleet, learn, registry, reports, spelling, states
+from evmart.operators import accounting, approx, audit, enrich, fleet, learn, monthly, registry, reports, spelling, states
 from evmart.operators.checks import presence_report
 from evmart.operators.cleaning import (
     REGISTRATION_REQUIRED,
@@ -105,6 +105,20 @@ def quality_gate_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quality_gate_job(spark, uri)
 
 
+def publish_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then account for every raw record per state; raises when a state's figures don't add up."""
+    _, published = _published_city(spark, folder)
+    t = read_raw_tables(spark, folder)
+    share = states.state_population_share(t.population, t.codes)
+    account = accounting.publish_account(t.registrations, share, clean_catalog(t.specs), published)
+    return accounting.enforce_balance(account.checkpoint())
+
+
+def vehicle_master_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """One enriched row per vehicle with its nearest catalog specification, published by state and gated."""
+    return jobs.vehicle_master_job(spark, read_raw_tables(spark, folder), scratch_path(spark, "vehicle-master"))
+
+
 def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, then append the stored table to an empty warehouse stand-in; return the target."""
     uri, published = _published_city(spark, folder)
@@ -251,6 +265,16 @@ def _older_and_newest(records: DataFrame) -> list[DataFrame]:
     return [records.where(~newest), records.where(newest)]
 
 
+def state_fleet_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's vehicle stock month by month: opening, new, moved in and out, closing."""
+    return monthly.state_fleet_balance(_records(spark, folder, "state"))
+
+
+def extract_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values moved from one monthly extract to the next."""
+    return monthly.extract_drift(_records(spark, folder))
+
+
 def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One row per vehicle, from a stored table of earlier extracts into which the newest one is merged."""
     table = _fresh_table_name(spark)

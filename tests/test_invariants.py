@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from evmart.operators import cleaning, reports, states
+from evmart.operators import accounting, cleaning, monthly, reports, states, vehicles
 from evmart.plans import jobs
 from evmart.plans import queries as q
 from evmart.sources.tables import read_raw_tables
@@ -61,3 +62,51 @@ def test_vehicle_shares_sum_to_one_hundred(spark, sf001):
     assert abs(total - 100.0) < 1e-9
     shares = q.cafv_eligibility_by_state(spark, sf001).groupBy("state").agg(F.sum("share_of_state").alias("s"))
     assert shares.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_stock_follows_from_flows(spark, sf001):
+    balance = q.state_fleet_balance(spark, sf001).cache()
+    assert balance.where("opening_vehicles + new_vehicles + moved_in - moved_out <> closing_vehicles").count() == 0
+    moves = balance.groupBy("extract_month").agg(F.sum("moved_in").alias("i"), F.sum("moved_out").alias("o"))
+    assert moves.where("i <> o").count() == 0
+    newest = balance.agg(F.max("extract_month")).first()[0]
+    closing = balance.where(F.col("extract_month") == newest).agg(F.sum("closing_vehicles")).first()[0]
+    assert closing == read_raw_tables(spark, sf001).registrations.select("dol_vehicle_id").distinct().count()
+
+
+def test_a_month_delivered_twice_changes_no_drift(spark, sf001):
+    records = read_raw_tables(spark, sf001).registrations
+    newest = records.agg(F.max("extract_month")).first()[0]
+    twice = records.unionByName(records.where(F.col("extract_month") == newest))
+
+    def drifts(table):
+        return {(r.extract_month, r.column_name): r.drift for r in monthly.extract_drift(table).collect()}
+
+    once = drifts(records)
+    assert drifts(twice) == pytest.approx(once)
+    assert all(d is None or 0 <= d <= 1 + 1e-9 for d in once.values())
+
+
+def test_missing_published_rows_end_the_run(spark, sf001):
+    t = read_raw_tables(spark, sf001)
+    share, catalog = states.state_population_share(t.population, t.codes), cleaning.vehicle_catalog(t.specs)
+    short = jobs.city_table(t).where("state <> 'WA'")
+    account = accounting.publish_account(t.registrations, share, catalog, short)
+    assert [r.state for r in account.where("NOT balanced").collect()] == ["WA"]
+    with pytest.raises(accounting.OutOfBalance, match="WA"):
+        accounting.enforce_balance(account)
+
+
+def test_nearest_specification_wins(spark):
+    """Catalog entries and vehicles made up for the test."""
+    specs = spark.createDataFrame(
+        [(4, "100"), (3, "300"), (2, "n/a"), (5, "140"), (1, "0")], "vehicle_id long, electric_range string"
+    ).selectExpr("*", "'Aero' AS model", "'ACME' AS manufacturer", "'2020' AS model_year", "'a' AS transmission_type",
+                 "'b' AS engine_type", "'c' AS engine_size", "'d' AS category", "string(vehicle_id) AS fuel")
+    current = spark.createDataFrame(
+        [(10, "120", "acme"), (11, "290", "Acme"), (12, "0", "ACME"), (13, None, "ACME"), (14, "9", "other")],
+        "dol_vehicle_id long, electric_range string, make string",
+    ).selectExpr("*", "'AERO' AS model", "'2020' AS model_year", "'AA' AS state", "'X' AS city", "'BEV' AS electric_vehicle_type")
+    share = spark.createDataFrame([("AA", 5, 1.0), ("AA", 6, 2.0)], "code string, population int, ratio double")
+    found = {r.dol_vehicle_id: (r.fuel, r.matching_specs) for r in vehicles.vehicle_master(current, share, specs).collect()}
+    assert found == {10: ("4", 5), 11: ("3", 5), 12: ("1", 5), 13: ("1", 5), 14: (None, 0)}
