@@ -14,9 +14,13 @@ from evmart.sources.tables import REGISTRATION_COLUMNS
 
 
 def duplicate_registration_report(records: DataFrame) -> DataFrame:
-    """Rows delivered more than once (all columns equal, NULLs equal) and their copies."""
+    """Rows delivered more than once (all columns equal, NULLs equal) and their copies.
+
+    Few rows have copies, so counting before the shuffle would only hold nearly every
+    row of a file in memory.  Rows are dealt out first and counted after it.
+    """
     return (
-        records.groupBy(*records.columns)
+        records.repartition(*records.columns).groupBy(*records.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -66,3 +66,14 @@ def test_city_publish_rebalances_narrow_rows_before_the_joins(spark, sf001):
     # no shuffle above the enrichment joins: the write reuses the rebalance below them
     assert min(shuffles) > max(joins)
     assert "hashpartitioning(state#" in text and "REBALANCE_PARTITIONS_BY_COL" in text
+
+
+def _lines(df, *operators: str) -> list[int]:
+    tree = formatted(df).split("\n\n")[0].splitlines()
+    return [n for n, line in enumerate(tree) if any(f"{name} (" in line or f"{name} Inner" in line for name in operators)]
+
+
+def test_copies_are_counted_after_the_one_shuffle(spark, sf001):
+    report = q.duplicate_registration_report(spark, sf001)
+    [shuffle] = _lines(report, "Exchange")
+    assert max(_lines(report, "HashAggregate")) < shuffle
