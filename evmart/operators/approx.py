@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from evmart.functions import lower_text, positive_digits
 from evmart.operators.cleaning import REGISTRATION_DISTINCT_SQL
+from evmart.operators.registry import ORDER_COLUMNS, current_registrations
 from evmart.operators.sizing import broadcast_if_small
 
 QUANTILE_ACCURACY = 100_000
@@ -60,24 +61,35 @@ def approx_top_cities(distinct_regs: DataFrame, min_share: float = 0.0025) -> Da
     return counts.where(F.col("est_rows") >= total * F.lit(min_share))
 
 
-def stratified_sample_by_state(current: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """About ``fraction`` of every state's vehicles, and at least one per state.
+def stratified_sample_by_state(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """The current records of about ``fraction`` of every state's vehicles, and at least one per state.
 
     Each vehicle gets a pseudo-random number from a seeded hash of its id (the
     same on every run and every task retry, and unrelated to its other
     values).  A state keeps the vehicles up to the ``fraction`` quantile of its
     own numbers, so its sample size is off by at most its number of vehicles
     over ``QUANTILE_ACCURACY``, and the smallest state keeps one.
+
+    Vehicles are drawn from what orders their records and the state alone.  A drawn
+    vehicle's current record is within its state's cut, so only records within
+    theirs are shuffled with all their columns.
     """
-    rows = current.where(F.col("state").isNotNull())
+    placed = current_registrations(records.select(*ORDER_COLUMNS, "state")).where(F.col("state").isNotNull())
     # quantiles are worked out in doubles, which hold 53 bits exactly
     draw = F.shiftright(F.xxhash64(F.col("dol_vehicle_id"), F.lit(seed)), 11)
     cuts = (
-        rows.select("state", draw.alias("_draw"))
+        placed.select("state", draw.alias("_draw"))
         .groupBy("state")
         .agg(F.percentile_approx("_draw", fraction, QUANTILE_ACCURACY).alias("_cut"))
     )
-    return rows.join(broadcast_if_small(cuts), on="state").where(draw <= F.col("_cut")).select(*current.columns)
+    cuts = broadcast_if_small(cuts)
+
+    def within_cut(rows: DataFrame) -> DataFrame:
+        return rows.join(cuts, on="state").where(draw <= F.col("_cut"))
+
+    drawn = within_cut(placed).select("dol_vehicle_id")
+    kept = within_cut(records).select(*records.columns).join(drawn, on="dol_vehicle_id")
+    return current_registrations(kept.select(*records.columns))
 
 
 # SQL statement of the heavy cities; the counts here are exact.

@@ -439,7 +439,7 @@ def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_sample_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """About one percent of each state's current vehicles, at least one per state."""
-    return approx.stratified_sample_by_state(_current(spark, folder))
+    return approx.stratified_sample_by_state(_records(spark, folder))
 
 
 def model_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:

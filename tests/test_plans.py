@@ -77,3 +77,8 @@ def test_copies_are_counted_after_the_one_shuffle(spark, sf001):
     report = q.duplicate_registration_report(spark, sf001)
     [shuffle] = _lines(report, "Exchange")
     assert max(_lines(report, "HashAggregate")) < shuffle
+
+
+def test_sample_is_cut_before_whole_records_are_compared(spark, sf001):
+    sample = q.stratified_sample_by_state(spark, sf001)
+    assert min(_lines(sample, "Window")) < min(_lines(sample, "BroadcastHashJoin", "SortMergeJoin"))
