@@ -277,9 +277,10 @@ def extract_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One row per vehicle, from a stored table of earlier extracts into which the newest one is merged."""
-    table = _fresh_table_name(spark)
-    vehicle_tables.create_current_table(spark, table, scratch_path(spark, "current"))
-    for delivery in _older_and_newest(_records(spark, folder)):
+    table, records = _fresh_table_name(spark), _records(spark, folder)
+    buckets = vehicle_tables.buckets_for(records.count())
+    vehicle_tables.create_current_table(spark, table, scratch_path(spark, "current"), buckets)
+    for delivery in _older_and_newest(records):
         vehicle_tables.merge_current(delivery, table)
     return vehicle_tables.read_current(spark, table)
 
@@ -307,9 +308,10 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_move_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated addresses per vehicle, from a stored history that the newest extract extends."""
-    table = _fresh_table_name(spark)
-    vehicle_tables.create_history_table(spark, table, scratch_path(spark, "history"))
-    for delivery in _older_and_newest(_records(spark, folder)):
+    table, records = _fresh_table_name(spark), _records(spark, folder)
+    buckets = vehicle_tables.buckets_for(records.count())
+    vehicle_tables.create_history_table(spark, table, scratch_path(spark, "history"), buckets)
+    for delivery in _older_and_newest(records):
         vehicle_tables.extend_history(delivery, table)
     return vehicle_tables.read_history(spark, table)
 

@@ -2,7 +2,8 @@
 
 Both tables are partitioned by a hash of the vehicle id, so all that a vehicle has lies in
 one partition.  Merging records reads and rewrites the partitions of their vehicles
-and leaves the others' files alone.  Records may come in any order and more than once:
+and leaves the others' files alone.  Spark knows the tables as clustered by vehicle, so a merge
+shuffles the new records only, each once, and stored rows stay where they are.  Records may come in any order and more than once:
 the tables end up the same as those worked out from all records together, so a merge
 that stopped between partitions is finished by running it again.
 """
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 
 from evmart.operators import registry
 from evmart.sources.tables import REGISTRATION_COLUMNS, REGISTRATION_SCHEMA
-from evmart.sources.warehouse import create_target_like, replace_partitions
+from evmart.sources.warehouse import create_target_like, replace_clustered_partitions
 
 BUCKET = "vehicle_bucket"
 BUCKETS = 16
-"""Partitions of a new table; choose as many as keep one at a few hundred megabytes."""
+BUCKET_ROWS = 1_000_000
+VEHICLE = "dol_vehicle_id"
+
+
+def buckets_for(rows: int) -> int:
+    """Partitions of a new table that is to hold so many rows: one is sorted in memory by one task."""
+    return max(BUCKETS, rows // BUCKET_ROWS)
 
 
 def _create(spark: SparkSession, table: str, rows: DataFrame, location: str, buckets: int) -> None:
-    create_target_like(spark, table, rows.withColumn(BUCKET, F.lit(0)), location, BUCKET)
+    clauses = f"CLUSTERED BY ({VEHICLE}) INTO {buckets} BUCKETS OPTIONS ('compression' = 'zstd')"
+    create_target_like(spark, table, rows.withColumn(BUCKET, F.lit(0)), location, BUCKET, clauses)
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKET}s' = '{buckets}')")
 
 
@@ -32,10 +40,14 @@ def _merge(records: DataFrame, table: str, merged: Callable[[DataFrame], DataFra
     """Replace the partitions of the records' vehicles by what ``merged`` makes of stored and new records."""
     spark = records.sparkSession
     buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKET}s')").first()["value"])
-    bucket = F.pmod(F.xxhash64("dol_vehicle_id"), F.lit(buckets)).cast("int")
+    # the hash by which Spark clusters tables and deals out rows
+    bucket = F.pmod(F.hash(VEHICLE), F.lit(buckets)).cast("int")
     touched = [row[0] for row in records.select(bucket).distinct().collect()]
-    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*records.columns)
-    replace_partitions(merged(stored.unionByName(records)).withColumn(BUCKET, bucket), table)
+    # a union keeps the clustering only if the stored column goes by a name of its own
+    columns = [F.col(c).alias("_stored_vehicle") if c == VEHICLE else F.col(c) for c in records.columns]
+    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns)
+    both = stored.union(records.repartition(buckets, VEHICLE)).withColumnRenamed("_stored_vehicle", VEHICLE)
+    replace_clustered_partitions(merged(both).withColumn(BUCKET, bucket), table)
 
 
 def create_current_table(spark: SparkSession, table: str, location: str, buckets: int = BUCKETS) -> None:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
+from pyspark.sql import functions as F
+
 from evmart.operators.registry import current_registrations
 from evmart.plans import jobs
 from evmart.plans import queries as q
+from evmart.plans import vehicle_tables
 from evmart.sources.tables import read_raw_tables
 
 
@@ -82,3 +88,21 @@ def test_copies_are_counted_after_the_one_shuffle(spark, sf001):
 def test_sample_is_cut_before_whole_records_are_compared(spark, sf001):
     sample = q.stratified_sample_by_state(spark, sf001)
     assert min(_lines(sample, "Window")) < min(_lines(sample, "BroadcastHashJoin", "SortMergeJoin"))
+
+
+def test_a_merge_shuffles_only_the_new_records(spark, sf001, tmp_path, monkeypatch):
+    records = read_raw_tables(spark, sf001).registrations
+    table = "current_" + uuid.uuid4().hex[:12]
+    vehicle_tables.create_current_table(spark, table, str(tmp_path / "current"), buckets=4)
+    plans, replace = [], vehicle_tables.replace_clustered_partitions
+
+    def write(df, table):
+        plans.append(formatted(df))
+        replace(df, table)
+
+    monkeypatch.setattr(vehicle_tables, "replace_clustered_partitions", write)
+    for older in (True, False):
+        vehicle_tables.merge_current(records.where((F.col("extract_month") < "2025-06") == older), table)
+    for plan in plans:
+        [shuffle] = re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
+        assert "REPARTITION_BY_NUM" in shuffle
