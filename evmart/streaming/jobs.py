@@ -111,6 +111,11 @@ def create_seen_table(spark: SparkSession, table: str, location: str) -> None:
     create_target_like(spark, table, spark.createDataFrame([], SEEN_SCHEMA), location, MONTH)
 
 
+def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's distinct rows without those of earlier keys; one shuffle by key serves both steps."""
+    return batch.repartition(*RECORD_KEY).distinct().join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
 def _new_rows_sink(uri: str, seen_table: str):
     """foreachBatch writer of the rows whose records neither this batch nor an earlier one has written.
 
@@ -125,8 +130,7 @@ def _new_rows_sink(uri: str, seen_table: str):
         of_months = F.coalesce(F.col(MONTH).isin([m for m in months if m is not None]), F.lit(None in months))
         earlier = read_partitions(spark, seen_table).where(of_months & (F.col("batch_id") < batch_id))
         folder = f"{uri}/batch_id={batch_id}"
-        new = batch.distinct().join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        new.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
+        _unseen(batch, earlier).write.option("compression", "zstd").mode("overwrite").partitionBy(MONTH).parquet(folder)
         written = spark.read.schema(SEEN_SCHEMA).parquet(folder).withColumn("batch_id", F.lit(batch_id).cast("long"))
         replace_partitions(earlier.unionByName(written), seen_table)
 

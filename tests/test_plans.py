@@ -12,6 +12,7 @@ from evmart.plans import jobs
 from evmart.plans import queries as q
 from evmart.plans import vehicle_tables
 from evmart.sources.tables import read_raw_tables
+from evmart.streaming import jobs as sj
 
 
 def plan(df) -> str:
@@ -106,3 +107,11 @@ def test_a_merge_shuffles_only_the_new_records(spark, sf001, tmp_path, monkeypat
     for plan in plans:
         [shuffle] = re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
         assert "REPARTITION_BY_NUM" in shuffle
+
+
+def test_repeats_and_earlier_records_leave_by_one_shuffle(spark, sf001):
+    rows = read_raw_tables(spark, sf001).registrations.select("*", *sj._record_key())
+    text = formatted(sj._unseen(rows, rows.hint("merge")))
+    inputs = re.findall(r"\) Exchange\nInput \[(\d+)\]", text)
+    # the rows once, and the two columns of the earlier keys
+    assert sorted(map(int, inputs)) == [2, len(rows.columns)]
