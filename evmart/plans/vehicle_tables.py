@@ -2,8 +2,9 @@
 
 Both tables are partitioned by a hash of the vehicle id, so all that a vehicle has lies in
 one partition.  Merging records reads and rewrites the partitions of their vehicles
-and leaves the others' files alone.  Spark knows the tables as clustered by vehicle, so a merge
-shuffles the new records only, each once, and stored rows stay where they are.  Records may come in any order and more than once:
+and leaves the others' files alone.  Spark knows the tables as clustered by vehicle.  A merge first
+writes the new records to files of the same clusters, which take a fraction of the room of shuffled
+rows, so nothing is shuffled.  Records may come in any order and more than once:
 the tables end up the same as those worked out from all records together, so a merge
 that stopped between partitions is finished by running it again.
 """
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from evmart.operators import registry
 from evmart.sources.tables import REGISTRATION_COLUMNS, REGISTRATION_SCHEMA
-from evmart.sources.warehouse import create_target_like, replace_clustered_partitions
+from evmart.sources.warehouse import clustered_by, clustered_copy, create_target_like, replace_clustered_partitions
 
 BUCKET = "vehicle_bucket"
 BUCKETS = 16
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 500_000
 VEHICLE = "dol_vehicle_id"
 
 
@@ -31,8 +32,7 @@ def buckets_for(rows: int) -> int:
 
 
 def _create(spark: SparkSession, table: str, rows: DataFrame, location: str, buckets: int) -> None:
-    clauses = f"CLUSTERED BY ({VEHICLE}) INTO {buckets} BUCKETS OPTIONS ('compression' = 'zstd')"
-    create_target_like(spark, table, rows.withColumn(BUCKET, F.lit(0)), location, BUCKET, clauses)
+    create_target_like(spark, table, rows.withColumn(BUCKET, F.lit(0)), location, BUCKET, clustered_by(VEHICLE, buckets))
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKET}s' = '{buckets}')")
 
 
@@ -42,12 +42,13 @@ def _merge(records: DataFrame, table: str, merged: Callable[[DataFrame], DataFra
     buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKET}s')").first()["value"])
     # the hash by which Spark clusters tables and deals out rows
     bucket = F.pmod(F.hash(VEHICLE), F.lit(buckets)).cast("int")
-    touched = [row[0] for row in records.select(bucket).distinct().collect()]
-    # a union keeps the clustering only if the stored column goes by a name of its own
-    columns = [F.col(c).alias("_stored_vehicle") if c == VEHICLE else F.col(c) for c in records.columns]
-    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns)
-    both = stored.union(records.repartition(buckets, VEHICLE)).withColumnRenamed("_stored_vehicle", VEHICLE)
-    replace_clustered_partitions(merged(both).withColumn(BUCKET, bucket), table)
+    with clustered_copy(records, table, VEHICLE, buckets) as arrived:
+        touched = [row[0] for row in arrived.select(bucket).distinct().collect()]
+        # a union keeps the clustering only if the stored column goes by a name of its own
+        columns = [F.col(c).alias("_stored_vehicle") if c == VEHICLE else F.col(c) for c in records.columns]
+        stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns)
+        both = stored.union(arrived).withColumnRenamed("_stored_vehicle", VEHICLE)
+        replace_clustered_partitions(merged(both).withColumn(BUCKET, bucket), table)
 
 
 def create_current_table(spark: SparkSession, table: str, location: str, buckets: int = BUCKETS) -> None:

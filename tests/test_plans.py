@@ -105,8 +105,8 @@ def test_a_merge_shuffles_only_the_new_records(spark, sf001, tmp_path, monkeypat
     for older in (True, False):
         vehicle_tables.merge_current(records.where((F.col("extract_month") < "2025-06") == older), table)
     for plan in plans:
-        [shuffle] = re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
-        assert "REPARTITION_BY_NUM" in shuffle
+        # they meet the stored ones in files of the same clusters
+        assert re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan) == []
 
 
 def test_repeats_and_earlier_records_leave_by_one_shuffle(spark, sf001):
